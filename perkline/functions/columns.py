@@ -18,6 +18,7 @@ from perkline.schemas import EMAIL_MASK, TRIM_CHARACTERS
 ColumnOrName = Column | str
 
 _EPOCH_NTZ = dt.datetime(1970, 1, 1)
+_TRIM_SET = list(TRIM_CHARACTERS)
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -27,9 +28,14 @@ def _col(c: ColumnOrName) -> Column:
 def clean_string(c: ColumnOrName) -> Column:
     """Trim spaces (including Unicode space separators, not tabs) from both ends.
 
-    NULL stays NULL and a blank value becomes ``''``.
+    NULL stays NULL and a blank value becomes ``''``. Most values need no
+    trimming, so the full trim runs only when the first or last character is one
+    of the trimmed characters; checking two characters is cheaper than scanning
+    for a set of seventeen.
     """
-    return F.btrim(_col(c), F.lit(TRIM_CHARACTERS))
+    value = _col(c)
+    edge = F.substring(value, 1, 1).isin(_TRIM_SET) | F.substring(value, -1, 1).isin(_TRIM_SET)
+    return F.when(edge, F.btrim(value, F.lit(TRIM_CHARACTERS))).otherwise(value)
 
 
 def normalize_code(c: ColumnOrName) -> Column:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.plans import audits as a
 from perkline.plans import models as m
+from perkline.plans import quality as q
 from perkline.plans import reports as r
 from perkline.plans import staging as s
 from perkline.schemas import DEFAULT_AS_OF
@@ -167,3 +169,84 @@ def terminated_employee_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.category_mismatch_summary(load_models(spark, data_dir).fact)
+
+
+# --- audits -------------------------------------------------------------------
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.duplicate_transaction_ids(load_models(spark, data_dir).stg_transactions)
+
+
+def employee_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.employee_conflicts(load_models(spark, data_dir).stg_employees)
+
+
+def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return a.orphan_accounts(mo.stg_benefit_accounts, mo.stg_employees)
+
+
+def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return a.unknown_codes(mo.stg_employees, mo.stg_benefit_accounts, mo.stg_transactions, mo.lookup)
+
+
+def program_allowance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return a.program_allowance_conflicts(mo.dim_benefit_programs, mo.stg_benefit_accounts)
+
+
+def cleaning_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return a.cleaning_changes_audit(RawTables.read(spark, data_dir).by_name())
+
+
+def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.merchant_name_variants(load_models(spark, data_dir).stg_transactions)
+
+
+def quarantine_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.quarantine_rule_hits(load_models(spark, data_dir).enriched)
+
+
+# --- quality --------------------------------------------------------------------
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return q.raw_column_profile(RawTables.read(spark, data_dir).by_name())
+
+
+def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return q.raw_table_profile(RawTables.read(spark, data_dir).by_name())
+
+
+def raw_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return q.raw_schema_gate(spark, RawTables.read(spark, data_dir).by_name())
+
+
+def validate_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.validate_staged_tables(q.staged_tables(load_models(spark, data_dir)))
+
+
+def validate_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.validate_model_tables(q.model_tables(load_models(spark, data_dir)))
+
+
+def quality_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.quality_warnings(split(spark, data_dir))
+
+
+def run_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return q.run_invariants(RawTables.read(spark, data_dir).transactions, mo)
+
+
+def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    raw = RawTables.read(spark, data_dir).by_name()
+    staged = q.validate_staged_tables(q.staged_tables(mo))
+    return q.data_quality_scorecard(raw, staged, m.split_transactions(mo.enriched, mo.lookup))

@@ -10,19 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a lookup may have to be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged, so the join falls back to a shuffle join that Spark (with adaptive
-    execution) sizes at run time.
+def size_checked_join(df: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``df`` to a side that is expected to be small, without forcing a broadcast.
+
+    No broadcast hint is given: Spark broadcasts ``small`` only when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` at planning
+    time, and adaptive execution re-checks the measured size at run time
+    (``spark.sql.adaptive.autoBroadcastJoinThreshold``). A side that turns out
+    large falls back to a shuffle join instead of exhausting executor memory.
     """
-    seen = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if seen <= max_rows else df
+    return df.join(small, on=on, how=how)
 
 
 def exclude_keys(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from perkline.plans import reports as r
 from perkline.plans import staging as s
 from perkline.schemas import DEFAULT_AS_OF
 from perkline.session import use_utc
-from perkline.sources.tables import RawTables
+from perkline.sources import feed as fd
+from perkline.sources.tables import RawTables, read_feed_lines
 
 
 def load_models(spark: SparkSession, data_dir: str, mask: bool = True, as_of: str = DEFAULT_AS_OF) -> m.Models:
@@ -250,3 +251,30 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.read(spark, data_dir).by_name()
     staged = q.validate_staged_tables(q.staged_tables(mo))
     return q.data_quality_scorecard(raw, staged, m.split_transactions(mo.enriched, mo.lookup))
+
+
+# --- delivered files ------------------------------------------------------------
+
+
+def ingest_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return fd.ingest_feed(read_feed_lines(spark, data_dir), "transactions")
+
+
+def ingest_feed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return fd.ingest_feed(read_feed_lines(spark, data_dir), "employees")
+
+
+def ingest_feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return fd.ingest_feed(read_feed_lines(spark, data_dir), "benefit_accounts")
+
+
+def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.feed_bad_lines(read_feed_lines(spark, data_dir))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return fd.feed_schema_drift(read_feed_lines(spark, data_dir))

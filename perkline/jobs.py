@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perkline.plans import analytics as an
 from perkline.plans import audits as a
+from perkline.plans import deliveries as dl
 from perkline.plans import models as m
 from perkline.plans import quality as q
 from perkline.plans import reports as r
@@ -278,3 +280,54 @@ def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return fd.feed_schema_drift(read_feed_lines(spark, data_dir))
+
+
+def merge_transaction_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return dl.merge_transaction_deliveries(mo.stg_transactions, read_feed_lines(spark, data_dir))
+
+
+def merge_employee_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return dl.merge_employee_deliveries(mo.stg_employees, read_feed_lines(spark, data_dir))
+
+
+def merge_account_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return dl.merge_account_deliveries(mo.stg_benefit_accounts, read_feed_lines(spark, data_dir))
+
+
+# --- analytics ------------------------------------------------------------------
+
+
+def approx_distinct_merchants_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_distinct_merchants_by_type(load_models(spark, data_dir).fact)
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_amount_quantiles_by_category(load_models(spark, data_dir).fact)
+
+
+def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_heavy_merchants(load_models(spark, data_dir).fact)
+
+
+def approx_distinct_spenders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.approx_distinct_spenders_by_month(load_models(spark, data_dir).fact)
+
+
+def sample_quarantine_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.sample_quarantine_for_review(load_models(spark, data_dir).quarantine)
+
+
+def cross_usage_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.cross_usage_components(load_models(spark, data_dir).enriched)
+
+
+def merchant_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return an.merchant_category_imputation(mo.enriched, mo.lookup)
+
+
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.transaction_anomaly_scores(load_models(spark, data_dir).fact)

@@ -7,6 +7,8 @@ transformation, so Spark fuses it into the scan's code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +48,14 @@ STAGED_TRANSACTION_COLUMNS = (
 )
 
 
-def stage_employees(raw: DataFrame, mask: bool = True) -> DataFrame:
+def stage_employees(raw: DataFrame, mask: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Trim ids and names, mask emails, normalize status and derive ``is_terminated``.
 
     The email is masked from its untrimmed value; names keep their case.
+    ``keep`` names extra columns carried unchanged in front.
     """
     return raw.select(
+        *keep,
         clean_string("employee_id").alias("employee_id"),
         clean_string("first_name").alias("first_name"),
         clean_string("last_name").alias("last_name"),
@@ -62,12 +66,14 @@ def stage_employees(raw: DataFrame, mask: bool = True) -> DataFrame:
     )
 
 
-def stage_benefit_accounts(raw: DataFrame) -> DataFrame:
+def stage_benefit_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trim ids and program, normalize the benefit type, make money columns doubles.
 
     Unlisted benefit types pass through; they are reported, not removed.
+    ``keep`` names extra columns carried unchanged in front.
     """
     return raw.select(
+        *keep,
         clean_string("benefit_account_id").alias("benefit_account_id"),
         clean_string("employee_id").alias("employee_id"),
         normalize_code("benefit_type").alias("benefit_type"),
@@ -77,13 +83,15 @@ def stage_benefit_accounts(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_transactions(raw: DataFrame) -> DataFrame:
+def stage_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trim ids and merchant, normalize category, store the purchase time as UTC wall clock.
 
     Merchant case is meaningful and kept. The raw ``timestamp`` instant becomes a
     zone-free ``transaction_timestamp`` whatever the session time zone.
+    ``keep`` names extra columns carried unchanged in front.
     """
     return raw.select(
+        *keep,
         clean_string("transaction_id").alias("transaction_id"),
         clean_string("employee_id").alias("employee_id"),
         clean_string("benefit_account_id").alias("benefit_account_id"),

@@ -60,37 +60,52 @@ def _kind_lines(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"landing/{kind}/"))
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Data lines (line_number > 1) with their fields and their file's header fields."""
+def file_headers(lines: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per file: its header fields and, for each of ``columns``, its 1-based position (0 if absent)."""
     headers = lines.where(F.col("line_number") == 1).select(
         "file_name", F.transform(split_fields(F.col("line")), unquote).alias("header")
     )
+    return headers.select(
+        "file_name",
+        "header",
+        F.size("header").alias("n_header"),
+        *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns],
+    )
+
+
+def with_headers(lines: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Data lines (line_number > 1) with their fields, joined to their file's header row.
+
+    Header work (splitting, finding each column's position) happens once per
+    file; each data line only splits itself and indexes its fields.
+    """
     data = lines.where(F.col("line_number") > 1).select(
         "file_name", "line_number", "line", split_fields(F.col("line")).alias("fields")
     )
-    return data.join(headers, on="file_name", how="inner")
+    return data.join(file_headers(lines, columns), on="file_name", how="inner")
 
 
 def _bound(field_name: str) -> Column:
     """The unquoted field under header name ``field_name``, NULL if absent or empty."""
-    pos = F.array_position(F.col("header"), F.lit(field_name)).cast("int")
+    pos = F.col(f"_pos_{field_name}")
     raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
     return empty_as_null(unquote(raw))
 
 
 def _is_record() -> Column:
     """A data line: not empty and with as many fields as its header."""
-    return (F.col("line") != "") & (F.size("fields") == F.size("header"))
+    return (F.col("line") != "") & (F.size("fields") == F.col("n_header"))
 
 
 def bound_records(lines: DataFrame, kind: str) -> DataFrame:
     """Data lines of ``kind`` files bound to the contract's columns as text (``_raw_<name>``)."""
     contract = FEED_CONTRACTS[kind]
-    rows = with_headers(_kind_lines(lines, kind)).where(_is_record())
+    names = tuple(f.name for f in contract.fields)
+    rows = with_headers(_kind_lines(lines, kind), names).where(_is_record())
     return rows.select(
         "file_name",
         "line_number",
-        *[_bound(f.name).alias(f"_raw_{f.name}") for f in contract.fields],
+        *[_bound(name).alias(f"_raw_{name}") for name in names],
     )
 
 
@@ -117,7 +132,7 @@ def feed_bad_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are empty or whose field count differs from the header."""
     rows = with_headers(lines)
     reason = F.when(F.col("line") == "", F.lit("blank_line")).when(
-        F.size("fields") != F.size("header"), F.lit("field_count")
+        F.size("fields") != F.col("n_header"), F.lit("field_count")
     )
     return rows.select("file_name", "line_number", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -128,9 +143,7 @@ def feed_schema_drift(lines: DataFrame) -> DataFrame:
     for kind, contract in FEED_CONTRACTS.items():
         names = F.array(*[F.lit(f.name) for f in contract.fields])
         kind_lines = _kind_lines(lines, kind)
-        headers = kind_lines.where(F.col("line_number") == 1).select(
-            "file_name", F.transform(split_fields(F.col("line")), unquote).alias("header")
-        )
+        headers = file_headers(kind_lines)
         missing = headers.select(
             "file_name",
             F.lit("missing_column").alias("check_name"),

@@ -37,3 +37,20 @@ def upsert_latest(current: DataFrame, deliveries: DataFrame, key: str, order: Se
     latest = latest_per_key(deliveries, key, order, columns)
     untouched = current.join(latest.select(key), on=key, how="left_anti").select(*columns)
     return untouched.unionByName(latest)
+
+
+def upsert_ordered(current: DataFrame, deliveries: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Like ``upsert_latest``, for a table that keeps each delivered row's ``order`` columns.
+
+    Rows that came from a delivery carry their order values; original rows carry
+    NULLs there. A stored delivery competes with new deliveries of its key, so
+    applying files out of delivery order, or applying one twice, still leaves
+    the latest delivery in place.
+    """
+    columns = current.columns
+    delivered_keys = deliveries.where(F.col(key).isNotNull()).select(key).distinct()
+    stored = current.where(F.col(order[0]).isNotNull()).join(delivered_keys, on=key, how="left_semi")
+    candidates = stored.select(*columns).unionByName(deliveries.select(*columns))
+    latest = latest_per_key(candidates, key, order, columns)
+    untouched = current.join(delivered_keys, on=key, how="left_anti").select(*columns)
+    return untouched.unionByName(latest)

@@ -109,14 +109,23 @@ def fact_transactions(enriched: DataFrame, quarantine: DataFrame, lookup: DataFr
     return flagged.select(*FACT_COLUMNS)
 
 
-def split_transactions(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every enriched row with its ``rejection_reason``, ``outcome`` and ``dq_flags``.
+def label_transactions(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Enriched rows with their ``rejection_reason`` and category ``dq_flags``.
 
-    ``outcome`` is ``quarantine`` for a row with a reason, ``fact`` when no row
-    of its id is quarantined, else ``excluded``. One pass serves reports that need
-    both sides of the split. ``dq_flags`` is set on ``fact`` rows only.
+    Both depend on the row alone, so labelling is a narrow step that can run on
+    each micro-batch of a stream as well as on a whole table.
     """
     labelled = assign_rejection_reason(enriched, rejection_rules())
+    return category_flags(lookup, labelled)
+
+
+def transaction_outcomes(labelled: DataFrame) -> DataFrame:
+    """Add ``outcome`` to labelled rows; ``dq_flags`` stays only on ``fact`` rows.
+
+    ``quarantine`` for a row with a reason; ``fact`` when no row of its id has a
+    reason (with ``NOT IN``'s NULL rules); else ``excluded``. The ids with a
+    reason are reduced to a distinct set before they are joined back.
+    """
     rejected = labelled.where(F.col("rejection_reason").isNotNull())
     marked = mark_keys(labelled, rejected, "transaction_id", "_id_rejected")
     has_null_id = rejected.where(F.col("transaction_id").isNull()).exists()
@@ -132,10 +141,18 @@ def split_transactions(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
         .otherwise(F.lit("excluded"))
     )
     with_outcome = marked.withColumn("outcome", outcome).drop("_id_rejected")
-    flagged = category_flags(lookup, with_outcome)
-    return flagged.withColumn(
-        "dq_flags", F.when(F.col("outcome") == "fact", F.col("dq_flags"))
-    )
+    return with_outcome.withColumn("dq_flags", F.when(F.col("outcome") == "fact", F.col("dq_flags")))
+
+
+def split_transactions(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every enriched row with its ``rejection_reason``, ``outcome`` and ``dq_flags``.
+
+    One pass serves reports that need both sides of the split.
+    """
+    return transaction_outcomes(label_transactions(enriched, lookup))
+
+
+SPLIT_COLUMNS = ("transaction_id", "employee_id", "benefit_account_id", "amount", "outcome", "rejection_reason", "dq_flags")
 
 
 def dim_employees(employees: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -160,14 +177,13 @@ def merchant_category_counts(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("merchant", "category").agg(F.count(F.lit(1)).alias("category_count"))
 
 
-def dim_merchants(enriched: DataFrame) -> DataFrame:
-    """Each merchant's most frequent category and that category's row count.
+def primary_categories(counts: DataFrame) -> DataFrame:
+    """From (merchant, category, category_count) rows, each merchant's top category and its count.
 
     Ties go to the smallest category, NULL last. The pick is a ``min`` over a
     struct ordered (-count, category is NULL, category), a plain aggregate with
     partial aggregation rather than a window sort.
     """
-    counts = merchant_category_counts(enriched)
     best = F.min(
         F.struct(
             (-F.col("category_count")).alias("neg_count"),
@@ -183,6 +199,11 @@ def dim_merchants(enriched: DataFrame) -> DataFrame:
     )
 
 
+def dim_merchants(enriched: DataFrame) -> DataFrame:
+    """Each merchant's most frequent category and that category's row count, quarantined rows included."""
+    return primary_categories(merchant_category_counts(enriched))
+
+
 @dataclass(frozen=True)
 class Models:
     """Staged tables and the models built from them."""

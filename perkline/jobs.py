@@ -16,11 +16,13 @@ from perkline.plans import audits as a
 from perkline.plans import deliveries as dl
 from perkline.plans import models as m
 from perkline.plans import quality as q
+from perkline.plans import refresh as rf
 from perkline.plans import reports as r
 from perkline.plans import staging as s
 from perkline.schemas import DEFAULT_AS_OF
-from perkline.session import use_utc
+from perkline.session import new_run_dir, use_utc
 from perkline.sources import feed as fd
+from perkline.sources import sinks
 from perkline.sources.tables import RawTables, read_feed_lines
 
 
@@ -331,3 +333,58 @@ def merchant_category_imputation(spark: SparkSession, data_dir: str) -> DataFram
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.transaction_anomaly_scores(load_models(spark, data_dir).fact)
+
+
+# --- whole jobs -------------------------------------------------------------------
+
+
+def benefits_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh into a fresh folder under the work dir; return each target's status."""
+    use_utc(spark)
+    return rf.run_refresh(spark, RawTables.read(spark, data_dir), new_run_dir(spark, "refresh"))
+
+
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the fact, quarantine and dimensions to a fresh folder; return rows written per dataset."""
+    mo = load_models(spark, data_dir)
+    tables = {
+        "fact_transactions": mo.fact,
+        "quarantine_transactions": mo.quarantine,
+        "dim_employees": mo.dim_employees,
+        "dim_benefit_programs": mo.dim_benefit_programs,
+        "dim_merchants": mo.dim_merchants,
+    }
+    return sinks.export_datasets(tables, new_run_dir(spark, "marts"))
+
+
+PUBLISHED_MODELS = [
+    "stg_employees",
+    "stg_benefit_accounts",
+    "stg_transactions",
+    "int_transactions_enriched",
+    "quarantine_transactions",
+    "fact_transactions",
+    "dim_employees",
+    "dim_benefit_programs",
+    "dim_merchants",
+]
+
+
+def publish_column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every model with its column tags; return the tags read back from the stored schemas."""
+    mo = load_models(spark, data_dir)
+    root = new_run_dir(spark, "published")
+    frames = {
+        "stg_employees": mo.stg_employees,
+        "stg_benefit_accounts": mo.stg_benefit_accounts,
+        "stg_transactions": mo.stg_transactions,
+        "int_transactions_enriched": mo.enriched,
+        "quarantine_transactions": mo.quarantine,
+        "fact_transactions": mo.fact,
+        "dim_employees": mo.dim_employees,
+        "dim_benefit_programs": mo.dim_benefit_programs,
+        "dim_merchants": mo.dim_merchants,
+    }
+    for name, df in frames.items():
+        sinks.publish_model(df, root, name)
+    return sinks.published_tags(spark, root, PUBLISHED_MODELS)

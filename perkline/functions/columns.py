@@ -17,7 +17,7 @@ from perkline.schemas import EMAIL_MASK, TRIM_CHARACTERS
 
 ColumnOrName = Column | str
 
-_EPOCH_NTZ = dt.datetime(1970, 1, 1)
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 _TRIM_SET = list(TRIM_CHARACTERS)
 
 
@@ -54,7 +54,7 @@ def utc_wall_clock(c: ColumnOrName) -> Column:
     Computed from microseconds since the epoch, so the result does not depend on
     the session time zone.
     """
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")  # parsed from text, so no zone is involved
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.functions import concat_fields, has_flags, rounded_ratio
-from perkline.operators.checks import Test, check_schema, run_tests
+from perkline.operators.checks import DeclaredTest, check_schema, run_tests
 from perkline.operators.profile import profile_columns, profile_table
 from perkline.plans.models import Models
 from perkline.schemas import BENEFIT_TYPES, EMAIL_MASK, EMPLOYEE_STATUSES, RAW_CONTRACTS, REJECTION_REASONS
@@ -33,21 +33,21 @@ def raw_schema_gate(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame
     return check_schema(spark, raw, {name: RAW_CONTRACTS[name] for name in raw})
 
 
-def _not_null(table: str, *columns: str) -> list[Test]:
-    return [Test(table, "not_null", c) for c in columns]
+def _not_null(table: str, *columns: str) -> list[DeclaredTest]:
+    return [DeclaredTest(table, "not_null", c) for c in columns]
 
 
 # Declared tests on the staged tables and the category seed.
-STAGED_TESTS: list[Test] = [
+STAGED_TESTS: list[DeclaredTest] = [
     *_not_null("stg_employees", "employee_id", "first_name", "last_name", "hire_date", "status"),
-    Test("stg_employees", "unique", "employee_id"),
-    Test("stg_employees", "accepted_values", "status", values=EMPLOYEE_STATUSES),
+    DeclaredTest("stg_employees", "unique", "employee_id"),
+    DeclaredTest("stg_employees", "accepted_values", "status", values=EMPLOYEE_STATUSES),
     *_not_null(
         "stg_benefit_accounts", "benefit_account_id", "employee_id", "benefit_type", "monthly_allowance", "current_balance"
     ),
-    Test("stg_benefit_accounts", "unique", "benefit_account_id"),
-    Test("stg_benefit_accounts", "accepted_values", "benefit_type", values=BENEFIT_TYPES),
-    Test("stg_benefit_accounts", "relationships", "employee_id", parent=("stg_employees", "employee_id")),
+    DeclaredTest("stg_benefit_accounts", "unique", "benefit_account_id"),
+    DeclaredTest("stg_benefit_accounts", "accepted_values", "benefit_type", values=BENEFIT_TYPES),
+    DeclaredTest("stg_benefit_accounts", "relationships", "employee_id", parent=("stg_employees", "employee_id")),
     *_not_null(
         "stg_transactions",
         "transaction_id",
@@ -57,35 +57,35 @@ STAGED_TESTS: list[Test] = [
         "transaction_timestamp",
         "category",
     ),
-    Test("stg_transactions", "unique", "transaction_id"),
+    DeclaredTest("stg_transactions", "unique", "transaction_id"),
     *_not_null("category_benefit_mappings", "benefit_type", "valid_category"),
 ]
 
 PROGRAM_KEY = "benefit_type || '|' || program_name"
 
 # Declared tests on the enriched, quarantine, fact and dimension tables.
-MODEL_TESTS: list[Test] = [
+MODEL_TESTS: list[DeclaredTest] = [
     *_not_null(
         "enrich_transactions", "transaction_id", "employee_id", "benefit_account_id", "amount", "transaction_timestamp"
     ),
-    Test("enrich_transactions", "unique", "transaction_id"),
+    DeclaredTest("enrich_transactions", "unique", "transaction_id"),
     *_not_null("quarantine_transactions", "transaction_id", "rejection_reason"),
-    Test("quarantine_transactions", "unique", "transaction_id"),
-    Test("quarantine_transactions", "accepted_values", "rejection_reason", values=REJECTION_REASONS),
+    DeclaredTest("quarantine_transactions", "unique", "transaction_id"),
+    DeclaredTest("quarantine_transactions", "accepted_values", "rejection_reason", values=REJECTION_REASONS),
     *_not_null("fact_transactions", "transaction_id", "employee_id", "benefit_account_id", "amount"),
-    Test("fact_transactions", "unique", "transaction_id"),
+    DeclaredTest("fact_transactions", "unique", "transaction_id"),
     *_not_null("dim_employees", "employee_id", "hire_date", "status", "tenure_days"),
-    Test("dim_employees", "unique", "employee_id"),
-    Test("dim_employees", "accepted_values", "status", values=EMPLOYEE_STATUSES),
+    DeclaredTest("dim_employees", "unique", "employee_id"),
+    DeclaredTest("dim_employees", "accepted_values", "status", values=EMPLOYEE_STATUSES),
     *_not_null("dim_benefit_programs", "benefit_type", "program_name", "monthly_allowance"),
-    Test(
+    DeclaredTest(
         "dim_benefit_programs",
         "unique",
         PROGRAM_KEY,
         expr=lambda: concat_fields("|", "benefit_type", "program_name"),
     ),
     *_not_null("dim_merchants", "merchant", "primary_category", "transaction_count"),
-    Test("dim_merchants", "unique", "merchant"),
+    DeclaredTest("dim_merchants", "unique", "merchant"),
 ]
 
 

@@ -18,7 +18,6 @@ from perkline.schemas import EMAIL_MASK, TRIM_CHARACTERS
 ColumnOrName = Column | str
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
-_TRIM_SET = list(TRIM_CHARACTERS)
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -34,8 +33,9 @@ def clean_string(c: ColumnOrName) -> Column:
     for a set of seventeen.
     """
     value = _col(c)
-    edge = F.substring(value, 1, 1).isin(_TRIM_SET) | F.substring(value, -1, 1).isin(_TRIM_SET)
-    return F.when(edge, F.btrim(value, F.lit(TRIM_CHARACTERS))).otherwise(value)
+    chars = F.lit(TRIM_CHARACTERS)
+    edge = chars.contains(F.substring(value, 1, 1)) | chars.contains(F.substring(value, -1, 1))
+    return F.when(edge, F.btrim(value, chars)).otherwise(value)
 
 
 def normalize_code(c: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ first, so exclusion is one anti-join no matter how often an id repeats.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,21 +204,68 @@ def dim_merchants(enriched: DataFrame) -> DataFrame:
     return primary_categories(merchant_category_counts(enriched))
 
 
-@dataclass(frozen=True)
 class Models:
-    """Staged tables and the models built from them."""
+    """Staged tables and the models built from them, each composed on first use.
 
-    stg_employees: DataFrame
-    stg_benefit_accounts: DataFrame
-    stg_transactions: DataFrame
-    category_mappings: DataFrame
-    lookup: DataFrame
-    enriched: DataFrame
-    quarantine: DataFrame
-    fact: DataFrame
-    dim_employees: DataFrame
-    dim_benefit_programs: DataFrame
-    dim_merchants: DataFrame
+    Nothing is executed: every attribute is a lazy DataFrame, and only the
+    models a caller touches are composed.
+    """
+
+    def __init__(
+        self,
+        employees: DataFrame,
+        benefit_accounts: DataFrame,
+        transactions: DataFrame,
+        category_mappings: DataFrame,
+        mask: bool = True,
+        as_of: str = DEFAULT_AS_OF,
+    ):
+        self._raw_employees = employees
+        self._raw_accounts = benefit_accounts
+        self._raw_transactions = transactions
+        self.category_mappings = category_mappings
+        self.mask = mask
+        self.as_of = as_of
+
+    @cached_property
+    def stg_employees(self) -> DataFrame:
+        return staging.stage_employees(self._raw_employees, mask=self.mask)
+
+    @cached_property
+    def stg_benefit_accounts(self) -> DataFrame:
+        return staging.stage_benefit_accounts(self._raw_accounts)
+
+    @cached_property
+    def stg_transactions(self) -> DataFrame:
+        return staging.stage_transactions(self._raw_transactions)
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        return staging.category_lookup(self.category_mappings)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return enrich_transactions(self.stg_transactions, self.stg_benefit_accounts, self.stg_employees)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantine_transactions(self.enriched)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_transactions(self.enriched, self.quarantine, self.lookup)
+
+    @cached_property
+    def dim_employees(self) -> DataFrame:
+        return dim_employees(self.stg_employees, self.as_of)
+
+    @cached_property
+    def dim_benefit_programs(self) -> DataFrame:
+        return dim_benefit_programs(self.stg_benefit_accounts)
+
+    @cached_property
+    def dim_merchants(self) -> DataFrame:
+        return dim_merchants(self.enriched)
 
 
 def build_models(
@@ -229,27 +276,8 @@ def build_models(
     mask: bool = True,
     as_of: str = DEFAULT_AS_OF,
 ) -> Models:
-    """Compose the whole model chain lazily from the raw loads."""
-    stg_emp = staging.stage_employees(employees, mask=mask)
-    stg_acc = staging.stage_benefit_accounts(benefit_accounts)
-    stg_tx = staging.stage_transactions(transactions)
-    lookup = staging.category_lookup(category_mappings)
-    enriched = enrich_transactions(stg_tx, stg_acc, stg_emp)
-    quarantine = quarantine_transactions(enriched)
-    fact = fact_transactions(enriched, quarantine, lookup)
-    return Models(
-        stg_employees=stg_emp,
-        stg_benefit_accounts=stg_acc,
-        stg_transactions=stg_tx,
-        category_mappings=category_mappings,
-        lookup=lookup,
-        enriched=enriched,
-        quarantine=quarantine,
-        fact=fact,
-        dim_employees=dim_employees(stg_emp, as_of),
-        dim_benefit_programs=dim_benefit_programs(stg_acc),
-        dim_merchants=dim_merchants(enriched),
-    )
+    """The model chain over the raw loads, composed lazily."""
+    return Models(employees, benefit_accounts, transactions, category_mappings, mask=mask, as_of=as_of)
 
 
 # Reference SQL (DuckDB dialect): the staged tables followed by the models, as

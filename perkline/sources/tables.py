@@ -8,9 +8,8 @@ columns of the transactions table scans only those two.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RAW_TABLES = (
     "employees",
@@ -26,28 +25,91 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _local_fingerprint(path: str) -> tuple | None:
+    """Size and modification time of a local file or folder's files; None for other file systems."""
+    if "://" in path and not path.startswith("file://"):
+        return None
+    local = path[len("file://") :] if path.startswith("file://") else path
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return (local, st.st_size, st.st_mtime_ns)
+    if os.path.isdir(local):
+        entries = []
+        for root, _, files in os.walk(local):
+            for f in files:
+                st = os.stat(os.path.join(root, f))
+                entries.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
+        return (local, tuple(sorted(entries)))
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one stored table by name.
+
+    The schema Spark infers from the Parquet footers is remembered for a local
+    file as long as its size and modification time are unchanged, so repeated
+    jobs in one process skip re-reading footers. A changed file is inferred
+    again, and schema checks always see the stored schema.
+    """
+    path = table_path(data_dir, name)
+    key = _local_fingerprint(path)
+    if key is None:
+        return spark.read.parquet(path)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The raw loads a refresh starts from."""
-
-    employees: DataFrame
-    benefit_accounts: DataFrame
-    transactions: DataFrame
-    category_mappings: DataFrame
+    """The raw loads a refresh starts from; each table is opened on first use."""
+
+    def __init__(
+        self,
+        employees: DataFrame | None = None,
+        benefit_accounts: DataFrame | None = None,
+        transactions: DataFrame | None = None,
+        category_mappings: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        data_dir: str | None = None,
+    ):
+        self._given = {
+            "employees": employees,
+            "benefit_accounts": benefit_accounts,
+            "benefit_transactions": transactions,
+            "category_benefit_mappings": category_mappings,
+        }
+        self._spark = spark
+        self._data_dir = data_dir
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
-        return cls(
-            employees=read_table(spark, data_dir, "employees"),
-            benefit_accounts=read_table(spark, data_dir, "benefit_accounts"),
-            transactions=read_table(spark, data_dir, "benefit_transactions"),
-            category_mappings=read_table(spark, data_dir, "category_benefit_mappings"),
-        )
+        return cls(spark=spark, data_dir=data_dir)
+
+    def _table(self, name: str) -> DataFrame:
+        if self._given[name] is None:
+            assert self._spark is not None and self._data_dir is not None
+            self._given[name] = read_table(self._spark, self._data_dir, name)
+        return self._given[name]
+
+    @property
+    def employees(self) -> DataFrame:
+        return self._table("employees")
+
+    @property
+    def benefit_accounts(self) -> DataFrame:
+        return self._table("benefit_accounts")
+
+    @property
+    def transactions(self) -> DataFrame:
+        return self._table("benefit_transactions")
+
+    @property
+    def category_mappings(self) -> DataFrame:
+        return self._table("category_benefit_mappings")
 
     def by_name(self) -> dict[str, DataFrame]:
         """Raw tables under their stored names."""

@@ -253,3 +253,20 @@ from (
   from labelled
 ) where rule is not null"""
 )
+
+
+def _cleaning_sql() -> str:
+    parts = []
+    for table, columns in TRIMMED_COLUMNS.items():
+        for name, rule in columns:
+            staged = f"lower(trim({name}))" if rule == "code" else f"trim({name})"
+            parts.append(
+                f"select '{table}' as table_name, '{name}' as column_name, count(*) as \"rows\", "
+                f"count(*) filter (where {name} is null) as null_values, "
+                f"count(*) filter (where {name} is not null and {staged} != {name}) as changed, "
+                f"count(*) filter (where ends_with({name}, chr(9))) as trailing_tab from {table}"
+            )
+    return "\nunion all\n".join(parts)
+
+
+CLEANING_CHANGES_AUDIT_SQL = _cleaning_sql()

@@ -252,3 +252,101 @@ def data_quality_scorecard(raw: dict[str, DataFrame], staged_results: DataFrame,
         "flagged",
         "clean_rate",
     )
+
+
+# Reference SQL (DuckDB dialect) for the profiles, declared test suites and
+# warnings, generated from the same contracts and test declarations as the
+# Spark plans and run over the CTEs of ``MODEL_TABLES_SQL``.
+
+_SQL_TABLE = {
+    "stg_employees": "stg_employees",
+    "stg_benefit_accounts": "stg_benefit_accounts",
+    "stg_transactions": "stg_transactions",
+    "category_benefit_mappings": "category_benefit_mappings",
+    "enrich_transactions": "int_transactions_enriched",
+    "quarantine_transactions": "quarantine_transactions",
+    "fact_transactions": "fact_transactions",
+    "dim_employees": "dim_employees",
+    "dim_benefit_programs": "dim_benefit_programs",
+    "dim_merchants": "dim_merchants",
+}
+
+
+def _ratio_sql(num: str, den: str, places: int) -> str:
+    p = 10**places
+    return f"cast((2 * {p} * ({num}) + ({den})) // (2 * ({den})) as double) / {p}"
+
+
+def _test_sql(t: DeclaredTest) -> str:
+    table = _SQL_TABLE[t.table]
+    head = f"'{t.table}' as table_name, '{t.kind}' as check_name, '{t.column.replace(chr(39), chr(39) * 2)}' as column_name, 'error' as severity"
+    if t.kind == "not_null":
+        failures = f"(select count(*) from {table} where {t.column} is null)"
+    elif t.kind == "unique":
+        failures = (
+            f"(select count(*) from (select v from (select {t.column} as v from {table}) "
+            f"where v is not null group by v having count(*) > 1))"
+        )
+    elif t.kind == "accepted_values":
+        allowed = ", ".join(f"'{v}'" for v in t.values)
+        failures = f"(select count(distinct {t.column}) from {table} where {t.column} not in ({allowed}))"
+    else:
+        parent, pcol = t.parent
+        failures = (
+            f"(select count(*) from {table} c where c.{t.column} is not null and not exists "
+            f"(select 1 from {_SQL_TABLE[parent]} p where p.{pcol} = c.{t.column}))"
+        )
+    return f"select {head}, {failures} as failures, {failures} = 0 as passed"
+
+
+def _suite_sql(tests: list[DeclaredTest]) -> str:
+    from perkline.plans.models import MODEL_TABLES_SQL
+
+    return MODEL_TABLES_SQL + "\nunion all\n".join(_test_sql(t) for t in tests)
+
+
+VALIDATE_STAGED_TABLES_SQL = _suite_sql(STAGED_TESTS)
+VALIDATE_MODEL_TABLES_SQL = _suite_sql(MODEL_TESTS)
+
+
+def _profile_parts() -> tuple[list[str], list[str]]:
+    columns, tables = [], []
+    for table, contract in RAW_CONTRACTS.items():
+        nulls = [f"count(*) filter (where \"{f.name}\" is null)" for f in contract.fields]
+        for f, n in zip(contract.fields, nulls):
+            columns.append(
+                f"select '{table}' as table_name, '{f.name}' as column_name, '{f.dataType.simpleString()}' as data_type, "
+                f"count(*) as row_count, {n} as null_count, "
+                f"case when count(*) = 0 then 0.0 else {_ratio_sql(n, 'count(*)', 4)} end as null_rate from {table}"
+            )
+        k = len(contract.fields)
+        cells = f"(count(*) * {k})"
+        null_cells = " + ".join(nulls)
+        tables.append(
+            f"select '{table}' as table_name, count(*) as row_count, cast({k} as integer) as column_count, "
+            f"cast({null_cells} as bigint) as null_cells, "
+            f"case when count(*) = 0 then 1.0 else {_ratio_sql(f'{cells} - ({null_cells})', cells, 4)} end as quality_score "
+            f"from {table}"
+        )
+    return columns, tables
+
+
+RAW_COLUMN_PROFILE_SQL = "\nunion all\n".join(_profile_parts()[0])
+RAW_TABLE_PROFILE_SQL = "\nunion all\n".join(_profile_parts()[1])
+
+
+def _warnings_sql() -> str:
+    from perkline.plans.models import MODEL_TABLES_SQL
+
+    return MODEL_TABLES_SQL + """
+select check_name, reason, record_count, 'warn' as severity, record_count = 0 as passed from (
+  select 'quarantine_records' as check_name, cast(null as varchar) as reason,
+         (select count(*) from quarantine_transactions) as record_count
+  union all
+  select 'quarantine_records', rejection_reason, count(*) from quarantine_transactions group by rejection_reason
+  union all
+  select 'dq_flags', null, (select count(*) from fact_transactions where len(dq_flags) > 0)
+)"""
+
+
+QUALITY_WARNINGS_SQL = _warnings_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from perkline import jobs
-from perkline.plans import models, reports, staging
+from perkline.plans import audits, models, quality, reports, staging
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -39,6 +39,19 @@ CASES = [
     (jobs.account_spending, reports.ACCOUNT_SPENDING_SQL),
     (jobs.terminated_employee_spend, reports.TERMINATED_EMPLOYEE_SPEND_SQL),
     (jobs.category_mismatch_summary, reports.CATEGORY_MISMATCH_SUMMARY_SQL),
+    (jobs.duplicate_transaction_ids, audits.DUPLICATE_TRANSACTION_IDS_SQL),
+    (jobs.employee_conflicts, audits.EMPLOYEE_CONFLICTS_SQL),
+    (jobs.orphan_accounts, audits.ORPHAN_ACCOUNTS_SQL),
+    (jobs.unknown_codes, audits.UNKNOWN_CODES_SQL),
+    (jobs.program_allowance_conflicts, audits.PROGRAM_ALLOWANCE_CONFLICTS_SQL),
+    (jobs.merchant_name_variants, audits.MERCHANT_NAME_VARIANTS_SQL),
+    (jobs.quarantine_rule_hits, audits.QUARANTINE_RULE_HITS_SQL),
+    (jobs.cleaning_changes_audit, audits.CLEANING_CHANGES_AUDIT_SQL),
+    (jobs.raw_column_profile, quality.RAW_COLUMN_PROFILE_SQL),
+    (jobs.raw_table_profile, quality.RAW_TABLE_PROFILE_SQL),
+    (jobs.validate_staged_tables, quality.VALIDATE_STAGED_TABLES_SQL),
+    (jobs.validate_model_tables, quality.VALIDATE_MODEL_TABLES_SQL),
+    (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
 ]
 
 

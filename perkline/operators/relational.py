@@ -10,18 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def size_checked_join(df: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join ``df`` to a side that is expected to be small, without forcing a broadcast.
-
-    No broadcast hint is given: Spark broadcasts ``small`` only when its
-    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` at planning
-    time, and adaptive execution re-checks the measured size at run time
-    (``spark.sql.adaptive.autoBroadcastJoinThreshold``). A side that turns out
-    large falls back to a shuffle join instead of exhausting executor memory.
-    """
-    return df.join(small, on=on, how=how)
-
-
 def exclude_keys(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is NOT IN ``other``'s key column, with SQL's NULL rules.
 

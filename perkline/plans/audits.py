@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions import clean_string, normalize_code, sorted_distinct
-from perkline.operators.relational import mark_keys, size_checked_join
+from perkline.operators.relational import mark_keys
 from perkline.operators.rules import rule_hits
 from perkline.plans.models import rejection_rules
 from perkline.schemas import BENEFIT_TYPES, EMPLOYEE_STATUSES
@@ -76,7 +76,7 @@ def unknown_codes(
         F.count(F.lit(1)).alias("row_count")
     )
     valid = lookup.select(F.col("valid_category").alias("category")).distinct()
-    unknown_categories = size_checked_join(categories, valid, on="category", how="left_anti").select(
+    unknown_categories = categories.join(valid, on="category", how="left_anti").select(
         F.lit("stg_transactions").alias("table_name"),
         F.lit("category").alias("column_name"),
         F.col("category").alias("value"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkline.functions import build_flags, tenure_days
-from perkline.operators.relational import exclude_keys, mark_keys, size_checked_join
+from perkline.operators.relational import exclude_keys, mark_keys
 from perkline.operators.rules import Rule, assign_rejection_reason, first_matching_rule
 from perkline.plans import staging
 from perkline.schemas import CATEGORY_MISMATCH, DEFAULT_AS_OF
@@ -84,16 +84,17 @@ def quarantine_transactions(enriched: DataFrame) -> DataFrame:
 def category_flags(lookup: DataFrame, df: DataFrame) -> DataFrame:
     """Add ``dq_flags``: ``category_mismatch`` when (benefit_type, category) is not allowed.
 
-    The allow-list is deduplicated first, so a repeated pair adds no row; it is
-    broadcast when its size allows. A NULL type or category never matches, so
-    it is flagged.
+    The allow-list is deduplicated first, so a repeated pair adds no row. No
+    broadcast hint is forced: Spark broadcasts the list when its estimated and
+    measured size are under the broadcast thresholds, and shuffles otherwise.
+    A NULL type or category never matches, so it is flagged.
     """
     pairs = lookup.select(
         F.col("benefit_type").alias("_lk_type"),
         F.col("valid_category").alias("_lk_category"),
     ).distinct()
     cond = (F.col("benefit_type") == F.col("_lk_type")) & (F.col("category") == F.col("_lk_category"))
-    joined = size_checked_join(df, pairs, on=cond, how="left")
+    joined = df.join(pairs, on=cond, how="left")
     flags = build_flags([(CATEGORY_MISMATCH, F.col("_lk_type").isNull())])
     return joined.select(*df.columns, flags.alias("dq_flags"))
 

@@ -20,7 +20,7 @@ from perkline.functions import (
     month_start,
     rounded_ratio,
 )
-from perkline.operators.relational import sort_by_key, sort_by_measure
+from perkline.operators.relational import dimension_totals, sort_by_key, sort_by_measure
 from perkline.schemas import CATEGORY_MISMATCH
 
 
@@ -66,14 +66,14 @@ def program_utilization(dim_programs: DataFrame, fact: DataFrame) -> DataFrame:
     The spend spans all time and all staff and is matched on benefit type only,
     so two programs of one type both show the type's full spend.
     """
-    by_type = fact.groupBy("benefit_type").agg(F.sum(cents("amount")).alias("_cents"))
-    joined = dim_programs.join(by_type, on="benefit_type", how="left")
-    out = joined.select(
-        "program_name",
-        "benefit_type",
-        "monthly_allowance",
-        F.coalesce(from_cents("_cents"), F.lit(0.0)).alias("total_spend"),
+    totals = dimension_totals(
+        dim_programs,
+        fact,
+        on="benefit_type",
+        measures={"_cents": F.sum(cents("amount"))},
+        keys=["program_name", "benefit_type", "monthly_allowance"],
     )
+    out = totals.select("program_name", "benefit_type", "monthly_allowance", from_cents("_cents").alias("total_spend"))
     return sort_by_key(out, "program_name")
 
 

@@ -91,15 +91,24 @@ def read_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 class MergeDeliveriesStream:
     """Upsert each newly landed transaction file into the staged transaction table.
 
-    The table is a versioned state: batch ``e`` reads version ``e - 1`` and
-    writes version ``e``; version ``-1`` is the starting table. Each stored row
-    keeps the delivery order of the delivery it came from.
+    The table lives under ``<root>/table`` split into ``buckets`` hash buckets
+    of the transaction id. A batch reads and rewrites only the buckets that its
+    delivered ids fall in (dynamic partition overwrite), so the cost of a file
+    follows the file, not the table. Each stored row keeps the delivery order
+    of the delivery it came from, which makes the upsert idempotent and
+    independent of file order: a batch replayed after a failure, even one that
+    stopped half-way through rewriting its buckets, leaves the same table.
     """
 
     ORDER = tuple(f"_{c}" for c in dl.DELIVERY_ORDER)
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = 64):
         self.root = root
+        self.buckets = buckets
+        self.table = os.path.join(root, "table")
+
+    def bucket(self, key: str = "transaction_id"):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     def table_schema(self) -> T.StructType:
         from perkline.streaming.transactions import LABELLED_SCHEMA
@@ -111,46 +120,54 @@ class MergeDeliveriesStream:
                 T.StructField("_delivered_at", T.TimestampType()),
                 T.StructField("_file_name", T.StringType()),
                 T.StructField("_line_number", T.LongType()),
+                T.StructField("bucket", T.IntegerType()),
             ]
         )
 
     def initialize(self, stg_transactions: DataFrame) -> None:
-        """Write the starting table as version -1 unless it exists."""
+        """Write the starting table unless it exists."""
         spark = stg_transactions.sparkSession
-        if _has_version(spark, self.root, -1):
+        if _exists(spark, os.path.join(self.table, "_SUCCESS")):
             return
         start = stg_transactions.select(
             *STAGED_TRANSACTION_COLUMNS,
             F.lit(None).cast("timestamp").alias("_delivered_at"),
             F.lit(None).cast("string").alias("_file_name"),
             F.lit(None).cast("long").alias("_line_number"),
-        )
-        state.write_version(start, self.root, "table", -1)
+        ).withColumn("bucket", self.bucket())
+        start.write.mode("overwrite").partitionBy("bucket").parquet(self.table)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         lines = _new_files(batch, self.root, epoch)
         deliveries = dl.staged_transaction_deliveries(lines).select(
             *STAGED_TRANSACTION_COLUMNS, *[F.col(c).alias(f"_{c}") for c in dl.DELIVERY_ORDER]
-        )
-        previous = state.read_version(spark, self.root, "table", epoch - 1, self.table_schema())
-        merged = upsert_ordered(previous, deliveries, "transaction_id", self.ORDER)
-        state.write_version(merged, self.root, "table", epoch)
+        ).withColumn("bucket", self.bucket())
+        staged = state.epoch_path(self.root, "_deliveries", epoch)
+        deliveries.write.mode("overwrite").parquet(staged)
+        deliveries = spark.read.parquet(staged)
+        touched = [r.bucket for r in deliveries.select("bucket").distinct().collect()]
+        if touched:
+            current = spark.read.schema(self.table_schema()).parquet(self.table).where(F.col("bucket").isin(touched))
+            merged = upsert_ordered(current, deliveries, "transaction_id", self.ORDER)
+            rewritten = state.epoch_path(self.root, "_rewritten", epoch)
+            merged.write.mode("overwrite").parquet(rewritten)
+            spark.read.parquet(rewritten).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("bucket").parquet(self.table)
         _record_files(lines, self.root, epoch)
 
 
-def _has_version(spark: SparkSession, root: str, epoch: int) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(state.epoch_path(root, "table", epoch), "_SUCCESS"))
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
     """The staged transaction table after every file applied so far."""
     worker = MergeDeliveriesStream(root)
-    latest = state.latest_epoch(spark, root, "table")
-    table = state.read_version(spark, root, "table", latest, worker.table_schema())
-    return table.select(*STAGED_TRANSACTION_COLUMNS)
+    return spark.read.schema(worker.table_schema()).parquet(worker.table).select(*STAGED_TRANSACTION_COLUMNS)
 
 
 def start_feed_stream(

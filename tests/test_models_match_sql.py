@@ -52,6 +52,8 @@ CASES = [
     (jobs.validate_staged_tables, quality.VALIDATE_STAGED_TABLES_SQL),
     (jobs.validate_model_tables, quality.VALIDATE_MODEL_TABLES_SQL),
     (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
+    (jobs.run_invariants, quality.RUN_INVARIANTS_SQL),
+    (jobs.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
 ]
 
 

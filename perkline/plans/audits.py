@@ -184,7 +184,7 @@ def quarantine_rule_hits(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the audits, over MODEL_TABLES_SQL.
+# Equivalent SQL (DuckDB dialect) for the audits, over MODEL_TABLES_SQL.
 def _audit_sql(body: str) -> str:
     from perkline.plans.models import MODEL_TABLES_SQL
 

@@ -281,7 +281,7 @@ def build_models(
     return Models(employees, benefit_accounts, transactions, category_mappings, mask=mask, as_of=as_of)
 
 
-# Reference SQL (DuckDB dialect): the staged tables followed by the models, as
+# Equivalent SQL (DuckDB dialect): the staged tables followed by the models, as
 # common table expressions. ``NOT IN`` gives the fact its SQL NULL semantics.
 MODEL_TABLES_SQL = (
     staging.STAGED_TABLES_SQL

@@ -254,7 +254,7 @@ def data_quality_scorecard(raw: dict[str, DataFrame], staged_results: DataFrame,
     )
 
 
-# Reference SQL (DuckDB dialect) for the profiles, declared test suites and
+# Equivalent SQL (DuckDB dialect) for the profiles, declared test suites and
 # warnings, generated from the same contracts and test declarations as the
 # Spark plans and run over the CTEs of ``MODEL_TABLES_SQL``.
 

@@ -253,7 +253,7 @@ def category_mismatch_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for each report, over the model tables of
+# Equivalent SQL (DuckDB dialect) for each report, over the model tables of
 # ``MODEL_TABLES_SQL``. Money is summed as whole cents, like ``money_sum``.
 
 

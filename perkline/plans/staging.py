@@ -107,7 +107,7 @@ def category_lookup(mappings: DataFrame) -> DataFrame:
     return mappings.select("benefit_type", "valid_category").distinct()
 
 
-# Reference SQL (DuckDB dialect) for the staged tables, as common table
+# Equivalent SQL (DuckDB dialect) for the staged tables, as common table
 # expressions over the raw tables registered under their stored names. Tests
 # run it beside the Spark plans and compare results. DuckDB's ``trim`` strips
 # the same space characters as ``clean_string``.

@@ -1,4 +1,4 @@
-"""Models and reports agree with their reference SQL on the stored tables."""
+"""Models and reports agree with their equivalent SQL on the stored tables."""
 
 from __future__ import annotations
 
@@ -59,6 +59,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_equivalent_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)

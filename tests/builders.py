@@ -43,7 +43,10 @@ def ts(text: str) -> dt.datetime:
 
 
 def golden(spark: SparkSession):
-    """Four employees, five accounts and seven transactions, three of which are rejected."""
+    """Four employees, five accounts and seven transactions, three of which are rejected.
+
+    Names, emails and merchants are made up for the tests.
+    """
     emp = employees(
         spark,
         [

@@ -27,15 +27,16 @@ def _col(c: ColumnOrName) -> Column:
 def clean_string(c: ColumnOrName) -> Column:
     """Trim spaces (including Unicode space separators, not tabs) from both ends.
 
-    NULL stays NULL and a blank value becomes ``''``. Most values need no
-    trimming, so the full trim runs only when the first or last character is one
-    of the trimmed characters; checking two characters is cheaper than scanning
-    for a set of seventeen.
+    NULL stays NULL and a blank value becomes ``''``. Every trimmed character is
+    either an ASCII space or outside ASCII, so a value can only change when it
+    starts or ends with a space or holds a non-ASCII character (its byte length
+    then exceeds its character length). Only those values take the full trim;
+    the byte comparisons in the test allocate nothing, which keeps the common
+    case close to the cost of a plain scan.
     """
     value = _col(c)
-    chars = F.lit(TRIM_CHARACTERS)
-    edge = chars.contains(F.substring(value, 1, 1)) | chars.contains(F.substring(value, -1, 1))
-    return F.when(edge, F.btrim(value, chars)).otherwise(value)
+    may_change = value.startswith(" ") | value.endswith(" ") | (F.octet_length(value) != F.length(value))
+    return F.when(may_change, F.btrim(value, F.lit(TRIM_CHARACTERS))).otherwise(value)
 
 
 def normalize_code(c: ColumnOrName) -> Column:

@@ -1,0 +1 @@
+"""Structured Streaming forms of the transaction split, running reports and feed handling."""

@@ -64,6 +64,12 @@ def test_transaction_stream_survives_restart_and_retracts(spark):
     assert rows_of(stx.read_dim_merchants(spark, root)) == rows_of(mo.dim_merchants)
     assert rows_of(stx.read_quality_warnings(spark, root)) == rows_of(q.quality_warnings(batch_split.join(
         mo.enriched.select("transaction_id").distinct(), "transaction_id").select(*batch_split.columns)))
+    assert rows_of(stx.read_fact(spark, root).select("transaction_id", "amount", "dq_flags")) == rows_of(
+        mo.fact.select("transaction_id", "amount", "dq_flags")
+    )
+    assert rows_of(stx.read_quarantine(spark, root).select("transaction_id", "rejection_reason")) == rows_of(
+        mo.quarantine.select("transaction_id", "rejection_reason")
+    )
     daily = {x.day: x for x in stx.read_daily_spend(spark, root).collect()}
     # T5's day ended more than three days before the latest event seen earlier
     assert daily[dt.date(2024, 1, 2)].late_rows == 1 and daily[dt.date(2024, 1, 2)].transaction_count == 0

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perkline.operators.upsert import upsert_ordered
 from perkline.plans import deliveries as dl
-from perkline.plans.staging import STAGED_TRANSACTION_COLUMNS
+from perkline.plans.staging import STAGED_ACCOUNT_COLUMNS, STAGED_EMPLOYEE_COLUMNS, STAGED_TRANSACTION_COLUMNS
 from perkline.sources import feed
 from perkline.streaming import state
 
@@ -88,49 +88,46 @@ def read_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return state.read_log(spark, root, "bad_lines", BAD_LINES_SCHEMA)
 
 
+# Delivery kind -> (key, staged columns, staging of delivered rows).
+MERGE_KINDS = {
+    "transactions": ("transaction_id", STAGED_TRANSACTION_COLUMNS, dl.staged_transaction_deliveries),
+    "employees": ("employee_id", STAGED_EMPLOYEE_COLUMNS, dl.staged_employee_deliveries),
+    "benefit_accounts": ("benefit_account_id", STAGED_ACCOUNT_COLUMNS, dl.staged_account_deliveries),
+}
+
+
 class MergeDeliveriesStream:
-    """Upsert each newly landed transaction file into the staged transaction table.
+    """Upsert each newly landed file of one kind into its staged table, in place.
 
     The table lives under ``<root>/table`` split into ``buckets`` hash buckets
-    of the transaction id. A batch reads and rewrites only the buckets that its
-    delivered ids fall in (dynamic partition overwrite), so the cost of a file
-    follows the file, not the table. Each stored row keeps the delivery order
-    of the delivery it came from, which makes the upsert idempotent and
-    independent of file order: a batch replayed after a failure, even one that
-    stopped half-way through rewriting its buckets, leaves the same table.
+    of the key. A batch reads and rewrites only the buckets that its delivered
+    keys fall in (dynamic partition overwrite), so the cost of a file follows
+    the file, not the table. Each stored row keeps the delivery order of the
+    delivery it came from, which makes the upsert idempotent and independent of
+    file order: a batch replayed after a failure, even one that stopped half-way
+    through rewriting its buckets, leaves the same table. Applied files are
+    recorded, so a restart does not apply a file twice.
     """
 
     ORDER = tuple(f"_{c}" for c in dl.DELIVERY_ORDER)
 
-    def __init__(self, root: str, buckets: int = 64):
+    def __init__(self, root: str, kind: str = "transactions", buckets: int = 64):
         self.root = root
+        self.kind = kind
+        self.key, self.columns, self.stage = MERGE_KINDS[kind]
         self.buckets = buckets
         self.table = os.path.join(root, "table")
 
-    def bucket(self, key: str = "transaction_id"):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def table_schema(self) -> T.StructType:
-        from perkline.streaming.transactions import LABELLED_SCHEMA
-
-        fields = {f.name: f for f in LABELLED_SCHEMA.fields}
-        return T.StructType(
-            [fields[c] for c in STAGED_TRANSACTION_COLUMNS]
-            + [
-                T.StructField("_delivered_at", T.TimestampType()),
-                T.StructField("_file_name", T.StringType()),
-                T.StructField("_line_number", T.LongType()),
-                T.StructField("bucket", T.IntegerType()),
-            ]
-        )
+    def bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def initialize(self, stg_transactions: DataFrame) -> None:
+    def initialize(self, staged: DataFrame) -> None:
         """Write the starting table unless it exists."""
-        spark = stg_transactions.sparkSession
+        spark = staged.sparkSession
         if _exists(spark, os.path.join(self.table, "_SUCCESS")):
             return
-        start = stg_transactions.select(
-            *STAGED_TRANSACTION_COLUMNS,
+        start = staged.select(
+            *self.columns,
             F.lit(None).cast("timestamp").alias("_delivered_at"),
             F.lit(None).cast("string").alias("_file_name"),
             F.lit(None).cast("long").alias("_line_number"),
@@ -140,16 +137,17 @@ class MergeDeliveriesStream:
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         lines = _new_files(batch, self.root, epoch)
-        deliveries = dl.staged_transaction_deliveries(lines).select(
-            *STAGED_TRANSACTION_COLUMNS, *[F.col(c).alias(f"_{c}") for c in dl.DELIVERY_ORDER]
+        deliveries = self.stage(lines).select(
+            *self.columns, *[F.col(c).alias(f"_{c}") for c in dl.DELIVERY_ORDER]
         ).withColumn("bucket", self.bucket())
         staged = state.epoch_path(self.root, "_deliveries", epoch)
         deliveries.write.mode("overwrite").parquet(staged)
         deliveries = spark.read.parquet(staged)
         touched = [r.bucket for r in deliveries.select("bucket").distinct().collect()]
         if touched:
-            current = spark.read.schema(self.table_schema()).parquet(self.table).where(F.col("bucket").isin(touched))
-            merged = upsert_ordered(current, deliveries, "transaction_id", self.ORDER)
+            current = spark.read.parquet(self.table).where(F.col("bucket").isin(touched))
+            current = current.select(*deliveries.columns)
+            merged = upsert_ordered(current, deliveries, self.key, self.ORDER)
             rewritten = state.epoch_path(self.root, "_rewritten", epoch)
             merged.write.mode("overwrite").parquet(rewritten)
             spark.read.parquet(rewritten).write.mode("overwrite").option(
@@ -164,10 +162,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The staged transaction table after every file applied so far."""
-    worker = MergeDeliveriesStream(root)
-    return spark.read.schema(worker.table_schema()).parquet(worker.table).select(*STAGED_TRANSACTION_COLUMNS)
+def read_merged(spark: SparkSession, root: str, kind: str = "transactions") -> DataFrame:
+    """The staged table of ``kind`` after every file applied so far."""
+    worker = MergeDeliveriesStream(root, kind)
+    return spark.read.parquet(worker.table).select(*worker.columns)
 
 
 def start_feed_stream(

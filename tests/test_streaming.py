@@ -127,3 +127,23 @@ def test_merge_stream_is_order_independent(spark):
     sfeed.start_feed_stream(stream, worker, os.path.join(root, "_cp")).awaitTermination()
     merged = {x.transaction_id: x.amount for x in sfeed.read_merged(spark, root).collect()}
     assert merged["T90001"] == 37.0 and merged["T99999"] == 1.0 and len(merged) == 8
+
+
+def test_employee_merge_stream_applies_status_changes(spark, small_dir):
+    from perkline import jobs
+    from perkline.plans import deliveries as dl
+    from perkline.sources.tables import read_feed_lines
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    mo = jobs.load_models(spark, small_dir)
+    lines = read_feed_lines(spark, small_dir)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="merge-emp-")
+    for name in [r.file_name for r in lines.select("file_name").distinct().collect()]:
+        land(lines.where(F.col("file_name") == name), landing, name)
+    worker = sfeed.MergeDeliveriesStream(root, "employees")
+    worker.initialize(mo.stg_employees)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 3).parquet(landing)
+    sfeed.start_feed_stream(stream, worker, os.path.join(root, "_cp")).awaitTermination()
+    expected = dl.merge_employee_deliveries(mo.stg_employees, lines)
+    assert rows_of(sfeed.read_merged(spark, root, "employees")) == rows_of(expected)

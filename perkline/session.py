@@ -29,6 +29,31 @@ DEFAULT_CONF = {
 }
 
 
+#: Target size of one task's input or shuffle partition.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings that keep partitions near ``partition_bytes`` for an input of ``input_bytes``.
+
+    Shuffle partitions start at the larger of the input split count and three
+    tasks per core, so the largest shuffle (the transactions keyed by account,
+    spender or id) never puts more than about one split's worth of rows in a
+    task; adaptive execution then coalesces the small shuffles back toward the
+    advisory size and splits skewed ones.
+    """
+    splits = max(1, -(-input_bytes // partition_bytes))
+    partitions = max(splits, 3 * total_cores)
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "perkline",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from perkline import jobs
-from perkline.plans import audits, models, quality, reports, staging
+from perkline.plans import analytics, audits, models, quality, reports, staging
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
     (jobs.run_invariants, quality.RUN_INVARIANTS_SQL),
     (jobs.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
+    (jobs.approx_heavy_merchants, analytics.APPROX_HEAVY_MERCHANTS_SQL),
+    (jobs.cross_usage_components, analytics.CROSS_USAGE_COMPONENTS_SQL),
 ]
 
 

@@ -258,3 +258,26 @@ edge_rows as (
 select l.node as employee_id, l.component_id, s.component_size, coalesce(e.edge_rows, 0) as edge_rows
 from labels l join sizes s using (component_id) left join edge_rows e using (component_id)"""
 ).replace("with stg_employees as (", "with recursive stg_employees as (", 1)
+
+MERCHANT_CATEGORY_IMPUTATION_SQL = _analytics_sql(
+    """, valid as (select distinct valid_category as category from category_benefit_mappings),
+counts as (
+  select lower(merchant) as merchant_key, category, count(*) as n
+  from int_transactions_enriched
+  where merchant is not null and category in (select category from valid)
+  group by all
+),
+model as (
+  select merchant_key, category as proposed_category, n / support as confidence, support
+  from (
+    select *, sum(n) over (partition by merchant_key) as support,
+           row_number() over (partition by merchant_key order by n desc, category) as rn
+    from counts
+  ) where rn = 1
+)
+select e.transaction_id, e.merchant, e.benefit_type, e.category, m.proposed_category, m.confidence,
+       coalesce(m.support, 0) as support
+from int_transactions_enriched e
+left join model m on lower(e.merchant) = m.merchant_key
+where e.category is null or e.category not in (select category from valid)"""
+)

@@ -56,6 +56,7 @@ CASES = [
     (jobs.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
     (jobs.approx_heavy_merchants, analytics.APPROX_HEAVY_MERCHANTS_SQL),
     (jobs.cross_usage_components, analytics.CROSS_USAGE_COMPONENTS_SQL),
+    (jobs.merchant_category_imputation, analytics.MERCHANT_CATEGORY_IMPUTATION_SQL),
 ]
 
 

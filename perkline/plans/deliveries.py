@@ -48,3 +48,59 @@ def merge_employee_deliveries(stg_employees: DataFrame, lines: DataFrame, mask:
 def merge_account_deliveries(stg_accounts: DataFrame, lines: DataFrame) -> DataFrame:
     """Staged accounts after upserting every delivered account by id."""
     return upsert_latest(stg_accounts, staged_account_deliveries(lines), "benefit_account_id", DELIVERY_ORDER)
+
+
+# Equivalent SQL (DuckDB dialect): the staged tables, the parsed feed, each
+# kind's deliveries staged the same way, the latest delivery per id, and the
+# staged rows of ids never delivered.
+def _merge_sql(kind: str, key: str, staged_cte: str, columns: tuple[str, ...], staging_exprs: str) -> str:
+    from perkline.sources.feed import FEED_CTES_SQL, ingest_feed_select_sql
+
+    cols = ", ".join(columns)
+    return (
+        staging.STAGED_TABLES_SQL
+        + f""", {FEED_CTES_SQL},
+delivered as ({ingest_feed_select_sql(kind)}),
+staged_deliveries as (
+  select {staging_exprs}, delivered_at, file_name, line_number from delivered
+),
+latest as (
+  select {cols} from (
+    select *, row_number() over (
+      partition by {key} order by delivered_at desc nulls last, file_name desc, line_number desc) as rn
+    from staged_deliveries where {key} is not null
+  ) where rn = 1
+)
+select {cols} from {staged_cte} s where not exists (select 1 from latest l where l.{key} = s.{key})
+union all
+select {cols} from latest"""
+    )
+
+
+MERGE_TRANSACTION_DELIVERIES_SQL = _merge_sql(
+    "transactions",
+    "transaction_id",
+    "stg_transactions",
+    staging.STAGED_TRANSACTION_COLUMNS,
+    "trim(transaction_id) as transaction_id, trim(employee_id) as employee_id, "
+    "trim(benefit_account_id) as benefit_account_id, trim(merchant) as merchant, amount, "
+    "timezone('UTC', \"timestamp\") as transaction_timestamp, lower(trim(category)) as category",
+)
+MERGE_EMPLOYEE_DELIVERIES_SQL = _merge_sql(
+    "employees",
+    "employee_id",
+    "stg_employees",
+    staging.STAGED_EMPLOYEE_COLUMNS,
+    "trim(employee_id) as employee_id, trim(first_name) as first_name, trim(last_name) as last_name, "
+    "case when email is null then null else '****@' || split_part(email, '@', 2) end as email, hire_date, "
+    "lower(trim(status)) as status, lower(trim(status)) = 'terminated' as is_terminated",
+)
+MERGE_ACCOUNT_DELIVERIES_SQL = _merge_sql(
+    "benefit_accounts",
+    "benefit_account_id",
+    "stg_benefit_accounts",
+    staging.STAGED_ACCOUNT_COLUMNS,
+    "trim(benefit_account_id) as benefit_account_id, trim(employee_id) as employee_id, "
+    "lower(trim(benefit_type)) as benefit_type, trim(program_name) as program_name, "
+    "cast(monthly_allowance as double) as monthly_allowance, current_balance",
+)

@@ -180,3 +180,126 @@ def feed_schema_drift(lines: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Equivalent SQL (DuckDB dialect) over ``feed_lines``. DuckDB has no look-ahead
+# in its regular expressions, so commas inside quotes are protected by
+# splitting each line at quotes and masking the commas of every second piece.
+def _unquote_sql(x: str) -> str:
+    return (
+        f"case when length({x}) >= 2 and starts_with({x}, '\"') and ends_with({x}, '\"') "
+        f"then replace(substring({x}, 2, length({x}) - 2), '\"\"', '\"') else {x} end"
+    )
+
+
+FEED_CTES_SQL = f"""feed_split as (
+  select file_name, line_number, line,
+         list_transform(
+           string_split(array_to_string(list_transform(string_split(line, '"'),
+             lambda p, i: case when i % 2 = 0 then replace(p, ',', chr(1)) else p end), '"'), ','),
+           lambda f: replace(f, chr(1), ',')) as fields
+  from feed_lines
+),
+feed_headers as (
+  select file_name, list_transform(fields, lambda f: {_unquote_sql('f')}) as header
+  from feed_split where line_number = 1
+),
+feed_data as (
+  select d.file_name, d.line_number, d.line, d.fields, h.header
+  from feed_split d join feed_headers h on d.file_name = h.file_name
+  where d.line_number > 1
+),
+feed_records as (
+  select * from feed_data where line != '' and len(fields) = len(header)
+)"""
+
+
+def _bound_sql(name: str) -> str:
+    return f"nullif({_unquote_sql(f'fields[list_position(header, {chr(39)}{name}{chr(39)})]')}, '')"
+
+
+def _parsed_sql(raw: str, data_type: T.DataType) -> str:
+    from perkline.functions.csv_text import (
+        DATE_PATTERN,
+        DECIMAL_PATTERN,
+        INTEGER_PATTERN,
+        LOCAL_TIMESTAMP_PATTERN,
+        ZONED_TIMESTAMP_PATTERN,
+    )
+
+    if isinstance(data_type, T.DoubleType):
+        v = f"trim({raw}, ' ')"
+        return f"case when regexp_matches({v}, '{DECIMAL_PATTERN}') then try_cast({v} as double) end"
+    if isinstance(data_type, T.LongType):
+        v = f"trim({raw}, ' ')"
+        return f"case when regexp_matches({v}, '{INTEGER_PATTERN}') then try_cast({v} as bigint) end"
+    if isinstance(data_type, T.DateType):
+        return f"case when regexp_matches({raw}, '{DATE_PATTERN}') then try_cast({raw} as date) end"
+    if isinstance(data_type, T.TimestampType):
+        return (
+            f"case when regexp_matches({raw}, '{ZONED_TIMESTAMP_PATTERN}') then try_cast({raw} as timestamptz) "
+            f"when regexp_matches({raw}, '{LOCAL_TIMESTAMP_PATTERN}') "
+            f"then try_cast(replace({raw}, ' ', 'T') || 'Z' as timestamptz) end"
+        )
+    return raw
+
+
+_DELIVERED_AT_SQL = (
+    "case when regexp_extract(file_name, '_([0-9]{8}T[0-9]{4})Z_', 1) != '' "
+    "then timezone('UTC', strptime(regexp_extract(file_name, '_([0-9]{8}T[0-9]{4})Z_', 1), '%Y%m%dT%H%M')) end"
+)
+
+
+def ingest_feed_select_sql(kind: str) -> str:
+    """SELECT of the typed rows of ``kind`` files, over the feed CTEs."""
+    cols = ",\n       ".join(
+        f"{_parsed_sql(_bound_sql(f.name), f.dataType)} as {f.name}" for f in FEED_CONTRACTS[kind].fields
+    )
+    return (
+        f"select file_name, line_number, {_DELIVERED_AT_SQL} as delivered_at,\n       {cols}\n"
+        f"from feed_records where starts_with(file_name, 'landing/{kind}/')"
+    )
+
+
+INGEST_FEED_TRANSACTIONS_SQL = f"with {FEED_CTES_SQL}\n{ingest_feed_select_sql('transactions')}"
+INGEST_FEED_EMPLOYEES_SQL = f"with {FEED_CTES_SQL}\n{ingest_feed_select_sql('employees')}"
+INGEST_FEED_ACCOUNTS_SQL = f"with {FEED_CTES_SQL}\n{ingest_feed_select_sql('benefit_accounts')}"
+
+FEED_BAD_LINES_SQL = f"""with {FEED_CTES_SQL}
+select file_name, line_number, line,
+       case when line = '' then 'blank_line' else 'field_count' end as reason
+from feed_data where line = '' or len(fields) != len(header)"""
+
+
+def _drift_sql() -> str:
+    contract_rows = ", ".join(
+        f"('{kind}', '{f.name}', {'true' if _parser(f.dataType) else 'false'})"
+        for kind, contract in FEED_CONTRACTS.items()
+        for f in contract.fields
+    )
+    mismatch = []
+    for kind, contract in FEED_CONTRACTS.items():
+        for f in contract.fields:
+            if _parser(f.dataType) is None:
+                continue
+            raw = _bound_sql(f.name)
+            mismatch.append(
+                f"select file_name, 'type_mismatch' as check_name, '{f.name}' as column_name, 'error' as severity "
+                f"from feed_records where starts_with(file_name, 'landing/{kind}/') group by file_name "
+                f"having count(*) filter (where {raw} is not null and ({_parsed_sql(raw, f.dataType)}) is null) > 0"
+            )
+    return f"""with {FEED_CTES_SQL},
+contract(kind, name, typed) as (values {contract_rows}),
+file_kinds as (select file_name, header, regexp_extract(file_name, '^landing/([^/]+)/', 1) as kind from feed_headers)
+select h.file_name, 'missing_column' as check_name, c.name as column_name, 'error' as severity
+from file_kinds h join contract c on h.kind = c.kind where not list_contains(h.header, c.name)
+union all
+select distinct h.file_name, 'extra_column', u.name, 'warn'
+from file_kinds h, unnest(h.header) as u(name)
+where h.kind in (select kind from contract)
+  and not exists (select 1 from contract c where c.kind = h.kind and c.name = u.name)
+union all
+""" + "\nunion all\n".join(mismatch)
+
+
+FEED_SCHEMA_DRIFT_SQL = _drift_sql()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from perkline import jobs
-from perkline.plans import analytics, audits, models, quality, reports, staging
+from perkline.plans import analytics, audits, deliveries, models, quality, reports, staging
+from perkline.sources import feed
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -57,6 +58,14 @@ CASES = [
     (jobs.approx_heavy_merchants, analytics.APPROX_HEAVY_MERCHANTS_SQL),
     (jobs.cross_usage_components, analytics.CROSS_USAGE_COMPONENTS_SQL),
     (jobs.merchant_category_imputation, analytics.MERCHANT_CATEGORY_IMPUTATION_SQL),
+    (jobs.ingest_feed_transactions, feed.INGEST_FEED_TRANSACTIONS_SQL),
+    (jobs.ingest_feed_employees, feed.INGEST_FEED_EMPLOYEES_SQL),
+    (jobs.ingest_feed_accounts, feed.INGEST_FEED_ACCOUNTS_SQL),
+    (jobs.feed_bad_lines, feed.FEED_BAD_LINES_SQL),
+    (jobs.feed_schema_drift, feed.FEED_SCHEMA_DRIFT_SQL),
+    (jobs.merge_transaction_deliveries, deliveries.MERGE_TRANSACTION_DELIVERIES_SQL),
+    (jobs.merge_employee_deliveries, deliveries.MERGE_EMPLOYEE_DELIVERIES_SQL),
+    (jobs.merge_account_deliveries, deliveries.MERGE_ACCOUNT_DELIVERIES_SQL),
 ]
 
 

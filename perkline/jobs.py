@@ -58,9 +58,9 @@ class LazyModels(m.Models):
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enriched row with its reason, outcome and flags."""
+    """Every enriched row with its reason, outcome and flags (ids, amount and the split columns)."""
     mo = load_models(spark, data_dir)
-    return m.split_transactions(mo.enriched, mo.lookup)
+    return m.split_transactions(mo.enriched, mo.lookup).select(*m.SPLIT_COLUMNS)
 
 
 # --- staging and models ------------------------------------------------------

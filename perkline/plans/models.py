@@ -347,3 +347,18 @@ DIM_EMPLOYEES_SQL = MODEL_TABLES_SQL + "select * from dim_employees"
 DIM_BENEFIT_PROGRAMS_SQL = MODEL_TABLES_SQL + "select * from dim_benefit_programs"
 MERCHANT_CATEGORY_COUNTS_SQL = MODEL_TABLES_SQL + "select * from merchant_category_counts"
 DIM_MERCHANTS_SQL = MODEL_TABLES_SQL + "select * from dim_merchants"
+
+# Every enriched row with its outcome; ``NOT IN`` gives the fact its NULL rules.
+SPLIT_TRANSACTIONS_SQL = (
+    MODEL_TABLES_SQL
+    + """select l.transaction_id, l.employee_id, l.benefit_account_id, l.amount,
+       case when l.rejection_reason is not null then 'quarantine'
+            when l.transaction_id not in (select transaction_id from quarantine_transactions) then 'fact'
+            else 'excluded' end as outcome,
+       l.rejection_reason,
+       case when l.rejection_reason is null
+                 and l.transaction_id not in (select transaction_id from quarantine_transactions)
+            then case when k.benefit_type is null then ['category_mismatch'] else []::varchar[] end end as dq_flags
+from labelled l
+left join category_lookup k on l.benefit_type = k.benefit_type and l.category = k.valid_category"""
+)

@@ -6,7 +6,7 @@ import pytest
 
 from perkline import jobs
 from perkline.plans import analytics, audits, deliveries, models, quality, reports, staging
-from perkline.sources import feed
+from perkline.sources import feed, sinks
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (jobs.merge_transaction_deliveries, deliveries.MERGE_TRANSACTION_DELIVERIES_SQL),
     (jobs.merge_employee_deliveries, deliveries.MERGE_EMPLOYEE_DELIVERIES_SQL),
     (jobs.merge_account_deliveries, deliveries.MERGE_ACCOUNT_DELIVERIES_SQL),
+    (jobs.export_marts, sinks.EXPORT_MARTS_SQL),
+    (jobs.split, models.SPLIT_TRANSACTIONS_SQL),
 ]
 
 

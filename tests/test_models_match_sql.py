@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from perkline import jobs
-from perkline.plans import analytics, audits, deliveries, models, quality, reports, staging
+from perkline.plans import analytics, audits, deliveries, models, quality, refresh, reports, staging
 from perkline.sources import feed, sinks
 from tests.oracle import assert_same_rows
 
@@ -67,6 +67,7 @@ CASES = [
     (jobs.merge_employee_deliveries, deliveries.MERGE_EMPLOYEE_DELIVERIES_SQL),
     (jobs.merge_account_deliveries, deliveries.MERGE_ACCOUNT_DELIVERIES_SQL),
     (jobs.export_marts, sinks.EXPORT_MARTS_SQL),
+    (jobs.benefits_refresh, refresh.BENEFITS_REFRESH_SQL),
     (jobs.split, models.SPLIT_TRANSACTIONS_SQL),
 ]
 

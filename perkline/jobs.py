@@ -29,32 +29,7 @@ from perkline.sources.tables import RawTables, read_feed_lines
 def load_models(spark: SparkSession, data_dir: str, mask: bool = True, as_of: str = DEFAULT_AS_OF) -> m.Models:
     """Raw loads from ``data_dir`` through the whole model chain (lazy)."""
     use_utc(spark)
-    return LazyModels(RawTables.read(spark, data_dir), mask=mask, as_of=as_of)
-
-
-class LazyModels(m.Models):
-    """Models whose raw tables are opened only when a model needs them."""
-
-    def __init__(self, raw: RawTables, mask: bool = True, as_of: str = DEFAULT_AS_OF):
-        self._raw = raw
-        self.mask = mask
-        self.as_of = as_of
-
-    @property
-    def _raw_employees(self) -> DataFrame:
-        return self._raw.employees
-
-    @property
-    def _raw_accounts(self) -> DataFrame:
-        return self._raw.benefit_accounts
-
-    @property
-    def _raw_transactions(self) -> DataFrame:
-        return self._raw.transactions
-
-    @property
-    def category_mappings(self) -> DataFrame:
-        return self._raw.category_mappings
+    return m.Models(RawTables.read(spark, data_dir), mask=mask, as_of=as_of)
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:

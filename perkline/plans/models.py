@@ -20,6 +20,7 @@ from perkline.operators.relational import exclude_keys, mark_keys
 from perkline.operators.rules import Rule, assign_rejection_reason, first_matching_rule
 from perkline.plans import staging
 from perkline.schemas import CATEGORY_MISMATCH, DEFAULT_AS_OF
+from perkline.sources.tables import RawTables
 
 ENRICHED_COLUMNS = (
     *staging.STAGED_TRANSACTION_COLUMNS,
@@ -208,37 +209,30 @@ def dim_merchants(enriched: DataFrame) -> DataFrame:
 class Models:
     """Staged tables and the models built from them, each composed on first use.
 
-    Nothing is executed: every attribute is a lazy DataFrame, and only the
-    models a caller touches are composed.
+    Nothing is executed: every attribute is a lazy DataFrame, and only the raw
+    tables and models a caller touches are opened and composed.
     """
 
-    def __init__(
-        self,
-        employees: DataFrame,
-        benefit_accounts: DataFrame,
-        transactions: DataFrame,
-        category_mappings: DataFrame,
-        mask: bool = True,
-        as_of: str = DEFAULT_AS_OF,
-    ):
-        self._raw_employees = employees
-        self._raw_accounts = benefit_accounts
-        self._raw_transactions = transactions
-        self.category_mappings = category_mappings
+    def __init__(self, raw: RawTables, mask: bool = True, as_of: str = DEFAULT_AS_OF):
+        self.raw = raw
         self.mask = mask
         self.as_of = as_of
 
+    @property
+    def category_mappings(self) -> DataFrame:
+        return self.raw.category_mappings
+
     @cached_property
     def stg_employees(self) -> DataFrame:
-        return staging.stage_employees(self._raw_employees, mask=self.mask)
+        return staging.stage_employees(self.raw.employees, mask=self.mask)
 
     @cached_property
     def stg_benefit_accounts(self) -> DataFrame:
-        return staging.stage_benefit_accounts(self._raw_accounts)
+        return staging.stage_benefit_accounts(self.raw.benefit_accounts)
 
     @cached_property
     def stg_transactions(self) -> DataFrame:
-        return staging.stage_transactions(self._raw_transactions)
+        return staging.stage_transactions(self.raw.transactions)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -277,8 +271,9 @@ def build_models(
     mask: bool = True,
     as_of: str = DEFAULT_AS_OF,
 ) -> Models:
-    """The model chain over the raw loads, composed lazily."""
-    return Models(employees, benefit_accounts, transactions, category_mappings, mask=mask, as_of=as_of)
+    """The model chain over the given raw loads, composed lazily."""
+    raw = RawTables(employees, benefit_accounts, transactions, category_mappings)
+    return Models(raw, mask=mask, as_of=as_of)
 
 
 # Equivalent SQL (DuckDB dialect): the staged tables followed by the models, as

@@ -1,4 +1,4 @@
-"""Generic relational operators: checked broadcasts, exclusion, dimension totals, sorts.
+"""Generic relational operators: NOT IN exclusion, key marking, dimension totals, sorts.
 
 These know no domain column names; callers pass keys and measures.
 """

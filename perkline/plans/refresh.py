@@ -225,7 +225,15 @@ def _refresh_sql() -> str:
             continue
         deps = DEPENDENCIES.get(name, [])
         written[target] = " and ".join(f"({ok[d]})" for d in deps) if deps else "true"
-        passing = f"(select count(*) = 0 from test_results where table_name = '{test_table[name]}' and not passed)"
+        # a test against a parent table only runs when that parent was written
+        parents = {t.parent[0] for t in [*STAGED_TESTS, *MODEL_TESTS] if t.table == test_table[name] and t.parent}
+        parent_ok = " and ".join(
+            f"(check_name != 'relationships' or ({written[f'bronze.{p}']}))" for p in sorted(parents)
+        ) or "true"
+        passing = (
+            f"(select count(*) = 0 from test_results where table_name = '{test_table[name]}' "
+            f"and not passed and {parent_ok})"
+        )
         ok[target] = f"({written[target]}) and {passing}"
     rows = "\nunion all\n".join(
         f"select {i} as k, '{layer}' as layer, '{name}' as table_name, "

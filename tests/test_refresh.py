@@ -71,3 +71,26 @@ def test_failed_gate_and_failed_tests_skip_downstream(spark):
     assert got[("gold", "dim_benefit_programs")] == "written"
     unblocked = statuses(run_refresh(spark, raw_tables(spark, emp=unnamed), root, block=False))
     assert all(s[2] == "written" for s in unblocked)
+
+
+def test_refresh_status_matches_its_sql_on_drifted_tables(spark, small_dir):
+    import os
+
+    from perkline import jobs
+    from perkline.plans.refresh import BENEFITS_REFRESH_SQL
+    from tests.oracle import assert_same_rows
+
+    folder = tempfile.mkdtemp(prefix="drifted-")
+    # write instants as UTC-adjusted microseconds, as the stored tables are, not as INT96
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    for name in ("employees", "benefit_accounts", "benefit_transactions", "feed_lines", "category_benefit_mappings"):
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "benefit_accounts":
+            df = df.withColumn("monthly_allowance", df["monthly_allowance"].cast("double"))
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    status = jobs.benefits_refresh(spark, folder)
+    got = {(r.layer, r.table_name): r.status for r in status.collect()}
+    assert got[("bronze", "stg_benefit_accounts")] == "skipped"
+    assert got[("gold", "dim_benefit_programs")] == "skipped"
+    assert got[("silver", "int_transactions_enriched")] == "skipped"
+    assert_same_rows(status, folder, BENEFITS_REFRESH_SQL)

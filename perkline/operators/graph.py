@@ -1,14 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with its
-own id; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels are node ids, so the
-jump halves the distance to the component's smallest id and the number of
-rounds grows with the logarithm of the component diameter rather than with the
-diameter itself. Each round is a join on the node key plus a map-side combined
-``min`` aggregate, and its result is checkpointed to the session's shared
-checkpoint folder, so lineage stays short and a lost executor only repeats the
-current round.
+Alternating star contraction: a large-star step links every larger neighbour of a
+node to the smallest id around it, a small-star step does the same for the smaller
+ones. Each step keeps components whole and never adds edges; when nothing changes,
+every component is a star around its smallest id. The number of rounds grows with
+the logarithm of the number of nodes, also for long chains.
+
+Each step is a map-side combined ``min`` and a join on the node. Both are
+checkpointed to the session's shared folder: lineage stays short, a lost executor
+repeats one step, and a node with very many neighbours can be split by the join.
 """
 
 from __future__ import annotations
@@ -19,36 +19,49 @@ from pyspark.sql import functions as F
 from perkline.session import work_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One star step over distinct edges with ``src`` > ``dst``."""
+    down = edges.select("src", "dst")
+    if large:
+        around = down.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    else:
+        around = down
+    smallest = around.groupBy("src").agg(F.min("dst").alias("hub"))
+    smallest = smallest.select("src", F.least("src", "hub").alias("hub")).checkpoint()
+    moved = around.join(smallest, "src")
+    if large:
+        linked = moved.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("hub").alias("dst"))
+    else:
+        linked = moved.select(F.col("dst").alias("src"), F.col("hub").alias("dst")).unionByName(
+            smallest.select("src", F.col("hub").alias("dst"))
+        )
+    return linked.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+
+
+def connected_components(edges: DataFrame, on_round=None) -> DataFrame:
     """Label every node on an edge with the smallest node id of its component.
 
-    ``edges`` has columns ``src`` and ``dst`` (direction ignored, NULLs not
-    allowed). Returns ``node`` and ``component``.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type (direction
+    ignored, NULLs not allowed). Returns ``node`` and ``component``. Runs until no
+    edge changes. ``on_round``, if given, is called with the number of each round.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    work_dir(edges.sparkSession)
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("src").alias("component"))
+    current = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
     )
-    adjacency = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = adjacency.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = adjacency.join(labels.withColumnRenamed("node", "a"), on="a").select(
-            F.col("b").alias("node"), "component"
-        )
-        propagated = offers.unionByName(labels).groupBy("node").agg(F.min("component").alias("component"))
-        parent = propagated.select(F.col("node").alias("component"), F.col("component").alias("grand"))
-        jumped = propagated.join(parent, on="component", how="left").select(
-            "node", F.least("component", F.coalesce("grand", "component")).alias("component")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "previous"), on="node")
-            .where(F.col("component") != F.col("previous"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    done, rounds = current.isEmpty(), 0
+    while not done:
+        rounds += 1
+        if on_round:
+            on_round(rounds)
+        after = _star(_star(current, large=True), large=False)
+        # Steps never add edges, so equal counts and nothing new mean equal tables.
+        done = after.count() == current.count() and after.join(current, ["src", "dst"], "left_anti").isEmpty()
+        current = after
+    stars = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    hubs = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return stars.unionByName(hubs).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))

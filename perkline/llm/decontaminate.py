@@ -25,7 +25,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def words_of(text: Column) -> Column:
     """Lower-cased words: digits, letters and whatever lies beyond ASCII. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # lower() is much faster, and does the same where all characters are ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 

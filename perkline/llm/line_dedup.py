@@ -27,21 +27,20 @@ def line_hashes(documents: DataFrame, width: int = WIDTH, least_words: int = LEA
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
     # A word takes at least a character and a space.
     lines = lines.where(F.length("part") >= 2 * least_words - 1)
-    words = lines.select("doc_id", "line", F.array_remove(F.split(F.lower("part"), r"\s+"), "").alias("words"))
-    hashes = F.when(F.size("words") >= least_words, ss.shingle_hashes("words", width))
-    return words.select("doc_id", "line", F.coalesce(hashes, F.array().cast("array<bigint>")).alias("hashes"))
+    words = lines.select("doc_id", "line", F.array_remove(F.split(F.lower("part"), " "), "").alias("words"))
+    enough = F.when(F.size("words") >= least_words, F.col("words")).otherwise(F.array().cast("array<string>"))
+    return ss.shingle_hashes(words.withColumn("words", enough), width)
 
 
 def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id`` and ``line`` of every line that is similar to an earlier one."""
-    hashes = line_hashes(documents, width, least_words)
+    hashes = stored(line_hashes(documents, width, least_words), "hashes")
     bins = ss.frequent_bins(hashes)
-    entries = ss.shared_entries(ss.prefixes(ss.ordered_sets(hashes, bins), percent))
+    sets = ss.ordered_sets(hashes, bins)
+    entries = ss.shared_entries(ss.listed(ss.prefixes(sets, percent)))
 
     def sets_of(keys: DataFrame) -> DataFrame:
-        wanted = documents.join(side(stored(keys.select("doc_id").distinct(), "ids")), "doc_id", "left_semi")
-        rows = line_hashes(wanted, width, least_words).join(side(keys), ss.KEYS, "left_semi")
-        return ss.ordered_sets(rows, bins).dropDuplicates(ss.KEYS)
+        return sets.join(side(keys), ss.KEYS, "left_semi").dropDuplicates(ss.KEYS)
 
     later = lambda found: found.where(ss.similar(percent)).select("b.doc_id", "b.line").distinct()
     gone = stored(later(ss.overlaps(ss.first_pairs(entries, percent), sets_of)), "gone")

@@ -3,14 +3,14 @@
 Documents link when the sets of their four-word shingles overlap by 85 per cent or
 more. What one set's answers say about similar sets saves most comparisons:
 
-* every index list is answered for its first set, and the links found so far join
-  documents into components;
+* every set is compared with the smallest set that heads one of its index lists, and
+  the links found join documents into components;
 * what is left of a list is read in blocks of sets of one component and about one
   position; a pair of blocks of one component, or whose positions leave too little room
   for an overlap, is skipped as a whole;
-* a pair in two remaining blocks is bounded by the overlaps of both with the list's
-  first set: one that is far from it can't be close to a near-copy of it. Only pairs
-  that pass are compared.
+* a pair in two remaining blocks is bounded by the overlaps of both with a common head:
+  one that is far from it can't be close to a near-copy of it. Only pairs that pass,
+  and that share enough of what is indexed, are compared.
 
 A text without words is in a component of its own and links with nothing. Rows that
 share a ``doc_id`` are one document, whose set is taken from the longest row. Columns
@@ -19,23 +19,79 @@ other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm import similar_sets as ss
+from perkline.llm import word_hashes as wh
 from perkline.llm.tables import read_table, side, stored
 from perkline.operators.graph import connected_components
 
 WIDTH, PERCENT = 4, 85
 BLOCK = 8
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def document_hashes(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``line`` (always 0) and ``hashes`` of the shingles of every text."""
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    words = documents.select("doc_id", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
-    return words.select("doc_id", F.lit(0).alias("line"), ss.shingle_hashes("words", width).alias("hashes"))
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes (62 bits) of each text, sorted."""
+    for _, data, offsets in wh.blocks(texts):
+        starts, _, hashes = wh.words(wh.LOWER[data], offsets)
+        grams = wh.ngrams(hashes, width)
+        bounds = np.searchsorted(starts, offsets)
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            # Fewer words than a shingle has are one shingle.
+            own = grams[low : high - width + 1] if high - low >= width else wh.ngrams(hashes[low:high], high - low)[:1]
+            yield np.unique(own >> np.uint64(2)).astype(np.int64)
+
+
+def document_sets(documents: DataFrame, width: int, bins: list[int], percent: int | None = None) -> DataFrame:
+    """Ordered shingle sets of all texts; with ``percent``, ``tokens`` holds only each set's index prefix."""
+    frequent = np.zeros(ss.BINS, bool)
+    frequent[bins] = True
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, same = [], [], []
+            for tokens in shingle_sets(batch.column(1), width):
+                late = frequent[tokens & (ss.BINS - 1)]
+                tokens = np.concatenate([tokens[~late], tokens[late] + ss.FREQUENT])
+                n = len(tokens)
+                sizes.append(n)
+                same.append(int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "big", signed=True))
+                kept.append(tokens if percent is None else tokens[: n - -(-n * percent // 100) + 1])
+            lists = pa.LargeListArray.from_arrays(
+                np.cumsum([0, *map(len, kept)]), pa.array(np.concatenate(kept) if kept else [], pa.int64())
+            ).cast(pa.list_(pa.int64()))
+            line = pa.array(np.zeros(len(kept), np.int32))
+            columns = [batch.column(0), line, pa.array(sizes, pa.int32()), lists, pa.array(same, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "n", "tokens", "same"])
+
+    schema = "doc_id long, line int, n int, tokens array<long>, same long"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
+
+
+def frequent_bins(documents: DataFrame, width: int) -> list[int]:
+    """Bins of outstandingly frequent shingles over all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(ss.BINS, np.int64)
+        for batch in batches:
+            for tokens in shingle_sets(batch.column(0), width):
+                np.add.at(counts, tokens & (ss.BINS - 1), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "bin long, n long")
+    return ss.outstanding(counted.groupBy("bin").agg(F.sum("n").alias("n")))
+
+
+def heads_of(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set ``b`` with ``a``, the smallest set that heads one of its lists and passes the filters."""
+    return ss.first_pairs(entries, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
 def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -44,12 +100,11 @@ def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, pe
     ``answers`` holds the overlaps with lists' first sets, ``parts`` the component of
     each linked document.
     """
-    known = answers.select(F.col("a.doc_id").alias("head"), F.col("b.doc_id").alias("doc_id"), F.col("common").alias("with_head"))
-    rows = entries.where((F.col("listed") > 2) & (F.col("first.doc_id") != F.col("doc_id")))
-    rows = rows.select("token", "doc_id", "line", "n", "at", "same", F.col("first.doc_id").alias("head"), F.col("first.n").alias("head_n"))
+    known = answers.select("b.doc_id", F.col("a.doc_id").alias("head"), F.col("common").alias("with_head"))
+    rows = entries.select("token", "doc_id", "line", "n", "at", "same")
     rows = rows.join(side(parts), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
     mixed = rows.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rows = rows.join(side(stored(mixed.select("token"), "mixed")), "token").join(known, ["head", "doc_id"], "left")
+    rows = rows.join(side(stored(mixed.select("token"), "mixed")), "token").join(side(known), "doc_id", "left")
     rows = stored(rows.withColumn("block", F.floor(F.col("at") / BLOCK)), "members")
 
     blocks = rows.groupBy("token", "part", "block").agg(
@@ -66,40 +121,38 @@ def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, pe
     )
     met = met.select("token", *[F.col(f"{k}.{c}").alias(f"{c}_{k}") for k in "xy" for c in ("part", "block")])
 
-    own = F.struct("doc_id", "line", "n", "at", "same", "with_head", "head_n")
+    own = F.struct("doc_id", "line", "n", "at", "same", "head", "with_head")
     left = rows.select("token", F.col("part").alias("part_x"), F.col("block").alias("block_x"), own.alias("a"))
     right = rows.select("token", F.col("part").alias("part_y"), F.col("block").alias("block_y"), own.alias("b"))
     pairs = met.join(left, ["token", "part_x", "block_x"]).join(right, ["token", "part_y", "block_y"])
     a, b = F.col("a"), F.col("b")
-    # |A and B| is at most what A shares with the head, and what B has beyond the head.
+    # What both share is at most what one shares with their head, and what the other has beyond it.
     most = F.least(a["with_head"] + b["n"] - b["with_head"], b["with_head"] + a["n"] - a["with_head"])
-    pairs = pairs.where(
-        ss.may_match(a, b, percent) & (F.coalesce(most, a["n"]) >= ss.needed(a["n"], b["n"], percent))
-    )
+    room = F.when(a["head"] == b["head"], most).otherwise(a["n"])
+    answered = F.coalesce(a["head"] == b["doc_id"], F.lit(False)) | F.coalesce(b["head"] == a["doc_id"], F.lit(False))
+    pairs = pairs.where(ss.may_match(a, b, percent) & ~answered & (room >= ss.needed(a["n"], b["n"], percent)))
     short = lambda s: F.struct(*[s[k] for k in ("doc_id", "line", "n", "same")])
     return stored(pairs.select(short(a).alias("a"), short(b).alias("b")).distinct(), "pairs")
 
 
 def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest linked ``doc_id``) of every document."""
-    hashes = document_hashes(documents, width)
-    bins = ss.frequent_bins(hashes)
-    sets = ss.ordered_sets(hashes, bins)
-    entries = ss.shared_entries(ss.prefixes(sets, percent))
+    bins = frequent_bins(documents, width)
+    entries = ss.shared_entries(ss.listed(document_sets(documents, width, bins, percent)))
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = documents.join(side(keys.select("doc_id")), "doc_id", "left_semi")
-        return ss.ordered_sets(document_hashes(wanted, width), bins).dropDuplicates(ss.KEYS)
+        return document_sets(wanted, width, bins).dropDuplicates(ss.KEYS)
 
     edge = lambda found: found.where(ss.similar(percent)).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
-    answers = ss.overlaps(ss.first_pairs(entries, percent), sets_of)
+    answers = ss.overlaps(heads_of(entries, percent), sets_of)
     parts = stored(connected_components(edge(answers)), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-    rest = remaining_pairs(entries, answers, parts, percent)
+    rest = ss.sharing_enough(remaining_pairs(entries, answers, parts, percent), entries, percent)
     if not rest.isEmpty():
         links = edge(ss.overlaps(rest, sets_of)).unionByName(parts.select(F.col("doc_id").alias("src"), F.col("part").alias("dst")))
         parts = stored(connected_components(links), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
 
-    sizes = hashes.select("doc_id", F.size("hashes").cast("long").alias("n_shingles"))
+    sizes = document_sets(documents, width, bins, 100).select("doc_id", F.col("n").cast("long").alias("n_shingles"))
     return sizes.join(side(parts), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")
     )

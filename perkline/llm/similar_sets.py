@@ -30,22 +30,39 @@ FREQUENT = 1 << 62
 KEYS = ["doc_id", "line"]
 
 
-def shingle_hashes(words: str, width: int) -> Column:
-    """Distinct hashes (62 bits) of ``width`` consecutive words; of all words if there are fewer."""
-    n = F.size(words)
-    at = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)])
-    some = F.when(n >= width, F.transform(F.sequence(F.lit(0), F.greatest(n - width, F.lit(0))), at))
-    all_words = F.when(n > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
-    return F.array_distinct(F.transform(F.coalesce(some, all_words), lambda h: F.shiftrightunsigned(h, 2)))
+def shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
+    """Replace ``words`` by ``hashes``, the distinct hashes (62 bits) of ``width`` consecutive words.
 
+    Runs of two words are made of single ones, runs of four of those, and so on; the
+    last step lets runs overlap. Each step is a projection of its own, as Spark would
+    otherwise compute the step before it for every use.
+    """
+    rows = rows.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    length = 1
+    while length < width:
+        shift = min(length, width - length)
+        many = F.greatest(F.size("words") - shift, F.lit(0))
+        pairs = F.zip_with(
+            F.slice("words", F.lit(1), many), F.slice("words", F.lit(shift + 1), many), lambda a, b: F.xxhash64(a, b)
+        )
+        rows = rows.withColumn("words", pairs)
+        length += shift
+    hashes = F.array_distinct(F.transform("words", lambda h: F.shiftrightunsigned(h, 2)))
+    return rows.withColumn("hashes", hashes).drop("words")
+
+
+def outstanding(counts: DataFrame, most: int = 1_000) -> list[int]:
+    """Of at most ``BINS`` counted bins (``bin``, ``n``), those far above the mean, ``most`` at most."""
+    counted = counts.collect()
+    mean = sum(r["n"] for r in counted) / BINS
+    over = sorted((r["n"], r["bin"]) for r in counted if r["n"] > mean + 8 * mean**0.5 + 8)
+    return sorted(b for _, b in over[-most:])
 
-def frequent_bins(hashes: DataFrame, most: int = 1_000) -> list[int]:
-    """Bins of ``hashes.hashes`` that hold far more tokens than others, at most ``most`` of them."""
+
+def frequent_bins(hashes: DataFrame) -> list[int]:
+    """Bins of ``hashes.hashes`` that hold far more tokens than others."""
     tokens = hashes.select(F.explode_outer("hashes").alias("token")).where("token is not null")
-    counted = tokens.groupBy(F.col("token").bitwiseAND(BINS - 1).alias("bin")).count().collect()
-    mean = sum(r["count"] for r in counted) / BINS
-    over = sorted((r["count"], r["bin"]) for r in counted if r["count"] > mean + 8 * mean**0.5 + 8)
-    return sorted(b for _, b in over[-most:])
+    return outstanding(tokens.groupBy(F.col("token").bitwiseAND(BINS - 1).alias("bin")).agg(F.count("*").alias("n")))
 
 
 def ordered_sets(hashes: DataFrame, bins: list[int]) -> DataFrame:
@@ -57,9 +74,14 @@ def ordered_sets(hashes: DataFrame, bins: list[int]) -> DataFrame:
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Index entries ``token``, ``at`` (its place in the set), keys, ``n`` and ``same``."""
+    """Sets with only those tokens that the index lists."""
     length = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    entries = F.posexplode_outer(F.slice("tokens", F.lit(1), length)).alias("at", "token")
+    return sets.withColumn("tokens", F.slice("tokens", F.lit(1), length))
+
+
+def listed(sets: DataFrame) -> DataFrame:
+    """Index entries ``token``, ``at`` (its place in the set), keys, ``n`` and ``same``."""
+    entries = F.posexplode_outer("tokens").alias("at", "token")
     return sets.select(*KEYS, "n", "same", entries).where("token is not null")
 
 
@@ -119,3 +141,20 @@ def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
     )
     short = lambda x: F.struct(*[F.col(f"{x}.{k}") for k in (*KEYS, "n", "same")])
     return stored(rows.select(short("first").alias("a"), short("other").alias("b")).distinct(), "pairs")
+
+
+def sharing_enough(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose indexed tokens have enough in common.
+
+    Of two sets, take the one whose indexed part ends first in the common order. What it
+    shares with the other is found in both indexed parts, or lies in its unindexed rest.
+    """
+    own = entries.groupBy(F.struct(*KEYS).alias("id"), "n").agg(F.collect_set("token").alias("tokens"))
+    own = stored(own, "indexed")
+    for x in "ab":
+        tokens = own.select(F.col("id").alias(f"id_{x}"), F.col("tokens").alias(f"tokens_{x}"))
+        pairs = pairs.withColumn(f"id_{x}", F.struct(*[F.col(f"{x}.{k}") for k in KEYS])).join(tokens, f"id_{x}")
+    # The rest is as long as the smallest intersection with any partner, less one.
+    rest = F.greatest(*[F.ceil(F.col(f"{x}.n") * percent / 100) - 1 for x in "ab"])
+    room = F.size(F.array_intersect("tokens_a", "tokens_b")) + rest
+    return stored(pairs.where(room >= needed(F.col("a.n"), F.col("b.n"), percent)).select("a", "b"), "close")

@@ -40,7 +40,7 @@ def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     entries = ss.shared_entries(ss.listed(ss.prefixes(sets, percent)))
 
     def sets_of(keys: DataFrame) -> DataFrame:
-        return sets.join(side(keys), ss.KEYS, "left_semi").dropDuplicates(ss.KEYS)
+        return sets.join(side(keys), ss.KEYS, "left_semi")
 
     later = lambda found: found.where(ss.similar(percent)).select("b.doc_id", "b.line").distinct()
     gone = stored(later(ss.overlaps(ss.first_pairs(entries, percent), sets_of)), "gone")

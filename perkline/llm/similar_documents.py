@@ -86,12 +86,13 @@ def frequent_bins(documents: DataFrame, width: int) -> list[int]:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
 
     counted = documents.select("text").mapInArrow(count, "bin long, n long")
-    return ss.outstanding(counted.groupBy("bin").agg(F.sum("n").alias("n")))
+    return ss.outstanding(counted.groupBy("bin").agg(F.sum("n").alias("n")), ss.BINS)
 
 
 def heads_of(entries: DataFrame, percent: int) -> DataFrame:
     """Each set ``b`` with ``a``, the smallest set that heads one of its lists and passes the filters."""
-    return ss.first_pairs(entries, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    pairs = ss.sharing_enough(ss.first_pairs(entries, percent), entries, percent)
+    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
 def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -142,7 +143,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = documents.join(side(keys.select("doc_id")), "doc_id", "left_semi")
-        return document_sets(wanted, width, bins).dropDuplicates(ss.KEYS)
+        return document_sets(wanted, width, bins)
 
     edge = lambda found: found.where(ss.similar(percent)).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
     answers = ss.overlaps(heads_of(entries, percent), sets_of)

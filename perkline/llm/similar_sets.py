@@ -7,7 +7,7 @@ least ``percent`` per cent of the union.
 
 Similar sets share a token among their first few, so only those are listed
 (``prefixes``). Rarity needs no exact counts, as any common order gives right results:
-``frequent_bins`` counts tokens in 65,536 bins over all sets and puts the tokens of
+``frequent_bins`` counts tokens in 262,144 bins over all sets and puts the tokens of
 outstanding bins last, which keeps passages that thousands of texts share out of the
 prefixes. Distinct texts are taken as distinct hashes.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from perkline.llm.tables import side, stored
 
-BINS = 65_536
+BINS = 1 << 18
 FREQUENT = 1 << 62
 KEYS = ["doc_id", "line"]
 
@@ -51,7 +51,7 @@ def shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("hashes", hashes).drop("words")
 
 
-def outstanding(counts: DataFrame, most: int = 1_000) -> list[int]:
+def outstanding(counts: DataFrame, most: int = 5_000) -> list[int]:
     """Of at most ``BINS`` counted bins (``bin``, ``n``), those far above the mean, ``most`` at most."""
     counted = counts.collect()
     mean = sum(r["n"] for r in counted) / BINS
@@ -95,7 +95,7 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     shared = stored(entries.join(side(lists, 2_000_000), "token"), "shared")
     heads = shared.where(F.col("doc_id") == F.col("first_doc"))
     head = F.min(F.struct("doc_id", "line", "n", "at", "same")).alias("first")
-    return stored(shared.drop("first_doc").join(stored(heads.groupBy("token").agg(head), "heads"), "token"), "entries")
+    return shared.drop("first_doc").join(side(stored(heads.groupBy("token").agg(head), "heads")), "token")
 
 
 def needed(n_a: Column, n_b: Column, percent: int) -> Column:
@@ -125,7 +125,8 @@ def overlaps(pairs: DataFrame, sets_of) -> DataFrame:
         differ = differ.withColumn(f"id_{x}", F.struct(*[F.col(f"{x}.{k}") for k in KEYS])).join(tokens, f"id_{x}")
     counted = differ.select("a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common"))
     alike = pairs.where(F.col("a.same") == F.col("b.same")).select("a", "b", F.col("a.n").alias("common"))
-    return stored(counted.unionByName(alike), "overlaps")
+    # Rows that share their keys count as one set, with the best of their overlaps.
+    return stored(counted.unionByName(alike).groupBy("a", "b").agg(F.max("common").alias("common")), "overlaps")
 
 
 def similar(percent: int) -> Column:

@@ -23,13 +23,13 @@ WIDTH, PERCENT, LEAST_WORDS = 5, 80, 10
 
 
 def line_hashes(documents: DataFrame, width: int = WIDTH, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``line`` (its place) and ``hashes`` of the shingles of every line; short lines have none."""
+    """``doc_id``, ``line`` (its place), ``same``, ``n`` and ``hashes`` of the shingles of every line; short lines have none."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
     # A word takes at least a character and a space.
     lines = lines.where(F.length("part") >= 2 * least_words - 1)
-    words = lines.select("doc_id", "line", F.array_remove(F.split(F.lower("part"), " "), "").alias("words"))
+    words = lines.select("doc_id", "line", F.xxhash64("part").alias("same"), F.array_remove(F.split(F.lower("part"), " "), "").alias("words"))
     enough = F.when(F.size("words") >= least_words, F.col("words")).otherwise(F.array().cast("array<string>"))
-    return ss.shingle_hashes(words.withColumn("words", enough), width)
+    return ss.shingle_hashes(words.withColumn("words", enough), width).withColumn("n", F.size("hashes"))
 
 
 def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -43,7 +43,8 @@ def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         return sets.join(side(keys), ss.KEYS, "left_semi")
 
     later = lambda found: found.where(ss.similar(percent)).select("b.doc_id", "b.line").distinct()
-    gone = stored(later(ss.overlaps(ss.first_pairs(entries, percent), sets_of)), "gone")
+    near = later(ss.overlaps(ss.sharing_enough(ss.first_pairs(entries, percent), entries, percent), sets_of))
+    gone = stored(ss.exact_copies(hashes).select("b.*").unionByName(near).distinct(), "gone")
 
     # Lines that are unlike the first one of a list may be like another one before them.
     entry = F.struct("doc_id", "line", "n", "at", "same")
@@ -54,8 +55,9 @@ def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     earlier = F.struct(a["doc_id"], a["line"]) < F.struct(b["doc_id"], b["line"])
     pairs = open_rows.join(before, "token").where(earlier & ss.may_match(a, b, percent))
     short = lambda s: F.struct(*[s[k] for k in ("doc_id", "line", "n", "same")])
-    pairs = stored(pairs.select(short(a).alias("a"), short(b).alias("b")).distinct(), "pairs")
-    return gone.unionByName(later(ss.overlaps(pairs, sets_of)))
+    pairs = pairs.select(short(a).alias("a"), short(b).alias("b")).distinct()
+    pairs = ss.sharing_enough(stored(pairs, "pairs"), entries, percent)
+    return gone if pairs.isEmpty() else gone.unionByName(later(ss.overlaps(pairs, sets_of)))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:

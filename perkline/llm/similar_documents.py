@@ -146,16 +146,18 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         return document_sets(wanted, width, bins)
 
     edge = lambda found: found.where(ss.similar(percent)).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
+    # One pass for what all documents need: their sizes, and which are copies.
+    sizes = stored(document_sets(documents, width, bins, 100).drop("tokens"), "sizes")
+    copies = stored(ss.exact_copies(sizes).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")), "copies")
     answers = ss.overlaps(heads_of(entries, percent), sets_of)
-    parts = stored(connected_components(edge(answers)), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    parts = stored(connected_components(edge(answers).unionByName(copies)), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
     rest = ss.sharing_enough(remaining_pairs(entries, answers, parts, percent), entries, percent)
     if not rest.isEmpty():
         links = edge(ss.overlaps(rest, sets_of)).unionByName(parts.select(F.col("doc_id").alias("src"), F.col("part").alias("dst")))
         parts = stored(connected_components(links), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
 
-    sizes = document_sets(documents, width, bins, 100).select("doc_id", F.col("n").cast("long").alias("n_shingles"))
     return sizes.join(side(parts), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("part", "doc_id").alias("component_id")
     )
 
 

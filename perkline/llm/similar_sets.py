@@ -1,7 +1,8 @@
 """Parts of an exact set-similarity join over 64-bit shingle hashes.
 
 A set is a row with ``doc_id``, ``line`` (0 where a document is one set), ``n`` (its
-size), ``tokens`` (distinct hashes, rarest first) and ``same`` (a hash of the tokens).
+size), ``tokens`` (distinct hashes, rarest first) and ``same`` (a hash of all its content:
+equal sets of one text have it in common).
 Similarity is a whole percentage: two sets are similar when the intersection holds at
 least ``percent`` per cent of the union.
 
@@ -37,18 +38,18 @@ def shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
     last step lets runs overlap. Each step is a projection of its own, as Spark would
     otherwise compute the step before it for every use.
     """
-    rows = rows.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    short = lambda h: F.shiftrightunsigned(h, 2)
+    rows = rows.withColumn("words", F.transform("words", lambda w: short(F.xxhash64(w))))
     length = 1
     while length < width:
         shift = min(length, width - length)
         many = F.greatest(F.size("words") - shift, F.lit(0))
         pairs = F.zip_with(
-            F.slice("words", F.lit(1), many), F.slice("words", F.lit(shift + 1), many), lambda a, b: F.xxhash64(a, b)
+            F.slice("words", F.lit(1), many), F.slice("words", F.lit(shift + 1), many), lambda a, b: short(F.xxhash64(a, b))
         )
         rows = rows.withColumn("words", pairs)
         length += shift
-    hashes = F.array_distinct(F.transform("words", lambda h: F.shiftrightunsigned(h, 2)))
-    return rows.withColumn("hashes", hashes).drop("words")
+    return rows.withColumn("hashes", F.array_distinct("words")).drop("words")
 
 
 def outstanding(counts: DataFrame, most: int = 5_000) -> list[int]:
@@ -66,11 +67,11 @@ def frequent_bins(hashes: DataFrame) -> list[int]:
 
 
 def ordered_sets(hashes: DataFrame, bins: list[int]) -> DataFrame:
-    """Sets with their tokens in the common order, from ``doc_id``, ``line`` and ``hashes``."""
+    """Sets with their tokens in the common order, from ``doc_id``, ``line``, ``same`` and ``hashes``."""
     late = lambda h: F.when(h.bitwiseAND(BINS - 1).isin(bins), h + F.lit(FREQUENT)).otherwise(h)
     tokens = F.transform("hashes", late) if bins else F.col("hashes")
-    rows = hashes.select(*KEYS, F.sort_array(tokens).alias("tokens"))
-    return rows.select(*KEYS, F.size("tokens").alias("n"), "tokens", F.xxhash64("tokens").alias("same"))
+    rows = hashes.select(*KEYS, "same", F.sort_array(tokens).alias("tokens"))
+    return rows.select(*KEYS, F.size("tokens").alias("n"), "tokens", "same")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -85,13 +86,24 @@ def listed(sets: DataFrame) -> DataFrame:
     return sets.select(*KEYS, "n", "same", entries).where("token is not null")
 
 
+def exact_copies(sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys for every set ``b`` that an earlier one, first of them ``a``, equals."""
+    keys = F.struct(*KEYS)
+    first = sets.where("n > 0").groupBy("same", "n").agg(F.min(keys).alias("a"), F.count("*").alias("size"))
+    first = stored(first.where("size > 1").drop("size"), "copied")
+    return sets.select("same", "n", keys.alias("b")).join(side(first), ["same", "n"]).where("a <> b").select("a", "b")
+
+
 def shared_entries(entries: DataFrame) -> DataFrame:
-    """Entries of tokens that several sets list, each with ``listed`` (how many) and the list's first set.
+    """Entries of tokens that different sets list, each with ``listed`` (how many) and the list's first set.
 
-    The first set of a list, ``first``, is the one with the smallest keys.
+    Tokens that only copies of one set have in common are left out; ``exact_copies`` finds
+    those. The first set of a list, ``first``, is the one with the smallest keys.
     """
-    lists = entries.groupBy("token").agg(F.count("*").alias("listed"), F.min("doc_id").alias("first_doc"))
-    lists = stored(lists.where("listed > 1"), "lists")
+    lists = entries.groupBy("token").agg(
+        F.count("*").alias("listed"), F.min("doc_id").alias("first_doc"), F.min("same").alias("low"), F.max("same").alias("high")
+    )
+    lists = stored(lists.where("low < high").drop("low", "high"), "lists")
     shared = stored(entries.join(side(lists, 2_000_000), "token"), "shared")
     heads = shared.where(F.col("doc_id") == F.col("first_doc"))
     head = F.min(F.struct("doc_id", "line", "n", "at", "same")).alias("first")

@@ -43,12 +43,12 @@ def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         return sets.join(side(keys), ss.KEYS, "left_semi")
 
     later = lambda found: found.where(ss.similar(percent)).select("b.doc_id", "b.line").distinct()
-    near = later(ss.overlaps(ss.sharing_enough(ss.first_pairs(entries, percent), entries, percent), sets_of))
+    near = later(ss.overlaps(ss.best_heads(entries, percent), sets_of))
     gone = stored(ss.exact_copies(hashes).select("b.*").unionByName(near).distinct(), "gone")
 
-    # Lines that are unlike the first one of a list may be like another one before them.
+    # Lines that are unlike the one they were compared with may be like another one before them.
     entry = F.struct("doc_id", "line", "n", "at", "same")
-    rest = entries.where((F.col("listed") > 2) & (F.struct(*ss.KEYS) != F.struct("first.doc_id", "first.line")))
+    rest = entries.where("listed > 1")
     open_rows = rest.join(side(gone), ss.KEYS, "left_anti").select("token", entry.alias("b"))
     before = rest.select("token", entry.alias("a"))
     a, b = F.col("a"), F.col("b")

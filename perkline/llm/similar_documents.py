@@ -3,7 +3,7 @@
 Documents link when the sets of their four-word shingles overlap by 85 per cent or
 more. What one set's answers say about similar sets saves most comparisons:
 
-* every set is compared with the smallest set that heads one of its index lists, and
+* every set is compared with the set that heads most of its index lists, and
   the links found join documents into components;
 * what is left of a list is read in blocks of sets of one component and about one
   position; a pair of blocks of one component, or whose positions leave too little room
@@ -89,12 +89,6 @@ def frequent_bins(documents: DataFrame, width: int) -> list[int]:
     return ss.outstanding(counted.groupBy("bin").agg(F.sum("n").alias("n")), ss.BINS)
 
 
-def heads_of(entries: DataFrame, percent: int) -> DataFrame:
-    """Each set ``b`` with ``a``, the smallest set that heads one of its lists and passes the filters."""
-    pairs = ss.sharing_enough(ss.first_pairs(entries, percent), entries, percent)
-    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-
-
 def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that may still be similar.
 
@@ -149,7 +143,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     # One pass for what all documents need: their sizes, and which are copies.
     sizes = stored(document_sets(documents, width, bins, 100).drop("tokens"), "sizes")
     copies = stored(ss.exact_copies(sizes).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")), "copies")
-    answers = ss.overlaps(heads_of(entries, percent), sets_of)
+    answers = ss.overlaps(ss.best_heads(entries, percent), sets_of)
     parts = stored(connected_components(edge(answers).unionByName(copies)), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
     rest = ss.sharing_enough(remaining_pairs(entries, answers, parts, percent), entries, percent)
     if not rest.isEmpty():

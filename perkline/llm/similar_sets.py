@@ -146,14 +146,26 @@ def similar(percent: int) -> Column:
 
 
 def first_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each list's first set paired with every other set of the list that passes the filters."""
+    """Each list's first set paired with every other set of the list that passes the filters.
+
+    ``lists`` says in how many lists a pair met so.
+    """
     own = F.struct("doc_id", "line", "n", "at", "same")
     rows = entries.select("first", own.alias("other")).where(
         (F.struct("first.doc_id", "first.line") != F.struct("other.doc_id", "other.line"))
         & may_match(F.col("first"), F.col("other"), percent)
     )
     short = lambda x: F.struct(*[F.col(f"{x}.{k}") for k in (*KEYS, "n", "same")])
-    return stored(rows.select(short("first").alias("a"), short("other").alias("b")).distinct(), "pairs")
+    return rows.groupBy(short("first").alias("a"), short("other").alias("b")).agg(F.count("*").alias("lists"))
+
+
+def best_heads(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set ``b`` with ``a``, the set that heads most of its lists, if they share enough.
+
+    One pair per set, however many sets a group of near-copies has.
+    """
+    pairs = first_pairs(entries, percent).groupBy("b").agg(F.max(F.struct("lists", "a")).alias("best"))
+    return sharing_enough(pairs.select("best.a", "b"), entries, percent)
 
 
 def sharing_enough(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:

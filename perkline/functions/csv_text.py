@@ -2,7 +2,7 @@
 
 Fields split at commas outside double quotes; a field wrapped in quotes loses
 them and its doubled quotes read as one. Lines without any quote take a plain
-split, so the quote-aware pattern only runs where it is needed.
+split, so quotes are only looked at where there are some.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside quotes.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split; no text file holds it.
+_BETWEEN_FIELDS = "\x00"
 
 # Plain decimal number with an optional sign, e.g. -12.50 or 7.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -29,7 +28,12 @@ LOCAL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line (quotes still in place), trailing empty fields kept."""
     plain = F.split(line, ",", -1)
-    quoted = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    # Of the pieces between quotes, the first, third and so on lie outside them.
+    marked = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, at: F.when(at % 2 == 0, F.replace(piece, F.lit(","), F.lit(_BETWEEN_FIELDS))).otherwise(piece),
+    )
+    quoted = F.split(F.array_join(marked, '"'), _BETWEEN_FIELDS, -1)
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 

@@ -67,13 +67,17 @@ def approx_heavy_merchants(fact: DataFrame, threshold: float = 0.01) -> DataFram
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     """Up to ``k`` rows per ``group`` value, chosen uniformly without replacement.
 
-    Rows are ranked by a seeded random key within their group and the first
-    ``k`` kept. Spark applies the ``row_number() <= k`` limit inside each task
+    Rows are ranked by a hash of the seed and their values within their group and the
+    first ``k`` kept; identical rows are told apart by a copy number. Spark applies the ``row_number() <= k`` limit inside each task
     before the shuffle, so a group of any size sends at most ``k`` rows per
-    task across the network. The same input files and seed give the same sample.
+    task across the network. The same rows and seed give the same sample, whatever
+    order the rows come in.
     """
-    keyed = df.withColumn("_key", F.rand(seed))
-    rank = F.row_number().over(Window.partitionBy(group).orderBy("_key"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    values = F.to_json(F.struct(*df.columns))
+    keyed = copies.withColumn("_key", F.xxhash64(F.lit(seed), "_copy", values)).drop("_copies", "_copy")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("_key", *df.columns))
     return keyed.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_key", "_rank")
 
 

@@ -107,7 +107,7 @@ COLUMN_TAGS: dict[str, dict[str, tuple[str, str, bool]]] = {
     },
     "stg_benefit_accounts": {
         "benefit_account_id": ("Benefit account id, trimmed", "benefits", False),
-        "employee_id": ("Owning employee, trimmed", "benefits", False),
+        "employee_id": ("Owning employee, trimmed", "people", False),
         "benefit_type": ("Benefit type, lower case", "benefits", False),
         "program_name": ("Program the account belongs to", "benefits", False),
         "monthly_allowance": ("Allowance per month", "benefits", False),
@@ -115,7 +115,7 @@ COLUMN_TAGS: dict[str, dict[str, tuple[str, str, bool]]] = {
     },
     "stg_transactions": {
         "transaction_id": ("Transaction id, trimmed", "benefits", False),
-        "employee_id": ("Spender as reported, trimmed", "benefits", False),
+        "employee_id": ("Spender as reported, trimmed", "people", False),
         "benefit_account_id": ("Account charged, trimmed", "benefits", False),
         "merchant": ("Merchant name, trimmed, case kept", "benefits", False),
         "amount": ("Amount; negative for refunds", "benefits", False),
@@ -125,7 +125,7 @@ COLUMN_TAGS: dict[str, dict[str, tuple[str, str, bool]]] = {
     "int_transactions_enriched": {
         "benefit_type": ("Type of the account charged", "benefits", False),
         "program_name": ("Program of the account charged", "benefits", False),
-        "account_employee_id": ("Owner of the account charged", "benefits", False),
+        "account_employee_id": ("Owner of the account charged", "quality", False),
         "employee_status": ("Status of the spender", "people", False),
         "is_employee_terminated": ("True when the spender is terminated", "people", False),
         "employee_first_name": ("Spender's first name", "people", True),

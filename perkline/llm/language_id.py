@@ -53,7 +53,9 @@ def expected_pieces(words: DataFrame, model: Model) -> np.ndarray:
             forward, backward = lattice.forward(model.probabilities), lattice.backward(model.probabilities)
             word = np.searchsorted(lattice.first, lattice.ends, "right") - 1
             uses = forward[lattice.starts] * model.probabilities[lattice.pieces] * backward[lattice.ends]
-            np.add.at(total, lattice.pieces, uses * (counts / forward[lattice.last])[word])
+            uses *= (counts / forward[lattice.last])[word]
+            for language in range(total.shape[1]):
+                total[:, language] += np.bincount(lattice.pieces, uses[:, language], len(total))
         piece, language = np.nonzero(total)
         columns = [pa.array(piece), pa.array(language), pa.array(total[piece, language])]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "language", "n"])

@@ -34,6 +34,8 @@ MAGIC = b"\x1f\x8b\x08"
 LEAST_BYTES = 1000
 SPLIT_BYTES = 64 << 20
 CHUNK, PIECE = 1 << 20, 1 << 14
+#: Beyond so many ranges, tasks read several.
+MOST_TASKS = 20_000
 RESPONSE, REVISIT = "response", "revisit"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
@@ -150,7 +152,8 @@ def read(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     ranges = archives.select("path", "length", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    # A number keeps Spark from joining the ranges, whose rows are tiny, into one task.
+    ranges = ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm import word_hashes as wh
-from perkline.llm.tables import read_table
+from perkline.llm.tables import read_table, side, stored
 
 BUCKETS = 16_384
 #: Scores are compared in steps of this size.
@@ -131,18 +131,20 @@ def threshold(scores: DataFrame, spared: float) -> float | None:
 
 
 def judge(documents: DataFrame, trusted: DataFrame, spared: float = 0.002) -> DataFrame:
-    """The measures of every document with ``base_failed`` and ``kept``; ``trusted`` has ``text`` too."""
-    weights = bucket_weights(bucket_counts(trusted), bucket_counts(documents))
-    least = threshold(measure(trusted, weights).where(F.col("n_words") >= LEAST_WORDS), spared)
+    """The measures of every document with ``base_failed`` and ``kept``; ``trusted`` has the ``doc_id`` of trusted ones."""
+    ids = side(stored(trusted.select("doc_id").distinct(), "trusted"))
+    weights = bucket_weights(bucket_counts(documents.join(ids, "doc_id", "left_semi")), bucket_counts(documents))
+    rows = stored(measure(documents, weights), "measures")
+    least = threshold(rows.join(ids, "doc_id", "left_semi").where(F.col("n_words") >= LEAST_WORDS), spared)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     alike = F.lit(True) if least is None else F.col("likeness") >= least
-    return measure(documents, weights).withColumn("base_failed", failed).withColumn("kept", ~failed & alike)
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & alike)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored documents against those labelled as good and harmless."""
     documents = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    rows = judge(documents, documents.join(good, "doc_id", "left_semi"))
+    rows = judge(documents, good)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return rows.select(*first, "likeness")

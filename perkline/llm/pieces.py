@@ -9,7 +9,6 @@ text position to the next.
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,26 +25,55 @@ def model_path(path: str | None) -> str:
 
 
 class Vocabulary:
-    """Pieces by text, the ids of single bytes, and each piece's bytes."""
+    """Pieces as a tree of characters, the ids of single bytes, and each piece's bytes."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.size = model.get_piece_size()
-        #: Piece -> id, and each beginning of a piece that is no piece itself -> -1.
-        self.ids: dict[str, int] = {}
         self.byte_ids = np.zeros(256, np.int32)
         self.bytes = [b""] * self.size
+        ids: dict[str, int] = {}
         for i in range(self.size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
                 self.bytes[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i)):
-                self.ids[piece] = i
+                ids[piece] = i
                 self.bytes[i] = piece.replace("▁", " ").encode()
-        for piece in list(self.ids):
-            for end in range(1, len(piece)):
-                self.ids.setdefault(piece[:end], -1)
+        self._plant(ids)
+
+    def _plant(self, ids: dict[str, int]) -> None:
+        """Number the beginnings of all pieces, shorter ones first, from 1 on; 0 is the empty one.
+
+        ``steps[k]`` joins the number of a beginning and the character that makes it
+        beginning ``k + 1``; it is sorted. ``piece_at`` has a beginning's piece, or -1.
+        """
+        codes, first = code_points(list(ids))
+        pieces, lengths = np.array(list(ids.values())), np.diff(first)
+        at, steps, piece_at = np.zeros(len(ids), np.int64), [], [np.array([-1])]
+        count = 0
+        for depth in range(lengths.max()):
+            longer = np.flatnonzero(lengths > depth)
+            found, which = np.unique(step(at[longer], codes[first[longer] + depth]), return_inverse=True)
+            at[longer] = which + count + 1
+            whole = lengths[longer] == depth + 1
+            here = np.full(len(found), -1)
+            here[which[whole]] = pieces[longer[whole]]
+            steps.append(found)
+            piece_at.append(here)
+            count += len(found)
+        self.steps, self.piece_at = np.concatenate(steps), np.concatenate(piece_at).astype(np.int32)
+
+
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in one array, and where each text begins in it (and the last ends)."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    return codes, np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+
+
+def step(beginnings: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    return beginnings << 21 | characters
 
 
 @lru_cache(maxsize=2)
@@ -61,37 +89,40 @@ class Lattice:
     """
 
     def __init__(self, words: list[str], known: Vocabulary):
-        get, other = known.ids.get, known.size
-        starts, ends, pieces, places = array("i"), array("i"), array("i"), array("i")
-        first = array("i", [0])
-        node = 0
-        for word in words:
-            n = len(word)
-            for i in range(n):
-                covered = False
-                for j in range(i + 1, n + 1):
-                    piece = get(word[i:j])
-                    if piece is None:
-                        break
-                    if piece >= 0:
-                        covered |= j == i + 1
-                        starts.append(node + i)
-                        ends.append(node + j)
-                        pieces.append(piece)
-                        places.append(j)
-                if not covered:
-                    starts.append(node + i)
-                    ends.append(node + i + 1)
-                    pieces.append(other)
-                    places.append(i + 1)
-            node += n + 1
-            first.append(node)
-        as_array = lambda a: np.frombuffer(a, np.int32) if len(a) else np.zeros(0, np.int32)
-        self.first, self.nodes = as_array(first), node
-        ends_at = as_array(ends)
-        order = np.argsort(ends_at, kind="stable")
-        self.starts, self.ends, self.pieces = as_array(starts)[order], ends_at[order], as_array(pieces)[order]
-        self.places = as_array(places)[order]
+        codes, begins = code_points(words)
+        lengths = np.diff(begins)
+        word = np.repeat(np.arange(len(words)), lengths)
+        left = begins[1:][word] - np.arange(len(codes))
+        covered = np.zeros(len(codes), bool)
+        # From every character at once, follow the pieces' beginnings one character further.
+        open_at, beginning, found, length = np.arange(len(codes)), np.zeros(len(codes), np.int64), [], 0
+        while len(open_at):
+            wanted = step(beginning, codes[open_at + length])
+            place = np.minimum(np.searchsorted(known.steps, wanted), len(known.steps) - 1)
+            known_step = known.steps[place] == wanted
+            open_at, beginning = open_at[known_step], place[known_step] + 1
+            length += 1
+            piece = known.piece_at[beginning]
+            whole = piece >= 0
+            found.append((open_at[whole], piece[whole], length))
+            if length == 1:
+                covered[open_at[whole]] = True
+            more = left[open_at] > length
+            open_at, beginning = open_at[more], beginning[more]
+        bare = np.flatnonzero(~covered)
+        found.insert(0, (bare, np.full(len(bare), known.size, np.int32), 1))
+        # Longer pieces first, so that edges with one end are in the order of their starts.
+        found.reverse()
+        starts = np.concatenate([at for at, _, _ in found])
+        ends = starts + np.repeat([n for _, _, n in found], [len(at) for at, _, _ in found])
+        order = np.argsort(ends, kind="stable")
+        starts, ends = starts[order], ends[order]
+        # A word has one node more than characters.
+        self.starts, self.ends = ((x + word[starts]).astype(np.int32) for x in (starts, ends))
+        self.pieces = np.concatenate([piece for _, piece, _ in found])[order]
+        self.places = (ends - begins[word[starts]]).astype(np.int32)
+        self.first = (begins + np.arange(len(begins))).astype(np.int32)
+        self.nodes = int(self.first[-1])
         self.last = self.first[1:] - 1
 
     def forward(self, weights: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,13 +119,16 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = model_path(model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = vocabulary(path).bytes
+        spelled = pa.array(vocabulary(path).bytes, pa.large_binary())
         for batch in batches:
             lists = batch.column(1)
-            texts = [
-                b"".join([spelled[i] for i in ids.values.to_numpy()]).decode() if ids.is_valid else None for ids in lists
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+            # All pieces' bytes in a row are all texts in a row.
+            taken = spelled.take(lists.flatten())
+            ends = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset : taken.offset + len(taken) + 1]
+            bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+            texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(ends[bounds].copy()), taken.buffers()[2])
+            texts = pc.if_else(lists.is_valid(), texts, None).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(rows, "doc_id long, pieces array<int>, text string")
 

@@ -28,7 +28,7 @@ from perkline.llm.word_hashes import BASE, blocks, mix
 
 #: No piece crosses these bounds: spaces lead a word, and a line feed stands alone.
 CHUNK = re.compile(r"\n| {0,8}[^ \n]{1,%d}| {1,8}" % (LONGEST - 8))
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def piece_weights(size: int, alpha: float) -> np.ndarray:
@@ -64,35 +64,37 @@ def sample(texts: list[str], keys: np.ndarray, path: str, alpha: float, seed: in
     counts = np.array(sizes)
     place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
     state = mix(np.repeat(mix(keys.astype(np.uint64) + np.uint64(seed)), counts) + place.astype(np.uint64) * np.uint64(BASE))
-    node, open_words, steps = lattice.last[word].astype(np.int64), np.arange(len(word)), []
+    node, open_words, steps = lattice.last[word].astype(np.int64), np.arange(len(word), dtype=np.int32), []
+    drawn = np.zeros(len(word), np.int64)
     while len(open_words):
         state = mix(state + np.uint64(1))
         draw = (state >> np.uint64(12)).astype(np.float64) / 2.0**52 * (1 - 2e-9)
-        edge = np.searchsorted(ladder, node + draw)
+        edge = np.searchsorted(ladder, node + draw).astype(np.int32)
         steps.append((open_words, edge))
+        drawn[open_words] += 1
         node = lattice.starts[edge].astype(np.int64)
         more = node != lattice.first[word[open_words]]
         open_words, node, state = open_words[more], node[more], state[more]
 
-    # The last step drew the first piece.
-    taken = np.concatenate([w for w, _ in steps])
-    turn = np.repeat(np.arange(len(steps)), [len(w) for w, _ in steps])
-    edges = np.concatenate([e for _, e in steps])
-    order = np.lexsort([-turn, taken])
-    taken, edges = taken[order], edges[order]
-    ids = lattice.pieces[edges].astype(np.int32)
-    lengths = np.ones(len(ids), np.int64)
+    # The last step drew a word's first piece.
+    ends = np.cumsum(drawn)
+    edges = np.empty(ends[-1], np.int32)
+    for turn, (drawing, edge) in enumerate(steps):
+        edges[ends[drawing] - 1 - turn] = edge
+    ids = lattice.pieces[edges]
+    bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
     bare = np.flatnonzero(ids == known.size)
     if len(bare):
         chunks = list(numbers)
-        at = lattice.starts[edges[bare]] - lattice.first[word[taken[bare]]]
-        spelled = [chunks[w][i].encode() for w, i in zip(word[taken[bare]], at)]
+        drawing = word[np.searchsorted(ends, bare, "right")]
+        at = lattice.starts[edges[bare]] - lattice.first[drawing]
+        spelled = [chunks[w][i].encode() for w, i in zip(drawing, at)]
+        lengths = np.ones(len(ids), np.int64)
         lengths[bare] = [len(s) for s in spelled]
         ids = np.repeat(ids, lengths)
         ids[ids == known.size] = known.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-    per_word = np.bincount(taken, weights=lengths, minlength=len(word)).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(per_word)])
-    return ids, ends[np.concatenate([[0], np.cumsum(counts)])]
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+    return ids, bounds
 
 
 def encode(documents: DataFrame, model: str | None = None, alpha: float = 1.0, seed: int = 0) -> DataFrame:

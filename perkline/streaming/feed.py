@@ -26,9 +26,10 @@ FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
 def _new_files(batch: DataFrame, root: str, epoch: int) -> DataFrame:
-    """Lines of files not processed by an earlier batch."""
+    """Lines of files not processed by an earlier batch; a file delivered twice in this one counts once."""
     done = state.read_log(batch.sparkSession, root, "processed_files", FILES_SCHEMA, before_epoch=epoch)
-    return batch.join(done, on="file_name", how="left_anti")
+    lines = batch.groupBy("file_name", "line_number").agg(F.min("line").alias("line"))
+    return lines.join(done, on="file_name", how="left_anti")
 
 
 def _record_files(lines: DataFrame, root: str, epoch: int) -> None:

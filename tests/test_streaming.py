@@ -100,6 +100,24 @@ def test_feed_stream_reads_each_file_once(spark):
     assert {x.transaction_id: x.amount for x in sfeed.read_parsed(spark, root).collect()} == {"T1": 5.0, "T3": None}
 
 
+def test_a_file_delivered_twice_in_one_batch_counts_once(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    name = "landing/transactions/transactions_20240125T0600Z_src000.csv"
+    # made-up delivery for the test
+    lines = spark.createDataFrame(
+        [
+            (name, 1, "transaction_id,employee_id,benefit_account_id,merchant,amount,timestamp,category"),
+            (name, 2, "T1,E001,BA1001,Gym,5.00,2024-01-05T10:00:00Z,gym"),
+            (name, 3, "too,short"),
+        ],
+        "file_name string, line_number long, line string",
+    )
+    root = tempfile.mkdtemp(prefix="feed-")
+    sfeed.FeedIngestStream(root).process(lines.unionByName(lines), 0)
+    assert [x.transaction_id for x in sfeed.read_parsed(spark, root).collect()] == ["T1"]
+    assert [x.line_number for x in sfeed.read_bad_lines(spark, root).collect()] == [3]
+
+
 def test_merge_stream_is_order_independent(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     _, _, tx, _ = builders.golden(spark)

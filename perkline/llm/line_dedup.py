@@ -1,7 +1,7 @@
 """Remove lines that repeat an earlier line of any document, exactly or nearly.
 
 A line is compared by the set of its five-word shingles. Its shingles are put in a
-common order, rarest first, and only the first ones are indexed; entries of one list
+common order, frequent ones last, and only the first ones are indexed; entries of one list
 are filtered by length and position; what is left is compared in full, and a line goes
 when it is similar (Jaccard 0.8 or more) to a line with a smaller (``doc_id``, place).
 
@@ -22,29 +22,34 @@ from perkline.llm.tables import read_table, side, stored
 WIDTH, PERCENT, LEAST_WORDS = 5, 80, 10
 
 
-def line_hashes(documents: DataFrame, width: int = WIDTH, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``line`` (its place), ``same``, ``n`` and ``hashes`` of the shingles of every line; short lines have none."""
+def line_hashes(documents: DataFrame, width: int = WIDTH, least_words: int = LEAST_WORDS, keys: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``line`` (its place), ``same`` and ``hashes`` of the shingles of every line, or of those in ``keys``; short lines have none."""
+    if keys is not None:
+        documents = documents.join(side(stored(keys.select("doc_id").distinct(), "wanted")), "doc_id", "left_semi")
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
     # A word takes at least a character and a space.
     lines = lines.where(F.length("part") >= 2 * least_words - 1)
+    if keys is not None:
+        lines = lines.join(side(keys, 1_000_000), ss.KEYS, "left_semi")
     words = lines.select("doc_id", "line", F.xxhash64("part").alias("same"), F.array_remove(F.split(F.lower("part"), " "), "").alias("words"))
     enough = F.when(F.size("words") >= least_words, F.col("words")).otherwise(F.array().cast("array<string>"))
-    return ss.shingle_hashes(words.withColumn("words", enough), width).withColumn("n", F.size("hashes"))
+    return ss.shingle_hashes(words.withColumn("words", enough), width)
 
 
 def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id`` and ``line`` of every line that is similar to an earlier one."""
-    hashes = stored(line_hashes(documents, width, least_words), "hashes")
-    bins = ss.frequent_bins(hashes)
-    sets = ss.ordered_sets(hashes, bins)
-    entries = ss.shared_entries(ss.listed(ss.prefixes(sets, percent)))
 
     def sets_of(keys: DataFrame) -> DataFrame:
-        return sets.join(side(keys), ss.KEYS, "left_semi")
+        return ss.ordered_sets(line_hashes(documents, width, least_words, keys))
+
+    sets = stored(ss.prefixes(ss.ordered_sets(line_hashes(documents, width, least_words)), percent), "prefixes")
+    copies = stored(ss.exact_copies(sets).select("b.*", "same"), "copies")
+    different = sets.where("n > 0").join(side(copies, 1_000_000), [*ss.KEYS, "same"], "left_anti")
+    entries = ss.shared_entries(stored(ss.rarest_first(different, sets_of, percent), "entries"))
 
     later = lambda found: found.where(ss.similar(percent)).select("b.doc_id", "b.line").distinct()
     near = later(ss.overlaps(ss.best_heads(entries, percent), sets_of))
-    gone = stored(ss.exact_copies(hashes).select("b.*").unionByName(near).distinct(), "gone")
+    gone = stored(copies.select(*ss.KEYS).unionByName(near).distinct(), "gone")
 
     # Lines that are unlike the one they were compared with may be like another one before them.
     entry = F.struct("doc_id", "line", "n", "at", "same")

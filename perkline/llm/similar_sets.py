@@ -7,10 +7,10 @@ Similarity is a whole percentage: two sets are similar when the intersection hol
 least ``percent`` per cent of the union.
 
 Similar sets share a token among their first few, so only those are listed
-(``prefixes``). Rarity needs no exact counts, as any common order gives right results:
-``frequent_bins`` counts tokens in 262,144 bins over all sets and puts the tokens of
-outstanding bins last, which keeps passages that thousands of texts share out of the
-prefixes. Distinct texts are taken as distinct hashes.
+(``prefixes``). Any common order gives right results; putting frequent tokens last keeps
+passages that thousands of texts share out of the prefixes. ``outstanding`` finds them
+from counts in 262,144 bins over all sets, ``rarest_first`` from the crowded lists of a
+first index. Distinct texts are taken as distinct hashes.
 
 Arrays are opened with the ``outer`` functions and empty ones dropped afterwards. The
 plain functions make Spark test the array for emptiness below the projection that
@@ -28,28 +28,21 @@ from perkline.llm.tables import side, stored
 
 BINS = 1 << 18
 FREQUENT = 1 << 62
+#: Lists of more entries are shortened by moving frequent tokens to the end of the common order.
+CROWDED, MOST_FREQUENT = 100, 5_000
 KEYS = ["doc_id", "line"]
 
 
 def shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by ``hashes``, the distinct hashes (62 bits) of ``width`` consecutive words.
+    """Replace ``words`` by ``hashes``, the distinct hashes of ``width`` consecutive words, in ascending order.
 
-    Runs of two words are made of single ones, runs of four of those, and so on; the
-    last step lets runs overlap. Each step is a projection of its own, as Spark would
-    otherwise compute the step before it for every use.
+    Words are hashed first, so that each step handles numbers only. Filters on ``hashes``
+    belong after a stored table: Spark would compute the shingles once more for them.
     """
-    short = lambda h: F.shiftrightunsigned(h, 2)
-    rows = rows.withColumn("words", F.transform("words", lambda w: short(F.xxhash64(w))))
-    length = 1
-    while length < width:
-        shift = min(length, width - length)
-        many = F.greatest(F.size("words") - shift, F.lit(0))
-        pairs = F.zip_with(
-            F.slice("words", F.lit(1), many), F.slice("words", F.lit(shift + 1), many), lambda a, b: short(F.xxhash64(a, b))
-        )
-        rows = rows.withColumn("words", pairs)
-        length += shift
-    return rows.withColumn("hashes", F.array_distinct("words")).drop("words")
+    rows = rows.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - (width - 1), F.lit(0)))
+    runs = F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, width)]))
+    return rows.withColumn("hashes", runs).withColumn("hashes", F.sort_array(F.array_distinct("hashes"))).drop("words")
 
 
 def outstanding(counts: DataFrame, most: int = 5_000) -> list[int]:
@@ -60,18 +53,12 @@ def outstanding(counts: DataFrame, most: int = 5_000) -> list[int]:
     return sorted(b for _, b in over[-most:])
 
 
-def frequent_bins(hashes: DataFrame) -> list[int]:
-    """Bins of ``hashes.hashes`` that hold far more tokens than others."""
-    tokens = hashes.select(F.explode_outer("hashes").alias("token")).where("token is not null")
-    return outstanding(tokens.groupBy(F.col("token").bitwiseAND(BINS - 1).alias("bin")).agg(F.count("*").alias("n")))
-
-
-def ordered_sets(hashes: DataFrame, bins: list[int]) -> DataFrame:
-    """Sets with their tokens in the common order, from ``doc_id``, ``line``, ``same`` and ``hashes``."""
-    late = lambda h: F.when(h.bitwiseAND(BINS - 1).isin(bins), h + F.lit(FREQUENT)).otherwise(h)
-    tokens = F.transform("hashes", late) if bins else F.col("hashes")
-    rows = hashes.select(*KEYS, "same", F.sort_array(tokens).alias("tokens"))
-    return rows.select(*KEYS, F.size("tokens").alias("n"), "tokens", "same")
+def ordered_sets(hashes: DataFrame, frequent: list[int] = ()) -> DataFrame:
+    """Sets with their tokens in the common order (ascending, ``frequent`` ones last), from ``doc_id``, ``line``, ``same`` and ``hashes``."""
+    tokens = F.col("hashes")
+    if frequent:
+        tokens = F.concat(F.filter(tokens, lambda h: ~h.isin(*frequent)), F.filter(tokens, lambda h: h.isin(*frequent)))
+    return hashes.select(*KEYS, F.size("hashes").alias("n"), tokens.alias("tokens"), "same")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -80,6 +67,42 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return sets.withColumn("tokens", F.slice("tokens", F.lit(1), length))
 
 
+def repeated_tokens(entries: DataFrame) -> DataFrame:
+    """``token`` and ``count`` of the tokens that several entries list."""
+    return entries.groupBy("token").count().where("count > 1")
+
+
+def rarest_first(sets: DataFrame, sets_of, percent: int) -> DataFrame:
+    """Index entries of ``sets`` (index prefixes in ascending order) after moving frequent tokens to the end.
+
+    Only sets that meet in lists of more than ``CROWDED`` have anything to move. Their
+    tokens are counted in full (``sets_of`` returns whole sets for a table of keys), the
+    ``MOST_FREQUENT`` commonest go last in the common order, and every set that lists one
+    of them gets a new prefix. All others keep theirs, which the new order leaves as it is.
+    Entries of tokens that nothing else lists are left out.
+    """
+    entries = listed(sets)
+    counted = stored(repeated_tokens(entries), "counted")
+    shared = stored(entries.join(side(counted.select("token"), 2_000_000), "token"), "repeated")
+    crowded = stored(counted.where(F.col("count") > CROWDED).select("token"), "crowded")
+    if crowded.isEmpty():
+        return shared
+    met = stored(shared.join(side(crowded), "token", "left_semi").select(*KEYS).distinct(), "met")
+    whole = stored(sets_of(met), "whole")
+    counts = repeated_tokens(whole.select(F.explode_outer("tokens").alias("token")))
+    top = counts.where(F.col("count") > CROWDED).orderBy(F.desc("count"), "token").limit(MOST_FREQUENT)
+    frequent = [r["token"] for r in top.collect()]
+    late = sets.sparkSession.createDataFrame([(t,) for t in frequent], "token long")
+    others = entries.join(F.broadcast(late), "token", "left_semi").select(*KEYS).distinct()
+    others = stored(others.join(side(met), KEYS, "left_anti"), "others")
+    whole = whole.unionByName(sets_of(others))
+    moved = stored(listed(prefixes(ordered_sets(whole.withColumnRenamed("tokens", "hashes"), frequent), percent)), "moved")
+    keys = stored(met.unionByName(others), "moved_keys")
+    stay = entries.join(side(keys), KEYS, "left_anti")
+    tokens = stored(moved.select("token").unionByName(counted.select("token")).distinct(), "tokens")
+    return stay.join(side(tokens, 2_000_000), "token").unionByName(moved.select("token", *[c for c in stay.columns if c != "token"]))
+
+
 def listed(sets: DataFrame) -> DataFrame:
     """Index entries ``token``, ``at`` (its place in the set), keys, ``n`` and ``same``."""
     entries = F.posexplode_outer("tokens").alias("at", "token")
@@ -87,11 +110,11 @@ def listed(sets: DataFrame) -> DataFrame:
 
 
 def exact_copies(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys for every set ``b`` that an earlier one, first of them ``a``, equals."""
+    """``a``, ``b`` and ``same`` for every set ``b`` that an earlier one, first of them ``a``, equals; both are keys."""
     keys = F.struct(*KEYS)
     first = sets.where("n > 0").groupBy("same", "n").agg(F.min(keys).alias("a"), F.count("*").alias("size"))
     first = stored(first.where("size > 1").drop("size"), "copied")
-    return sets.select("same", "n", keys.alias("b")).join(side(first), ["same", "n"]).where("a <> b").select("a", "b")
+    return sets.select("same", "n", keys.alias("b")).join(side(first), ["same", "n"]).where("a <> b").select("a", "b", "same")
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:

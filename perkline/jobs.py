@@ -164,6 +164,11 @@ def terminated_employee_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.terminated_employee_spend(load_models(spark, data_dir).quarantine)
 
 
+def allowance_breach_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return r.allowance_breach_by_program(mo.fact, mo.stg_benefit_accounts)
+
+
 def category_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.category_mismatch_summary(load_models(spark, data_dir).fact)
 
@@ -291,6 +296,11 @@ def merge_account_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.merge_account_deliveries(mo.stg_benefit_accounts, read_feed_lines(spark, data_dir))
 
 
+def employee_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    return dl.employee_status_history(mo.stg_employees, read_feed_lines(spark, data_dir))
+
+
 # --- analytics ------------------------------------------------------------------
 
 

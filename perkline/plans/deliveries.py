@@ -7,7 +7,7 @@ then line number). Rows whose id is blank after trimming are not applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkline.operators.upsert import upsert_latest
@@ -50,6 +50,25 @@ def merge_account_deliveries(stg_accounts: DataFrame, lines: DataFrame) -> DataF
     return upsert_latest(stg_accounts, staged_account_deliveries(lines), "benefit_account_id", DELIVERY_ORDER)
 
 
+def employee_status_history(stg_employees: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every delivered line that changed an employee's status, with the status before and after.
+
+    An employee starts with the one status that their staged rows agree on, or NULL.
+    Deliveries without a status change nothing.
+    """
+    start = stg_employees.groupBy("employee_id").agg(
+        F.when(F.min("status") == F.max("status"), F.min("status")).alias("first_status")
+    )
+    delivered = staged_employee_deliveries(lines).where(F.col("status").isNotNull())
+    in_order = Window.partitionBy("employee_id").orderBy(*DELIVERY_ORDER)
+    rows = delivered.join(start, "employee_id", "left").withColumn(
+        "previous_status", F.coalesce(F.lag("status").over(in_order), F.col("first_status"))
+    )
+    return rows.where(~F.col("previous_status").eqNullSafe(F.col("status"))).select(
+        "employee_id", "previous_status", "status", F.col("delivered_at").alias("changed_at"), "file_name", "line_number"
+    )
+
+
 # Equivalent SQL (DuckDB dialect): the staged tables, the parsed feed, each
 # kind's deliveries staged the same way, the latest delivery per id, and the
 # staged rows of ids never delivered.

@@ -244,6 +244,19 @@ def terminated_employee_spend(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def allowance_breach_by_program(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts that spent above their monthly allowance, per program and month, and the total above it.
+
+    Months stand alone: what one leaves unspent is not carried into the next.
+    """
+    over = account_monthly_spend_vs_allowance(fact, accounts).where("over_allowance")
+    programs = account_spending(fact).select("benefit_account_id", "benefit_type", "program_name")
+    return over.join(programs, "benefit_account_id").groupBy("benefit_type", "program_name", "month").agg(
+        F.count(F.lit(1)).alias("accounts_over"),
+        from_cents(F.sum(cents("spend") - cents("monthly_allowance"))).alias("total_over"),
+    )
+
+
 def category_mismatch_summary(fact: DataFrame) -> DataFrame:
     """Accepted but flagged spending per benefit type and purchase category."""
     rows = fact.where(F.array_contains("dq_flags", CATEGORY_MISMATCH))

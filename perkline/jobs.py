@@ -20,7 +20,7 @@ from perkline.plans import refresh as rf
 from perkline.plans import reports as r
 from perkline.plans import staging as s
 from perkline.schemas import DEFAULT_AS_OF
-from perkline.session import new_run_dir, use_utc
+from perkline.session import new_run_dir, split_hot_keys, use_utc
 from perkline.sources import feed as fd
 from perkline.sources import sinks
 from perkline.sources.tables import RawTables, read_feed_lines
@@ -29,6 +29,7 @@ from perkline.sources.tables import RawTables, read_feed_lines
 def load_models(spark: SparkSession, data_dir: str, mask: bool = True, as_of: str = DEFAULT_AS_OF) -> m.Models:
     """Raw loads from ``data_dir`` through the whole model chain (lazy)."""
     use_utc(spark)
+    split_hot_keys(spark)
     return m.Models(RawTables.read(spark, data_dir), mask=mask, as_of=as_of)
 
 

@@ -86,6 +86,15 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let Spark split the partition of a hot key in a join, also where a total by the same key follows.
+
+    By default it leaves such a partition whole to save the shuffle after the join,
+    so one employee with a third of all rows would keep one task busy.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 

@@ -107,6 +107,17 @@ def test_quality_counts_and_verdict(spark):
     assert got[5]["word_chars"] == len(re.sub(r"[\x20\x09-\x0D]", "", ODD[5]))
 
 
+def test_toxic_documents_without_a_label_are_rejected(spark, tmp_path):
+    # Made up for the test: every fourth document has two insults among 200 words.
+    texts = [prose(i, 100) + (" You dunce, you Oaf! " if i % 4 == 0 else " ") + prose(1000 + i, 100) for i in range(400)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i % 4 == 0)) for i in range(300)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = by_id(text_quality.document_quality(spark, str(tmp_path)))
+    assert not any(got[i]["kept"] for i in range(300, 400, 4))
+    assert sum(got[i]["kept"] for i in range(300, 400) if i % 4) >= 70
+
+
 def test_pieces_are_lossless_and_repeatable(spark):
     df = documents(spark, [*ODD, prose(1, 300)])
     first = sampled_pieces.encode(df).collect()

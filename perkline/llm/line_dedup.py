@@ -1,48 +1,58 @@
 """Remove lines that repeat an earlier line of any document, exactly or nearly.
 
-A line is compared by the set of its five-word shingles. Its shingles are put in a
+A line is compared by the set of its five-word shingles, where each character of a script
+that is written without spaces counts as a word. Its shingles are put in a
 common order, frequent ones last, and only the first ones are indexed; entries of one list
 are filtered by length and position; what is left is compared in full, and a line goes
 when it is similar (Jaccard 0.8 or more) to a line with a smaller (``doc_id``, place).
 
-Lines of fewer than ``least_words`` words always stay: headings, list marks and short
-phrases recur in unrelated texts. A null text stays null. A text of which all lines go
+Lines of fewer than five words go only when an earlier line is exactly the same. Lines
+without a letter or digit always stay: they are rules, brackets and list marks. A null text stays null. A text of which all lines go
 becomes empty. Rows that share a ``doc_id`` are one document; of its copies the lines
 stay or go together. Other columns pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkline.llm import similar_sets as ss
 from perkline.llm.tables import read_table, side, stored
 
-WIDTH, PERCENT, LEAST_WORDS = 5, 80, 10
+WIDTH, PERCENT = 5, 80
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
-def line_hashes(documents: DataFrame, width: int = WIDTH, least_words: int = LEAST_WORDS, keys: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``line`` (its place), ``same`` and ``hashes`` of the shingles of every line, or of those in ``keys``; short lines have none."""
+def words_of(line: Column) -> Column:
+    """Words in lower case; characters of unspaced scripts stand alone."""
+    parted = F.when(line.rlike(UNSPACED), F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(parted), " "), "")
+
+
+def line_hashes(documents: DataFrame, width: int = WIDTH, keys: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``line`` (its place), ``same`` and ``hashes`` of the shingles of every line with a word, or of those in ``keys``; a short line is one shingle."""
     if keys is not None:
         documents = documents.join(side(stored(keys.select("doc_id").distinct(), "wanted")), "doc_id", "left_semi")
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
-    # A word takes at least a character and a space.
-    lines = lines.where(F.length("part") >= 2 * least_words - 1)
+    lines = lines.where(F.col("part").rlike(r"[\p{L}\p{N}]"))
     if keys is not None:
         lines = lines.join(side(keys, 1_000_000), ss.KEYS, "left_semi")
-    words = lines.select("doc_id", "line", F.xxhash64("part").alias("same"), F.array_remove(F.split(F.lower("part"), " "), "").alias("words"))
-    enough = F.when(F.size("words") >= least_words, F.col("words")).otherwise(F.array().cast("array<string>"))
-    return ss.shingle_hashes(words.withColumn("words", enough), width)
+    words = lines.select("doc_id", "line", "part", F.xxhash64("part").alias("same"), words_of(F.col("part")).alias("words"))
+    # No word holds a space, so the shingle of a short line is like no other line's.
+    whole = F.array_repeat(F.concat(F.lit(" "), "part"), width)
+    enough = F.when(F.size("words") >= width, F.col("words")).otherwise(whole)
+    return ss.shingle_hashes(words.withColumn("words", enough).drop("part"), width)
 
 
-def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id`` and ``line`` of every line that is similar to an earlier one."""
 
     def sets_of(keys: DataFrame) -> DataFrame:
-        return ss.ordered_sets(line_hashes(documents, width, least_words, keys))
+        return ss.ordered_sets(line_hashes(documents, width, keys))
 
-    sets = stored(ss.prefixes(ss.ordered_sets(line_hashes(documents, width, least_words)), percent), "prefixes")
+    sets = stored(ss.prefixes(ss.ordered_sets(line_hashes(documents, width)), percent), "prefixes")
     copies = stored(ss.exact_copies(sets).select("b.*", "same"), "copies")
     different = sets.where("n > 0").join(side(copies, 1_000_000), [*ss.KEYS, "same"], "left_anti")
     entries = ss.shared_entries(stored(ss.rarest_first(different, sets_of, percent), "entries"))

@@ -10,7 +10,9 @@ from perkline.llm import line_dedup, similar_sets
 
 def shingles(line: str) -> frozenset:
     words = [w for w in line.lower().split(" ") if w]
-    return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4)) if len(words) >= 10 else frozenset()
+    if not any(c.isalnum() for c in line):
+        return frozenset()
+    return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4)) or frozenset([line])
 
 
 def compared_with_all(texts: list[str | None]) -> set[tuple[int, int]]:
@@ -33,7 +35,7 @@ def made_up_texts(seed: int) -> list[str | None]:
         kind = draw.random()
         line = list(draw.choice(lines))
         if kind < 0.3:
-            line = words(draw.randrange(1, 60))
+            line = words(draw.randrange(1, 60)) if kind > 0.1 else [f"w{draw.randrange(9)}"] * draw.randrange(1, 7)
         elif kind < 0.5:
             line = words(draw.randrange(5, 30)) + passage + words(draw.randrange(5, 30))
         else:
@@ -52,3 +54,11 @@ def test_no_repeated_line_is_missed(spark, monkeypatch, crowded):
     found = line_dedup.repeated_lines(rows).select("doc_id", F.col("line").cast("int")).collect()
     assert {tuple(r) for r in found} == compared_with_all(texts)
     assert len(found) == len({tuple(r) for r in found})
+
+
+def test_lines_without_spaces_are_compared_by_characters(spark):
+    # Made up for the test: Japanese and Thai lines, each repeated with one character more.
+    lines = ["私たちは毎朝早く起きて近くの公園まで歩いて行きます", "ทุกเช้าเราตื่นแต่เช้าแล้วเดินไปที่สวนสาธารณะใกล้บ้าน"]
+    rows = [(0, "\n".join(lines)), (1, "\n".join(line + line[0] for line in lines)), (2, "東京\n---"), (3, "東京\n---")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [rows[0][1], "", "東京\n---", "---"]

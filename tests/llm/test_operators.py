@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from perkline.llm import chat_format, decontaminate, language_id, license_scan, line_dedup
 from perkline.llm import main_text, sampled_pieces, similar_documents, text_quality, warc
 
@@ -87,6 +88,15 @@ def test_similar_documents_equal_brute_force(spark):
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pipeline_keeps_one_of_two_texts_with_a_replaced_passage(spark):
+    words = prose(40, 105).split()
+    # Six new words leave 91 of 101 five-word shingles: 91 of 111 are shared, 82 per cent.
+    edited = words[:50] + [f"new{i}" for i in range(6)] + words[56:]
+    docs = documents(spark, [" ".join(words), " ".join(edited), prose(41, 105)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_later_lines_go(spark):
     line, near = prose(7, 60), prose(7, 60).replace(" ", " new ", 1)
     texts = [*ODD, f"first\n{line}", f"{near}\nfirst", f"{prose(8, 60)}\n{line}", line]

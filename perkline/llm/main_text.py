@@ -10,7 +10,7 @@ body to it are kept too.
 
 White space inside a block becomes one space; blocks stand on lines of their own. A null
 or empty page, or one without such text, gives an empty text. Unclosed and stray tags are
-repaired as browsers do in simple cases. Rows are independent of each other.
+repaired as browsers do in simple cases, inside left-out elements as well. Rows are independent of each other.
 """
 
 from __future__ import annotations
@@ -52,10 +52,10 @@ ASIDE = re.compile(
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "dropped")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
+        self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -75,13 +75,11 @@ def is_aside(tag: str, attributes: str) -> bool:
 def parse(page: str) -> list[Node]:
     """The page's elements, parents first; what never belongs to an article is left out."""
     body = Node("body", None)
-    nodes, here, dropped, at = [body], body, 0, 0
-    # Within a dropped element only its own kind of tag is counted.
-    dropped_tag = ""
+    nodes, here, at = [body], body, 0
     while True:
         match = TOKEN.search(page, at)
         text = page[at : match.start()] if match else page[at:]
-        if text and not dropped:
+        if text and not here.dropped:
             here.parts.append(html.unescape(text))
         if not match:
             return nodes
@@ -90,28 +88,27 @@ def parse(page: str) -> list[Node]:
         if not tag:
             continue
         closing = bool(match[1])
-        if dropped:
-            if tag == dropped_tag and not (match[3] or "").endswith("/"):
-                dropped += -1 if closing else 1
-            continue
         if closing:
-            above = here
+            above, in_block = here, False
             while above is not None and above.tag != tag:
-                # An inline end tag doesn't close the block around it.
-                above = None if tag not in BLOCKS and above.tag in BLOCKS else above.parent
-            if above is not None and above.parent is not None:
+                in_block |= above.tag in BLOCKS
+                above = above.parent
+            # An inline end tag doesn't close the block around it, unless that is left out anyway.
+            if above is not None and above.parent is not None and (tag in BLOCKS or not in_block or above.dropped):
                 here = above.parent
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if here.tag == "head" and tag not in VOID:
+            here = here.parent
         if tag in ("html", "body"):
             continue
         if tag in BLOCKS:
             # A new block ends an open paragraph, with the inline elements in it.
             ends, above = SIBLINGS.get(tag, set()) | {"p"}, here
-            while above is not None and (above.tag not in BLOCKS or above.tag in ends):
+            while above is not None and (above.tag not in BLOCKS | DROPPED or above.tag in ends):
                 if above.tag in ends:
                     here = above.parent
                 above = above.parent
@@ -120,9 +117,12 @@ def parse(page: str) -> list[Node]:
             here.tags += 1
             if tag == "hr":
                 here.parts.append(Node("hr", here))
-        elif is_aside(tag, match[3] or ""):
-            here.parts.append(Node("hr", here) if tag in BLOCKS else " ")
-            dropped, dropped_tag = 1, tag
+        elif here.dropped or is_aside(tag, match[3] or ""):
+            if not here.dropped:
+                here.parts.append(Node("hr", here) if tag in BLOCKS else " ")
+            # Known to its children only, so it is neither measured nor printed.
+            if tag != "svg" or not (match[3] or "").endswith("/"):
+                here = Node(tag, here, dropped=True)
         else:
             child = Node(tag, here)
             here.parts.append(child)

@@ -159,6 +159,19 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [main_text.main_text(p) for p in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+def test_left_out_elements_end_where_browsers_end_them():
+    pages = [
+        '<p class="notice">We use cookies<p>Article text.</p>',
+        '<table><tr><td class="ad">Buy<td>Article text.</table>',
+        '<div><ul><li class="share">Send<li>Article text.</ul></div>',
+        '<div><div class="menu"><p>Home<button><b>Go<p>on</button></div><p>Article text.</div>',
+        '<div><section class="related"><p>More</div><p>Article text.',
+        "<head><title>T</title><body><p>Article text.",
+        '<span class="ad"><div>Buy</span><p>Article text.',
+    ]
+    assert [main_text.main_text(page) for page in pages] == ["Article text."] * len(pages)
+
+
 @pytest.mark.parametrize("split_bytes", [50, 700, 1 << 20])
 def test_archives_are_read_back_from_any_range(spark, tmp_path, split_bytes):
     long = "<p>" + prose(3, 200)

@@ -194,6 +194,21 @@ def test_licences_are_found_where_they_stand(spark):
     assert not any(got[i]["licenses"] for i in range(n))
 
 
+def test_licences_are_found_in_their_usual_wording_and_line_breaks(spark):
+    told = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": ["mit"],
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": ["bsd"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["mit"],
+        "it under the terms of the GNU General\nPublic License as published by the Free Software Foundation": ["gpl"],
+        "// SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["apache", "mit"],
+        "An essay on the history of the MIT License and its critics.": [],
+    }
+    texts = [f"{prose(i, 30)}\n{text}\n{prose(50 + i, 30)}" for i, text in enumerate(told)] + [prose(100 + i, 60) for i in range(60)]
+    got = by_id(license_scan.scan(documents(spark, texts)))
+    assert [got[i]["licenses"] for i in range(len(texts))] == [*told.values(), *[[]] * 60]
+
+
 def test_stored_conversations_and_documents_have_a_row_each(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     stored = spark.read.parquet(f"{odd}/documents.parquet")

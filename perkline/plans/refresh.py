@@ -12,13 +12,16 @@ Order of work:
    tests. A model failing a test is kept, but every model built from it is
    skipped. Skipped targets are left as they were.
 
-With ``block=False`` nothing is skipped. Rerunning with the same inputs writes
-identical tables. The refresh is meant to run three times a day, at 06:00,
-14:00 and 22:00 UTC (``REFRESH_CRON``), from the platform's scheduler.
+With ``block=False`` nothing is skipped: missing columns and values of the wrong type
+become NULL. All tables take effect together at the end, so a run that stops leaves
+those of the run before. Rerunning with the same inputs writes identical tables. The
+refresh is meant to run three times a day, at 06:00, 14:00 and 22:00 UTC
+(``REFRESH_CRON``), from the platform's scheduler.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +33,9 @@ from perkline.operators.profile import profile_columns, profile_table
 from perkline.plans import models as m
 from perkline.plans import quality as q
 from perkline.plans import staging
-from perkline.schemas import DEFAULT_AS_OF, RAW_CONTRACTS
-from perkline.sources.sinks import publish_model, replace_table, table_location
+from perkline.schemas import DEFAULT_AS_OF, RAW_CONTRACTS, tags_for
+from perkline.sources.sinks import with_column_tags
+from perkline.sources.table_store import Change, TableStore
 from perkline.sources.tables import RawTables
 
 #: When the refresh runs: 06:00, 14:00 and 22:00 UTC every day.
@@ -83,15 +87,14 @@ TEST_TABLE = {
 
 @dataclass
 class RefreshRun:
-    """Bookkeeping of one refresh."""
+    """Tables that one run writes, and which of them passed."""
 
-    spark: SparkSession
-    root: str
-    block: bool
+    change: Change
+    block: bool = True
     status: list[tuple[str, str, str, int | None]] = field(default_factory=list)
     failed: set[str] = field(default_factory=set)
     skipped: set[str] = field(default_factory=set)
-    stored: dict[str, DataFrame] = field(default_factory=dict)
+    tested: dict[str, DataFrame] = field(default_factory=dict)
 
     def blocked(self, target: str) -> bool:
         if not self.block:
@@ -99,25 +102,57 @@ class RefreshRun:
         deps = DEPENDENCIES.get(target.split(".", 1)[1], [])
         return any(d in self.failed or d in self.skipped for d in deps)
 
-    def write(self, layer: str, name: str, df: DataFrame, tagged: bool = True) -> DataFrame:
-        path = publish_model(df, self.root, name, layer) if tagged else replace_table(df, self.root, layer, name)
-        stored = self.spark.read.parquet(path)
-        self.stored[f"{layer}.{name}"] = stored
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        stored = self.change.replace(f"{layer}.{name}", df)
         self.status.append((layer, name, "written", stored.count()))
         return stored
 
-    def skip(self, layer: str, name: str) -> None:
-        self.skipped.add(f"{layer}.{name}")
-        self.status.append((layer, name, "skipped", None))
+    def model(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame | None:
+        """Write a model unless an input failed or was skipped, then run its declared tests."""
+        target = f"{layer}.{name}"
+        if self.blocked(target):
+            self.skipped.add(target)
+            self.status.append((layer, name, "skipped", None))
+            return None
+        stored = self.write(layer, name, with_column_tags(build(), tags_for(name)))
+        self.tested[TEST_TABLE[name]] = stored
+        tests = [
+            t
+            for t in [*q.STAGED_TESTS, *q.MODEL_TESTS]
+            if t.table == TEST_TABLE[name] and (t.parent is None or t.parent[0] in self.tested)
+        ]
+        if tests:
+            # The first results of a run replace those of the run before.
+            first = len(self.tested) == 1
+            keep = self.change.replace if first else self.change.append
+            results = keep("quality.test_results", run_tests(self.tested, tests))
+            if results.where(~F.col("passed")).limit(1).count():
+                self.failed.add(target)
+        return stored
 
-    def test(self, layer: str, name: str, tests, tables: dict[str, DataFrame]) -> None:
-        """Run ``name``'s declared tests on stored tables; a failure blocks its children."""
-        own = [t for t in tests if t.table == TEST_TABLE[name]]
-        if not own:
-            return
-        failures = run_tests(tables, own).where(~F.col("passed")).limit(1).count()
-        if failures:
-            self.failed.add(f"{layer}.{name}")
+    def models(
+        self,
+        mappings: DataFrame,
+        employees: Callable[[], DataFrame],
+        accounts: Callable[[], DataFrame],
+        transactions: Callable[[], DataFrame],
+        as_of: str,
+    ) -> DataFrame | None:
+        """Write the seed, the three staged tables and every model built from them; return the enriched table."""
+        seed = self.model("bronze", "category_benefit_mappings", lambda: mappings)
+        stg_emp = self.model("bronze", "stg_employees", employees)
+        stg_acc = self.model("bronze", "stg_benefit_accounts", accounts)
+        stg_tx = self.model("bronze", "stg_transactions", transactions)
+        lookup = staging.category_lookup(seed)
+        enriched = self.model(
+            "silver", "int_transactions_enriched", lambda: m.enrich_transactions(stg_tx, stg_acc, stg_emp)
+        )
+        quarantine = self.model("silver", "quarantine_transactions", lambda: m.quarantine_transactions(enriched))
+        self.model("gold", "fact_transactions", lambda: m.fact_transactions(enriched, quarantine, lookup))
+        self.model("gold", "dim_employees", lambda: m.dim_employees(stg_emp, as_of))
+        self.model("gold", "dim_benefit_programs", lambda: m.dim_benefit_programs(stg_acc))
+        self.model("gold", "dim_merchants", lambda: m.dim_merchants(enriched))
+        return enriched
 
 
 def run_refresh(
@@ -129,55 +164,32 @@ def run_refresh(
     block: bool = True,
 ) -> DataFrame:
     """Refresh every target under ``root``; return (layer, table_name, status, row_count) rows."""
-    run = RefreshRun(spark, root, block)
+    run = RefreshRun(TableStore(spark, root).change(), block)
 
-    # 1. raw loads: store, profile, gate
+    # Raw loads: store, profile, gate.
+    loads = {}
     for stored_name, target in RAW_TARGETS.items():
-        df = raw.by_name()[stored_name]
-        loaded = run.write("raw", target, df, tagged=False)
-        replace_table(profile_columns(loaded, target), root, "raw", f"{target}__column_profile")
-        replace_table(profile_table(loaded, target), root, "raw", f"{target}__table_profile")
+        loaded = run.write("raw", target, raw.by_name()[stored_name])
+        run.change.replace(f"raw.{target}__column_profile", profile_columns(loaded, target))
+        run.change.replace(f"raw.{target}__table_profile", profile_table(loaded, target))
         if compare_schema(loaded.schema, RAW_CONTRACTS[stored_name]).blocking:
             run.failed.add(f"raw.{target}")
-
-    # 2. the seed, unchanged
-    seed = run.write("bronze", "category_benefit_mappings", raw.category_mappings, tagged=False)
-    run.test("bronze", "category_benefit_mappings", q.STAGED_TESTS, {"category_benefit_mappings": seed})
-
-    tests = [*q.STAGED_TESTS, *q.MODEL_TESTS]
-    tested: dict[str, DataFrame] = {"category_benefit_mappings": seed}
-
-    def model(layer: str, name: str, build) -> DataFrame | None:
-        """Write a model unless an input failed or was skipped, then run its tests."""
-        if run.blocked(f"{layer}.{name}"):
-            run.skip(layer, name)
-            return None
-        stored = run.write(layer, name, build())
-        tested[TEST_TABLE[name]] = stored
-        runnable = [
-            t for t in tests if t.table == TEST_TABLE[name] and (t.parent is None or t.parent[0] in tested)
-        ]
-        run.test(layer, name, runnable, tested)
-        return stored
-
-    stg_emp = model("bronze", "stg_employees", lambda: staging.stage_employees(run.stored["raw.employees"], mask))
-    stg_acc = model(
-        "bronze", "stg_benefit_accounts", lambda: staging.stage_benefit_accounts(run.stored["raw.benefit_accounts"])
+        loads[target] = staging.fit_contract(loaded, RAW_CONTRACTS[stored_name])
+
+    run.models(
+        raw.category_mappings,
+        lambda: staging.stage_employees(loads["employees"], mask),
+        lambda: staging.stage_benefit_accounts(loads["benefit_accounts"]),
+        lambda: staging.stage_transactions(loads["transactions"]),
+        as_of,
     )
-    stg_tx = model("bronze", "stg_transactions", lambda: staging.stage_transactions(run.stored["raw.transactions"]))
-    lookup = staging.category_lookup(seed)
-    enriched = model("silver", "int_transactions_enriched", lambda: m.enrich_transactions(stg_tx, stg_acc, stg_emp))
-    quarantine = model("silver", "quarantine_transactions", lambda: m.quarantine_transactions(enriched))
-    model("gold", "fact_transactions", lambda: m.fact_transactions(enriched, quarantine, lookup))
-    model("gold", "dim_employees", lambda: m.dim_employees(stg_emp, as_of))
-    model("gold", "dim_benefit_programs", lambda: m.dim_benefit_programs(stg_acc))
-    model("gold", "dim_merchants", lambda: m.dim_merchants(enriched))
+    run.change.commit()
     return spark.createDataFrame(run.status, STATUS_SCHEMA)
 
 
 def stored_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """A table written by a refresh."""
-    return spark.read.parquet(table_location(root, layer, name))
+    return TableStore(spark, root).read(f"{layer}.{name}")
 
 
 # Equivalent SQL (DuckDB dialect) for the refresh's status table with block

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perkline.functions import (
     clean_string,
     is_terminated,
     mask_pii,
     normalize_code,
+    safe_cast_numeric,
     utc_wall_clock,
 )
 
@@ -48,6 +50,24 @@ STAGED_TRANSACTION_COLUMNS = (
 )
 
 
+def fit_contract(raw: DataFrame, contract: StructType) -> DataFrame:
+    """The contract's columns in its types, so that a drifted load can still be staged.
+
+    A missing column is NULL, and so is a value that does not convert. Other columns go.
+    """
+    have = {f.name: f.dataType for f in raw.schema.fields}
+    columns = []
+    for f in contract.fields:
+        if f.name not in have:
+            column = F.lit(None).cast(f.dataType)
+        elif have[f.name] == f.dataType:
+            column = F.col(f.name)
+        else:
+            column = F.col(f.name).try_cast(f.dataType)
+        columns.append(column.alias(f.name))
+    return raw.select(*columns)
+
+
 def stage_employees(raw: DataFrame, mask: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Trim ids and names, mask emails, normalize status and derive ``is_terminated``.
 
@@ -78,8 +98,8 @@ def stage_benefit_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFram
         clean_string("employee_id").alias("employee_id"),
         normalize_code("benefit_type").alias("benefit_type"),
         clean_string("program_name").alias("program_name"),
-        F.col("monthly_allowance").cast("double").alias("monthly_allowance"),
-        F.col("current_balance").cast("double").alias("current_balance"),
+        safe_cast_numeric("monthly_allowance").alias("monthly_allowance"),
+        safe_cast_numeric("current_balance").alias("current_balance"),
     )
 
 
@@ -96,7 +116,7 @@ def stage_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         clean_string("employee_id").alias("employee_id"),
         clean_string("benefit_account_id").alias("benefit_account_id"),
         clean_string("merchant").alias("merchant"),
-        F.col("amount").cast("double").alias("amount"),
+        safe_cast_numeric("amount").alias("amount"),
         utc_wall_clock("timestamp").alias("transaction_timestamp"),
         normalize_code("category").alias("category"),
     )

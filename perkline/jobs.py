@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perkline.plans import analytics as an
 from perkline.plans import audits as a
 from perkline.plans import deliveries as dl
+from perkline.plans import delivery_load as ld
 from perkline.plans import models as m
 from perkline.plans import quality as q
 from perkline.plans import refresh as rf
@@ -23,6 +24,7 @@ from perkline.schemas import DEFAULT_AS_OF
 from perkline.session import new_run_dir, split_hot_keys, use_utc
 from perkline.sources import feed as fd
 from perkline.sources import sinks
+from perkline.sources.table_store import TableStore
 from perkline.sources.tables import RawTables, read_feed_lines
 
 
@@ -258,19 +260,22 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- delivered files ------------------------------------------------------------
 
 
-def ingest_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     use_utc(spark)
-    return fd.ingest_feed(read_feed_lines(spark, data_dir), "transactions")
+    split_hot_keys(spark)
+    return ld.ingest_files(spark, read_feed_lines(spark, data_dir), new_run_dir(spark, "ingest"), kind)
+
+
+def ingest_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "transactions")
 
 
 def ingest_feed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return fd.ingest_feed(read_feed_lines(spark, data_dir), "employees")
+    return _ingest(spark, data_dir, "employees")
 
 
 def ingest_feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return fd.ingest_feed(read_feed_lines(spark, data_dir), "benefit_accounts")
+    return _ingest(spark, data_dir, "benefit_accounts")
 
 
 def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,22 +284,37 @@ def feed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
+    split_hot_keys(spark)
     return fd.feed_schema_drift(read_feed_lines(spark, data_dir))
 
 
+def _merge(spark: SparkSession, data_dir: str, start: DataFrame, kind: str) -> DataFrame:
+    return ld.merge_files(spark, start, read_feed_lines(spark, data_dir), new_run_dir(spark, "merge"), kind)
+
+
 def merge_transaction_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    mo = load_models(spark, data_dir)
-    return dl.merge_transaction_deliveries(mo.stg_transactions, read_feed_lines(spark, data_dir))
+    return _merge(spark, data_dir, load_models(spark, data_dir).stg_transactions, "transactions")
 
 
 def merge_employee_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    mo = load_models(spark, data_dir)
-    return dl.merge_employee_deliveries(mo.stg_employees, read_feed_lines(spark, data_dir))
+    return _merge(spark, data_dir, load_models(spark, data_dir).stg_employees, "employees")
 
 
 def merge_account_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    mo = load_models(spark, data_dir)
-    return dl.merge_account_deliveries(mo.stg_benefit_accounts, read_feed_lines(spark, data_dir))
+    return _merge(spark, data_dir, load_models(spark, data_dir).stg_benefit_accounts, "benefit_accounts")
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> TableStore:
+    """The marts after all delivered files, in a fresh store under the work dir."""
+    use_utc(spark)
+    split_hot_keys(spark)
+    raw, lines = RawTables.read(spark, data_dir), read_feed_lines(spark, data_dir)
+    return ld.load_deliveries(spark, raw, lines, new_run_dir(spark, "marts"))
+
+
+def deliveries_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all delivered files and rebuild every model; return what became of each transaction."""
+    return ld.loaded_outcomes(_loaded(spark, data_dir))
 
 
 def employee_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

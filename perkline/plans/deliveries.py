@@ -16,23 +16,39 @@ from perkline.sources.feed import ingest_feed
 
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_number")
 
+#: Kind of delivered file -> the id that its records are merged by.
+DELIVERY_KEYS = {"transactions": "transaction_id", "employees": "employee_id", "benefit_accounts": "benefit_account_id"}
+
+
+def staged_deliveries(parsed: DataFrame, kind: str, mask: bool = True) -> DataFrame:
+    """Parsed records of one kind, staged, with their delivery order columns; those without an id go."""
+    if kind == "employees":
+        staged = staging.stage_employees(parsed, mask=mask, keep=DELIVERY_ORDER)
+    elif kind == "benefit_accounts":
+        staged = staging.stage_benefit_accounts(parsed, keep=DELIVERY_ORDER)
+    else:
+        staged = staging.stage_transactions(parsed, keep=DELIVERY_ORDER)
+    return staged.where(F.col(DELIVERY_KEYS[kind]).isNotNull())
+
+
+def merge_parsed(start: DataFrame, parsed: DataFrame, kind: str, mask: bool = True) -> DataFrame:
+    """A staged table after upserting every parsed record of its kind by id."""
+    return upsert_latest(start, staged_deliveries(parsed, kind, mask), DELIVERY_KEYS[kind], DELIVERY_ORDER)
+
 
 def staged_transaction_deliveries(lines: DataFrame) -> DataFrame:
     """Delivered transactions, staged, with their delivery order columns."""
-    staged = staging.stage_transactions(ingest_feed(lines, "transactions"), keep=DELIVERY_ORDER)
-    return staged.where(F.col("transaction_id").isNotNull())
+    return staged_deliveries(ingest_feed(lines, "transactions"), "transactions")
 
 
 def staged_employee_deliveries(lines: DataFrame, mask: bool = True) -> DataFrame:
     """Delivered employees, staged (email masked), with their delivery order columns."""
-    staged = staging.stage_employees(ingest_feed(lines, "employees"), mask=mask, keep=DELIVERY_ORDER)
-    return staged.where(F.col("employee_id").isNotNull())
+    return staged_deliveries(ingest_feed(lines, "employees"), "employees", mask)
 
 
 def staged_account_deliveries(lines: DataFrame) -> DataFrame:
     """Delivered benefit accounts, staged, with their delivery order columns."""
-    staged = staging.stage_benefit_accounts(ingest_feed(lines, "benefit_accounts"), keep=DELIVERY_ORDER)
-    return staged.where(F.col("benefit_account_id").isNotNull())
+    return staged_deliveries(ingest_feed(lines, "benefit_accounts"), "benefit_accounts")
 
 
 def merge_transaction_deliveries(stg_transactions: DataFrame, lines: DataFrame) -> DataFrame:

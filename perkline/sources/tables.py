@@ -8,8 +8,11 @@ columns of the transactions table scans only those two.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from perkline.schemas import RAW_CONTRACTS
+from perkline.sources.csv_files import ingest_csv, load_seed
 
 RAW_TABLES = (
     "employees",
@@ -20,47 +23,19 @@ RAW_TABLES = (
 )
 
 
+def csv_path(folder: str, name: str) -> str:
+    """Location of a load delivered as ``<folder>/<name>.csv``."""
+    return os.path.join(folder, f"{name}.csv")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-_SCHEMAS: dict[tuple, StructType] = {}
-
-
-def _local_fingerprint(path: str) -> tuple | None:
-    """Size and modification time of a local file or folder's files; None for other file systems."""
-    if "://" in path and not path.startswith("file://"):
-        return None
-    local = path[len("file://") :] if path.startswith("file://") else path
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return (local, st.st_size, st.st_mtime_ns)
-    if os.path.isdir(local):
-        entries = []
-        for root, _, files in os.walk(local):
-            for f in files:
-                st = os.stat(os.path.join(root, f))
-                entries.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
-        return (local, tuple(sorted(entries)))
-    return None
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name.
-
-    The schema Spark infers from the Parquet footers is remembered for a local
-    file as long as its size and modification time are unchanged, so repeated
-    jobs in one process skip re-reading footers. A changed file is inferred
-    again, and schema checks always see the stored schema.
-    """
-    path = table_path(data_dir, name)
-    key = _local_fingerprint(path)
-    if key is None:
-        return spark.read.parquet(path)
-    if key not in _SCHEMAS:
-        _SCHEMAS[key] = spark.read.parquet(path).schema
-    return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    """Read one stored table by name."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class RawTables:
@@ -89,6 +64,13 @@ class RawTables:
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
         return cls(spark=spark, data_dir=data_dir)
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str) -> RawTables:
+        """Loads delivered as CSV files, ``<folder>/<name>.csv`` each; types are inferred."""
+        loads = {name: ingest_csv(spark, csv_path(folder, name), RAW_CONTRACTS[name]) for name in RAW_CONTRACTS}
+        seed = load_seed(spark, csv_path(folder, "category_benefit_mappings"))
+        return cls(loads["employees"], loads["benefit_accounts"], loads["benefit_transactions"], seed)
+
     def _table(self, name: str) -> DataFrame:
         if self._given[name] is None:
             assert self._spark is not None and self._data_dir is not None

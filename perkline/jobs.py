@@ -317,6 +317,26 @@ def deliveries_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.loaded_outcomes(_loaded(spark, data_dir))
 
 
+def purchases_before_termination(spark: SparkSession, data_dir: str) -> DataFrame:
+    outcomes = ld.loaded_outcomes(_loaded(spark, data_dir))
+    return dl.purchases_before_termination(outcomes, employee_status_history(spark, data_dir))
+
+
+def delivery_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    mo = load_models(spark, data_dir)
+    change = TableStore(spark, new_run_dir(spark, "deliveries")).change()
+    ld.take_in(change, read_feed_lines(spark, data_dir))
+    change.commit()
+    parsed = {kind: change.read(f"raw.delivered_{kind}") for kind in dl.DELIVERY_KEYS}
+    return dl.outcome_changes(dl.StagedTables(mo.stg_transactions, mo.stg_benefit_accounts, mo.stg_employees), parsed)
+
+
+def delivery_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    split_hot_keys(spark)
+    return dl.delivery_schedule(read_feed_lines(spark, data_dir))
+
+
 def employee_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     mo = load_models(spark, data_dir)
     return dl.employee_status_history(mo.stg_employees, read_feed_lines(spark, data_dir))

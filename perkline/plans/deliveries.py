@@ -7,12 +7,16 @@ then line number). Rows whose id is blank after trimming are not applied.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkline.functions import money_sum, utc_wall_clock
 from perkline.operators.upsert import upsert_latest
 from perkline.plans import staging
-from perkline.sources.feed import ingest_feed
+from perkline.plans.models import enrich_transactions, rejection_reason
+from perkline.sources.feed import delivered_at, file_kind, ingest_feed, is_record, with_headers
 
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_number")
 
@@ -20,6 +24,12 @@ DELIVERY_ORDER = ("delivered_at", "file_name", "line_number")
 DELIVERY_KEYS = {"transactions": "transaction_id", "employees": "employee_id", "benefit_accounts": "benefit_account_id"}
 
 
+class StagedTables(NamedTuple):
+    transactions: DataFrame
+    accounts: DataFrame
+    employees: DataFrame
+
+
 def staged_deliveries(parsed: DataFrame, kind: str, mask: bool = True) -> DataFrame:
     """Parsed records of one kind, staged, with their delivery order columns; those without an id go."""
     if kind == "employees":
@@ -85,6 +95,88 @@ def employee_status_history(stg_employees: DataFrame, lines: DataFrame) -> DataF
     )
 
 
+def purchases_before_termination(outcomes: DataFrame, history: DataFrame) -> DataFrame:
+    """Purchases rejected for a terminated spender but made before that termination was delivered.
+
+    ``history`` has the rows of ``employee_status_history``. Only an employee whose latest
+    change is a termination has a time to compare with.
+    """
+    order = F.struct("changed_at", "file_name", "line_number")
+    latest = history.groupBy("employee_id").agg(F.max_by(F.struct("status", "changed_at"), order).alias("last"))
+    ended = latest.where("last.status = 'terminated'").select("employee_id", F.col("last.changed_at").alias("terminated_at"))
+    rejected = outcomes.where("rejection_reason = 'terminated_employee'")
+    early = rejected.join(ended, "employee_id").where(F.col("transaction_timestamp") < utc_wall_clock("terminated_at"))
+    return early.select("transaction_id", "employee_id", "amount", "transaction_timestamp", "terminated_at")
+
+
+def outcomes_by_id(enriched: DataFrame, side: str) -> DataFrame:
+    """Each transaction id's outcome and accepted spend; one rejected row rejects the id."""
+    rejected = F.bool_or(rejection_reason().isNotNull())
+    spend = F.when(rejected, 0.0).otherwise(F.coalesce(money_sum("amount"), F.lit(0.0)))
+    outcome = F.when(rejected, "quarantine").otherwise("fact")
+    return enriched.groupBy("transaction_id").agg(outcome.alias(f"outcome_{side}"), spend.alias(f"spend_{side}"))
+
+
+def outcome_changes(start: StagedTables, parsed: dict[str, DataFrame]) -> DataFrame:
+    """Transactions whose outcome or accepted spend changes when parsed deliveries are applied.
+
+    Only ids that a delivery can touch are worked out, before and after: delivered ones, and
+    those charged to a delivered account or spent by a delivered employee.
+    """
+    delivered = {kind: staged_deliveries(rows, kind).select(DELIVERY_KEYS[kind]).distinct() for kind, rows in parsed.items()}
+    touched = delivered["transactions"]
+    for kind in ("benefit_accounts", "employees"):
+        own = start.transactions.join(delivered[kind], DELIVERY_KEYS[kind], "left_semi")
+        touched = touched.unionByName(own.select("transaction_id"))
+    touched = touched.distinct()
+
+    def merged(kind: str, table: DataFrame) -> DataFrame:
+        return merge_parsed(table, parsed[kind], kind)
+
+    before = start.transactions.join(touched, "transaction_id", "left_semi")
+    after = enrich_transactions(
+        merged("transactions", before), merged("benefit_accounts", start.accounts), merged("employees", start.employees)
+    )
+    before = enrich_transactions(before, start.accounts, start.employees)
+    both = outcomes_by_id(before, "before").join(outcomes_by_id(after, "after"), "transaction_id", "full")
+    both = both.select(
+        "transaction_id",
+        *[F.coalesce(f"outcome_{side}", F.lit("absent")).alias(f"outcome_{side}") for side in ("before", "after")],
+        *[F.coalesce(f"spend_{side}", F.lit(0.0)).alias(f"spend_{side}") for side in ("before", "after")],
+    )
+    return both.where("outcome_before <> outcome_after or spend_before <> spend_after")
+
+
+#: Seconds between scheduled deliveries, and of the day's first one after midnight UTC.
+SCHEDULE_STEP, SCHEDULE_START = 8 * 3600, 6 * 3600
+
+
+def delivery_schedule(lines: DataFrame) -> DataFrame:
+    """What arrived of each kind at every scheduled time, from the first to the last with any file.
+
+    Times without a file of a kind have zeros and count as missing.
+    """
+    seconds = F.unix_timestamp(delivered_at(F.col("file_name"))) - SCHEDULE_START
+    slot = (F.floor(seconds / SCHEDULE_STEP) * SCHEDULE_STEP + SCHEDULE_START).alias("slot")
+    read = with_headers(lines).groupBy("file_name").agg(
+        F.count_if(is_record()).alias("record_count"), F.count_if(~is_record()).alias("bad_line_count")
+    )
+    files = lines.select("file_name").distinct().join(read, "file_name", "left")
+    found = files.groupBy(file_kind(F.col("file_name")).alias("kind"), slot).agg(
+        F.count("*").alias("file_count"), F.sum("record_count").alias("record_count"), F.sum("bad_line_count").alias("bad_line_count")
+    )
+    times = found.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).where("first is not null")
+    times = times.select(F.explode(F.sequence("first", "last", F.lit(SCHEDULE_STEP).cast("long"))).alias("slot"))
+    calendar = times.select("slot", F.explode(F.array(*map(F.lit, DELIVERY_KEYS))).alias("kind"))
+    counts = ("file_count", "record_count", "bad_line_count")
+    return calendar.join(found, ["kind", "slot"], "left").select(
+        "kind",
+        F.timestamp_seconds("slot").alias("scheduled_at"),
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
+        F.col("file_count").isNull().alias("missing"),
+    )
+
+
 # Equivalent SQL (DuckDB dialect): the staged tables, the parsed feed, each
 # kind's deliveries staged the same way, the latest delivery per id, and the
 # staged rows of ids never delivered.

@@ -92,7 +92,7 @@ def _bound(field_name: str) -> Column:
     return empty_as_null(unquote(raw))
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
     """A data line: not empty and with as many fields as its header."""
     return (F.col("line") != "") & (F.size("fields") == F.col("n_header"))
 
@@ -101,7 +101,7 @@ def bound_records(lines: DataFrame, kind: str) -> DataFrame:
     """Data lines of ``kind`` files bound to the contract's columns as text (``_raw_<name>``)."""
     contract = FEED_CONTRACTS[kind]
     names = tuple(f.name for f in contract.fields)
-    rows = with_headers(_kind_lines(lines, kind), names).where(_is_record())
+    rows = with_headers(_kind_lines(lines, kind), names).where(is_record())
     return rows.select(
         "file_name",
         "line_number",

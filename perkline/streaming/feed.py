@@ -3,23 +3,24 @@
 The source is a stream of ``feed_lines`` rows in which every file's lines arrive
 in the same micro-batch. Each batch first drops files recorded as processed by
 an earlier batch, so a file delivered again under the same name is not read
-twice, then writes its results and the names of the files it handled, all keyed
-by the batch's epoch so a replayed batch overwrites its own output.
+twice, then writes its results and the names of the files it handled. Parsed files
+are keyed by the batch's epoch, so a replayed batch overwrites its own output; merges
+and lists take effect in one commit with the names.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perkline.operators.upsert import upsert_ordered
+from perkline.operators.upsert import latest_per_key, upsert_ordered
 from perkline.plans import deliveries as dl
+from perkline.plans.audits import orphan_accounts
 from perkline.plans.staging import STAGED_ACCOUNT_COLUMNS, STAGED_EMPLOYEE_COLUMNS, STAGED_TRANSACTION_COLUMNS
 from perkline.sources import feed
+from perkline.sources.table_store import Change, TableStore
 from perkline.streaming import state
 
 FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
@@ -89,88 +90,126 @@ def read_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return state.read_log(spark, root, "bad_lines", BAD_LINES_SCHEMA)
 
 
-# Delivery kind -> (key, staged columns, staging of delivered rows).
-MERGE_KINDS = {
-    "transactions": ("transaction_id", STAGED_TRANSACTION_COLUMNS, dl.staged_transaction_deliveries),
-    "employees": ("employee_id", STAGED_EMPLOYEE_COLUMNS, dl.staged_employee_deliveries),
-    "benefit_accounts": ("benefit_account_id", STAGED_ACCOUNT_COLUMNS, dl.staged_account_deliveries),
+STAGED_COLUMNS = {
+    "transactions": STAGED_TRANSACTION_COLUMNS,
+    "employees": STAGED_EMPLOYEE_COLUMNS,
+    "benefit_accounts": STAGED_ACCOUNT_COLUMNS,
 }
+ORDER = tuple(f"_{c}" for c in dl.DELIVERY_ORDER)
+APPLIED = "log.applied_files"
+
+
+def unapplied_lines(change: Change, batch: DataFrame) -> DataFrame:
+    """The batch's lines without copies and without files that were applied before."""
+    lines = batch.groupBy("file_name", "line_number").agg(F.min("line").alias("line"))
+    if APPLIED not in change:
+        return lines
+    return lines.join(change.read(APPLIED), "file_name", "left_anti")
 
 
 class MergeDeliveriesStream:
-    """Upsert each newly landed file of one kind into its staged table, in place.
-
-    The table lives under ``<root>/table`` split into ``buckets`` hash buckets
-    of the key. A batch reads and rewrites only the buckets that its delivered
-    keys fall in (dynamic partition overwrite), so the cost of a file follows
-    the file, not the table. Each stored row keeps the delivery order of the
-    delivery it came from, which makes the upsert idempotent and independent of
-    file order: a batch replayed after a failure, even one that stopped half-way
-    through rewriting its buckets, leaves the same table. Applied files are
-    recorded, so a restart does not apply a file twice.
-    """
+    """Upsert each newly landed file of one kind into its staged table.
+
+    A batch appends its records and the names of its files to logs, both in one commit, so
+    its cost follows the files and a stop loses and repeats nothing. Readers put the
+    latest record of each id in place of the table's rows. Once the log holds more than
+    ``compact_share`` of the table's rows, they are merged into a new version of the table.
 
-    ORDER = tuple(f"_{c}" for c in dl.DELIVERY_ORDER)
+    Rows keep the delivery order of the record they came from, so the result does not
+    depend on the order in which files land.
+    """
 
-    def __init__(self, root: str, kind: str = "transactions", buckets: int = 64):
+    def __init__(self, root: str, kind: str = "transactions", compact_share: float = 0.2):
         self.root = root
         self.kind = kind
-        self.key, self.columns, self.stage = MERGE_KINDS[kind]
-        self.buckets = buckets
-        self.table = os.path.join(root, "table")
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        self.key, self.columns = dl.DELIVERY_KEYS[kind], STAGED_COLUMNS[kind]
+        self.table, self.log = f"bronze.stg_{kind}", f"log.{kind}"
+        self.compact_share = compact_share
 
     def initialize(self, staged: DataFrame) -> None:
         """Write the starting table unless it exists."""
-        spark = staged.sparkSession
-        if _exists(spark, os.path.join(self.table, "_SUCCESS")):
-            return
-        start = staged.select(
-            *self.columns,
-            F.lit(None).cast("timestamp").alias("_delivered_at"),
-            F.lit(None).cast("string").alias("_file_name"),
-            F.lit(None).cast("long").alias("_line_number"),
-        ).withColumn("bucket", self.bucket())
-        start.write.mode("overwrite").partitionBy("bucket").parquet(self.table)
+        change = TableStore(staged.sparkSession, self.root).change()
+        if self.table not in change:
+            order = zip(ORDER, ("timestamp", "string", "long"))
+            start = staged.select(*self.columns, *[F.lit(None).cast(kind).alias(name) for name, kind in order])
+            change.replace(self.table, start)
+            change.commit()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        lines = _new_files(batch, self.root, epoch)
-        deliveries = self.stage(lines).select(
-            *self.columns, *[F.col(c).alias(f"_{c}") for c in dl.DELIVERY_ORDER]
-        ).withColumn("bucket", self.bucket())
-        staged = state.epoch_path(self.root, "_deliveries", epoch)
-        deliveries.write.mode("overwrite").parquet(staged)
-        deliveries = spark.read.parquet(staged)
-        touched = [r.bucket for r in deliveries.select("bucket").distinct().collect()]
-        if touched:
-            current = spark.read.parquet(self.table).where(F.col("bucket").isin(touched))
-            current = current.select(*deliveries.columns)
-            merged = upsert_ordered(current, deliveries, self.key, self.ORDER)
-            rewritten = state.epoch_path(self.root, "_rewritten", epoch)
-            merged.write.mode("overwrite").parquet(rewritten)
-            spark.read.parquet(rewritten).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("bucket").parquet(self.table)
-        _record_files(lines, self.root, epoch)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+        change = TableStore(batch.sparkSession, self.root).change()
+        lines = unapplied_lines(change, batch)
+        deliveries = dl.staged_deliveries(feed.ingest_feed(lines, self.kind), self.kind)
+        change.append(self.log, deliveries.select(*self.columns, *[F.col(c).alias(f"_{c}") for c in dl.DELIVERY_ORDER]))
+        change.append(APPLIED, lines.select("file_name").distinct())
+        # Both counts read file footers only.
+        if change.read(self.log).count() > self.compact_share * change.read(self.table).count():
+            merged = self.merged(change)
+            change.replace(self.table, merged)
+            change.replace(self.log, merged.limit(0))
+        change.commit()
+
+    def merged(self, tables: Change | TableStore) -> DataFrame:
+        """The table with the log applied, delivery order included."""
+        return upsert_ordered(tables.read(self.table), tables.read(self.log), self.key, ORDER)
 
 
 def read_merged(spark: SparkSession, root: str, kind: str = "transactions") -> DataFrame:
     """The staged table of ``kind`` after every file applied so far."""
-    worker = MergeDeliveriesStream(root, kind)
-    return spark.read.parquet(worker.table).select(*worker.columns)
+    worker, store = MergeDeliveriesStream(root, kind), TableStore(spark, root)
+    tables = store.change()
+    current = worker.merged(tables) if worker.log in tables else tables.read(worker.table)
+    return current.select(*worker.columns)
+
+
+class OrphanAccountsStream:
+    """Keep the list of accounts without a known owner current as employee and account files land.
+
+    Employees are never removed, so an account can join the list only when it is
+    delivered, and leave it when it or its owner is. A batch therefore looks only at
+    the list itself, the accounts it delivers and the ids of known employees.
+    """
+
+    COLUMNS = ("benefit_account_id", "employee_id", "reason")
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def initialize(self, stg_employees: DataFrame, stg_accounts: DataFrame) -> None:
+        """Write the starting list unless it exists."""
+        change = TableStore(stg_accounts.sparkSession, self.root).change()
+        if "gold.orphan_accounts" not in change:
+            known = change.replace("log.known_employees", stg_employees.select("employee_id").distinct())
+            change.replace("gold.orphan_accounts", orphan_accounts(stg_accounts, known))
+            change.commit()
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        change = TableStore(batch.sparkSession, self.root).change()
+        lines = unapplied_lines(change, batch)
+        employees = dl.staged_employee_deliveries(lines).select("employee_id").distinct()
+        change.append("log.known_employees", employees.join(change.read("log.known_employees"), "employee_id", "left_anti"))
+        owners = ("benefit_account_id", "employee_id", *dl.DELIVERY_ORDER)
+        delivered = change.append("log.account_owners", dl.staged_account_deliveries(lines).select(*owners))
+        ids = delivered.select("benefit_account_id").distinct()
+        # A file that lands late must not win over an earlier batch's later delivery.
+        all_of_them = change.read("log.account_owners").join(ids, "benefit_account_id", "left_semi")
+        latest = latest_per_key(all_of_them, "benefit_account_id", dl.DELIVERY_ORDER, owners[:2])
+        untouched = change.read("gold.orphan_accounts").join(ids, "benefit_account_id", "left_anti").select(*owners[:2])
+        current = orphan_accounts(untouched.unionByName(latest), change.read("log.known_employees"))
+        change.replace("gold.orphan_accounts", current.select(*self.COLUMNS))
+        change.append(APPLIED, lines.select("file_name").distinct())
+        change.commit()
+
+
+def read_orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The list after every file so far."""
+    return TableStore(spark, root).read("gold.orphan_accounts")
 
 
 def start_feed_stream(
-    lines_stream: DataFrame, worker: FeedIngestStream | MergeDeliveriesStream, checkpoint: str, available_now: bool = True
+    lines_stream: DataFrame,
+    worker: FeedIngestStream | MergeDeliveriesStream | OrphanAccountsStream,
+    checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Start a feed stream with ``worker``'s per-batch logic; progress is kept in ``checkpoint``."""
     writer = lines_stream.writeStream.foreachBatch(worker.process).option("checkpointLocation", checkpoint)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from perkline.plans import deliveries as dl
+from perkline.plans import staging
 from perkline.plans.delivery_load import load_deliveries, loaded_outcomes
+from perkline.sources.feed import ingest_feed
 from perkline.sources.tables import RawTables
 from tests import builders
 
@@ -85,3 +90,59 @@ def test_csv_loads_and_two_deliveries_with_a_stop_between(spark, tmp_path, monke
     again = load_deliveries(spark, raw, lines_of(spark, FIRST | SECOND), root)
     assert outcomes(again) == AFTER_BOTH
     assert (again.read("raw.delivered_transactions").count(), again.read("quality.applied_files").count()) == taken == (3, 5)
+
+
+def parsed(spark, files):
+    return {kind: ingest_feed(lines_of(spark, files), kind) for kind in dl.DELIVERY_KEYS}
+
+
+def test_only_changed_outcomes_are_told(spark):
+    employees, accounts, transactions, _ = builders.golden(spark)
+    start = dl.StagedTables(
+        staging.stage_transactions(transactions), staging.stage_benefit_accounts(accounts), staging.stage_employees(employees)
+    )
+    files = {name: lines for name, lines in (FIRST | SECOND).items() if "src002" not in name}
+    changed = dl.outcome_changes(start, parsed(spark, files)).collect()
+    assert sorted(map(tuple, changed)) == [
+        ("T90001", "fact", "fact", 35.0, 45.5),
+        # Its spender was delivered as terminated; the transaction itself was not delivered.
+        ("T90003", "fact", "quarantine", 14.85, 0.0),
+        ("T90008", "absent", "quarantine", 0.0, 0.0),
+    ]
+
+
+def test_purchases_before_a_delivered_termination(spark):
+    history = [
+        ("E1", "active", dt.datetime(2024, 1, 25, 6), "a", 2),
+        ("E1", "terminated", dt.datetime(2024, 1, 25, 14), "b", 2),
+        ("E2", "terminated", dt.datetime(2024, 1, 25, 6), "a", 3),
+        ("E2", "active", dt.datetime(2024, 1, 25, 14), "b", 3),
+    ]
+    history = spark.createDataFrame(history, "employee_id string, status string, changed_at timestamp, file_name string, line_number long")
+    reason = "terminated_employee"
+    rows = [
+        ("early", "E1", 1.0, dt.datetime(2024, 1, 25, 13, 59), reason),
+        ("same moment", "E1", 2.0, dt.datetime(2024, 1, 25, 14), reason),
+        ("no time", "E1", 3.0, None, reason),
+        ("other reason", "E1", 4.0, dt.datetime(2024, 1, 1), "negative_amount"),
+        ("back again", "E2", 5.0, dt.datetime(2024, 1, 1), reason),
+        ("from the start", "E3", 6.0, dt.datetime(2024, 1, 1), reason),
+    ]
+    rows = spark.createDataFrame(rows * 2, "transaction_id string, employee_id string, amount double, transaction_timestamp timestamp_ntz, rejection_reason string")
+    found = dl.purchases_before_termination(rows, history).collect()
+    assert [r["transaction_id"] for r in found] == ["early", "early"]
+
+
+def test_schedule_shows_gaps(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    files = {
+        "landing/employees/employees_20240125T0559Z_src001.csv": [EMP],
+        "landing/transactions/transactions_20240125T1430Z_src001.csv": [TX, "T1,,,,,,", "short", ""],
+        "landing/transactions/transactions_20240125T1400Z_src002.csv": [TX, "T2,,,,,,"],
+    }
+    found = {(r["kind"], r["scheduled_at"].strftime("%d %H")): tuple(r)[2:] for r in dl.delivery_schedule(lines_of(spark, files)).collect()}
+    none = (0, 0, 0, True)
+    assert found == {(kind, slot): none for kind in dl.DELIVERY_KEYS for slot in ("24 22", "25 06", "25 14")} | {
+        ("employees", "24 22"): (1, 0, 0, False),
+        ("transactions", "25 14"): (2, 2, 2, False),
+    }

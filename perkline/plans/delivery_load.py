@@ -55,7 +55,7 @@ def take_in(change: Change, lines: DataFrame, kinds: Sequence[str] = tuple(FEED_
     """
     folder = F.regexp_extract("file_name", "^landing/([^/]+)/", 1)
     lines = new_lines(change, lines.where(folder.isin(*kinds)))
-    findings = change.append("quality.schema_findings", feed_schema_drift(lines))
+    findings = change.append("quality.schema_findings", feed_schema_drift(lines, kinds))
     incomplete = findings.where(F.col("check_name") == "missing_column").select("file_name").distinct()
     if not set_aside:
         incomplete = incomplete.limit(0)

@@ -9,7 +9,7 @@ and bound to the contract's columns by exact header name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,10 +137,11 @@ def feed_bad_lines(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_number", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def feed_schema_drift(lines: DataFrame) -> DataFrame:
-    """Per delivered file: missing contract columns and unparsable typed values (errors), extra columns (warnings)."""
+def feed_schema_drift(lines: DataFrame, kinds: Sequence[str] = tuple(FEED_CONTRACTS)) -> DataFrame:
+    """Per file of ``kinds``: missing contract columns and unparsable typed values (errors), extra columns (warnings)."""
     parts = []
-    for kind, contract in FEED_CONTRACTS.items():
+    for kind in kinds:
+        contract = FEED_CONTRACTS[kind]
         names = F.array(*[F.lit(f.name) for f in contract.fields])
         kind_lines = _kind_lines(lines, kind)
         headers = file_headers(kind_lines)

@@ -13,21 +13,23 @@ so is every text when there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.llm.pieces import LONGEST, Lattice, model_path, vocabulary
+from perkline.llm.pieces import Lattice, model_path, vocabulary
 from perkline.llm.tables import read_table, stored
 from perkline.llm.word_hashes import blocks
 
-WORD = re.compile(r"[^\W\d_]{1,%d}" % (LONGEST - 1))
-SAMPLE, ROUNDS, BLOCK_BYTES = 2_000, 2, 6_000_000
+WORD = r"\p{L}+"
+#: Learning takes longer words in parts.
+LONGEST = 39
+SAMPLE, ROUNDS, BLOCK_BYTES = 2_000, 2, 2_000_000
 
 
 @dataclass
@@ -82,7 +84,7 @@ def train(labelled: DataFrame, path: str | None = None, sample: int = SAMPLE, ro
     share = F.lit(0.0)
     for language, size in sizes.items():
         share = F.when(F.col("lang") == language, min(1.0, sample / size)).otherwise(share)
-    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % (LONGEST - 1)), F.lit(1))
+    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % LONGEST), F.lit(1))
     words = labelled.where(chance < share).select("lang", F.explode(letters).alias("word"))
     counts = F.array(*[F.count_if(F.col("lang") == language) for language in languages])
     words = stored(words.groupBy("word").agg(counts.alias("counts")), "words")
@@ -96,19 +98,21 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row, from its text alone."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = regex.compile(WORD)
         for batch in batches:
             for first, _, offsets in blocks(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 numbers: dict[str, int] = {}
                 found, text_of = [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    words = WORD.findall(text.lower()) if text and model.languages else []
+                    words = letters.findall(text.lower()) if text and model.languages else []
                     found += [numbers.setdefault(w, len(numbers)) for w in words]
                     text_of.append(len(words))
                 names, scores = ["und"] * len(text_of), np.zeros(len(text_of))
                 if found:
                     lattice = lattice_of(list(numbers), model.path)
                     logs = np.log(np.maximum(lattice.forward(model.probabilities)[lattice.last], 1e-300))
+                    logs += lattice.levels[lattice.last][:, None]
                     sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[found], axis=0)])
                     bounds = np.concatenate([[0], np.cumsum(text_of)])
                     total = sums[bounds[1:]] - sums[bounds[:-1]]

@@ -76,7 +76,10 @@ def repeated_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERC
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated lines cut from ``text``, and ``n_removed``, how many went."""
+    """``documents`` with repeated lines cut from ``text``, and ``n_removed``, how many went.
+
+    A column that is already called ``n_removed`` is replaced.
+    """
     gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     rows = documents.join(side(stored(gone, "removed"), 20_000), "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_gone", at))
@@ -84,7 +87,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
     return rows.withColumn("n_removed", F.when(F.col("_gone").isNull(), F.lit(0)).otherwise(removed)).withColumn(
         "text", text
-    ).select(*documents.columns, "n_removed")
+    ).select(*[c for c in documents.columns if c != "n_removed"], "n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A page becomes a tree without what is never article text: scripts, styles, menus,
 headers, footers, sidebars, forms, and elements that name themselves adverts, notices or
-comments. For each element the density is its characters per tag, lowered by the share
+comments. Names that only mention such a thing, as in ``has-sidebar`` or ``comments-open``,
+may stand on a wrapper: those elements stay if they hold most of what is left of the page. For each element the density is its characters per tag, lowered by the share
 of its characters and tags that belong to links. The element whose children's densities
 have the largest sum holds the article, together with the ``article`` or ``main`` element
 around it. Elsewhere, elements at least as dense as the thinnest one on the way from the
@@ -44,90 +45,129 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 #: Words in class, id or role that name something beside the article.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navigation|navbar|menu|breadcrumbs?|sidebar|"
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navigation|navbar|menu|breadcrumbs?|sidebar|"
     r"complementary|footer|contentinfo|header|masthead|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|"
-    r"comments?|replies|disqus|respond|share|social|related|search|toolbar|pagination|pager)(?:$|[\s_-])",
+    r"comments?|replies|disqus|respond|share|social|related|search|toolbar|pagination|pager)(?:$|[_-])",
     re.I,
 )
+STOPS = BLOCKS | DROPPED
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "dropped")
+    __slots__ = (
+        "tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "doubtful", "stop", "depth"
+    )
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
+        # The innermost block that this element is or lies in, and how many there are around it.
+        self.stop = self if tag in STOPS or parent is None else parent.stop
+        self.depth = (parent.depth if parent else 0) + (tag in BLOCKS)
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def is_aside(tag: str, attributes: str) -> bool:
+def is_aside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is left out, and whether its name only hints at it."""
     if tag in DROPPED:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
     found = ATTRIBUTE.findall(attributes)
     if any(k.lower() == "aria-hidden" and "true" in v for k, *v in found):
-        return True
-    return any(k.lower() in ("class", "id", "role") and ASIDE.search(a or b or c) for k, a, b, c in found)
+        return True, False
+    names = [name for k, a, b, c in found if k.lower() in ("class", "id", "role") for name in (a or b or c).split()]
+    hits = [match[0] == name for name in names if (match := ASIDE.search(name))]
+    return any(hits), bool(hits)
+
+
+def without_asides(nodes: list[Node]) -> list[Node]:
+    """Leave out doubtful elements, except those that hold most of the page's text."""
+    if not any(node.doubtful for node in nodes):
+        return nodes
+    sizes = {id(node): sum(len(p.strip()) for p in node.parts if isinstance(p, str)) for node in nodes}
+    for node in reversed(nodes):
+        if node.parent is not None:
+            sizes[id(node.parent)] += sizes[id(node)]
+    gone, kept = set(), []
+    for node in nodes:
+        if node.parent is not None and id(node.parent) in gone:
+            gone.add(id(node))
+        elif node.doubtful and 2 * sizes[id(node)] <= sizes[id(nodes[0])]:
+            gone.add(id(node))
+            node.parts = [" "]
+            node.tag = "hr" if node.tag in BLOCKS else "br"
+        else:
+            kept.append(node)
+    return kept
 
 
 def parse(page: str) -> list[Node]:
     """The page's elements, parents first; what never belongs to an article is left out."""
     body = Node("body", None)
     nodes, here, at = [body], body, 0
+    # Open elements by tag, innermost last.
+    open_tags: dict[str, list[Node]] = {"body": [body]}
+
+    def back_to(node: Node) -> Node:
+        ended = here
+        while ended is not node:
+            open_tags[ended.tag].pop()
+            ended = ended.parent
+        return node
+
     while True:
         match = TOKEN.search(page, at)
         text = page[at : match.start()] if match else page[at:]
         if text and not here.dropped:
             here.parts.append(html.unescape(text))
         if not match:
-            return nodes
+            return without_asides(nodes)
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             continue
         closing = bool(match[1])
         if closing:
-            above, in_block = here, False
-            while above is not None and above.tag != tag:
-                in_block |= above.tag in BLOCKS
-                above = above.parent
+            above = open_tags[tag][-1] if open_tags.get(tag) else None
             # An inline end tag doesn't close the block around it, unless that is left out anyway.
-            if above is not None and above.parent is not None and (tag in BLOCKS or not in_block or above.dropped):
-                here = above.parent
+            if above is not None and above.parent is not None and (tag in BLOCKS or here.depth == above.depth or above.dropped):
+                here = back_to(above.parent)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if here.tag == "head" and tag not in VOID:
-            here = here.parent
+            here = back_to(here.parent)
         if tag in ("html", "body"):
             continue
         if tag in BLOCKS:
             # A new block ends an open paragraph, with the inline elements in it.
-            ends, above = SIBLINGS.get(tag, set()) | {"p"}, here
-            while above is not None and (above.tag not in BLOCKS | DROPPED or above.tag in ends):
-                if above.tag in ends:
-                    here = above.parent
-                above = above.parent
+            ends = SIBLINGS.get(tag, set()) | {"p"}
+            while here.stop.tag in ends:
+                here = back_to(here.stop.parent)
         if tag in VOID:
             here.parts.append(" ")
             here.tags += 1
             if tag == "hr":
                 here.parts.append(Node("hr", here))
-        elif here.dropped or is_aside(tag, match[3] or ""):
+            continue
+        left_out, doubtful = (True, False) if here.dropped else is_aside(tag, match[3] or "")
+        if left_out:
             if not here.dropped:
                 here.parts.append(Node("hr", here) if tag in BLOCKS else " ")
             # Known to its children only, so it is neither measured nor printed.
-            if tag != "svg" or not (match[3] or "").endswith("/"):
-                here = Node(tag, here, dropped=True)
+            if tag == "svg" and (match[3] or "").endswith("/"):
+                continue
+            here = Node(tag, here, dropped=True)
         else:
-            child = Node(tag, here)
+            child = Node(tag, here, doubtful=doubtful)
             here.parts.append(child)
             nodes.append(child)
             here = child
+        open_tags.setdefault(tag, []).append(here)
 
 
 def measure(nodes: list[Node]) -> None:

@@ -15,8 +15,8 @@ import numpy as np
 import sentencepiece
 
 MODEL = "piece_bpe_32k.model"
-#: Longer runs of characters are cut; it bounds the number of steps over positions.
-LONGEST = 40
+#: Sums over long words would leave the range of floating point; they are scaled every so many characters.
+SCALED = 32
 
 
 def model_path(path: str | None) -> str:
@@ -41,8 +41,13 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i)):
                 ids[piece] = i
                 self.bytes[i] = piece.replace("▁", " ").encode()
+        self.neighbours = {piece[k : k + 2] for piece in ids for k in range(len(piece) - 1)}
         self._plant(ids)
 
+    def uncrossed(self, text: str) -> list[int]:
+        """Places in ``text`` between two characters that no piece has side by side."""
+        return [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self.neighbours]
+
     def _plant(self, ids: dict[str, int]) -> None:
         """Number the beginnings of all pieces, shorter ones first, from 1 on; 0 is the empty one.
 
@@ -126,17 +131,30 @@ class Lattice:
         self.last = self.first[1:] - 1
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
-        """For each node the sum, over all ways to it, of the product of ``weights[piece]`` (one column per model)."""
+        """For each node the sum, over all ways to it, of the product of ``weights[piece]`` (one column per model).
+
+        The true sum is ``exp(levels)`` times as much; only nodes after ``SCALED`` characters have a level.
+        """
         sums = np.zeros((self.nodes, weights.shape[1]))
         sums[self.first[:-1]] = 1
+        self.levels = np.zeros(self.nodes)
         by_place = np.argsort(self.places, kind="stable")
         for edges in np.split(by_place, np.flatnonzero(np.diff(self.places[by_place])) + 1):
-            if len(edges):
-                self._gather(sums, edges, self.ends, self.starts, weights)
+            if not len(edges):
+                continue
+            place, ends = int(self.places[edges[0]]), self.ends[edges]
+            if place > SCALED:
+                self.levels[ends] = self.levels[ends - ((place - 1) % SCALED + 1)]
+            self._gather(sums, edges, self.ends, self.starts, weights, place > SCALED)
+            if place % SCALED == 0:
+                nodes = np.unique(ends)
+                top = sums[nodes].max(axis=1)
+                sums[nodes] /= top[:, None]
+                self.levels[nodes] += np.log(top)
         return sums
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
-        """The same sums over all ways from each node to its word's end."""
+        """The same sums, without levels, over all ways from each node to its word's end; for words of a few dozen characters."""
         sums = np.zeros((self.nodes, weights.shape[1]))
         sums[self.last] = 1
         begins = self.places - (self.ends - self.starts)
@@ -146,8 +164,11 @@ class Lattice:
                 self._gather(sums, edges, self.starts, self.ends, weights)
         return sums
 
-    def _gather(self, sums, edges, to, source, weights) -> None:
+    def _gather(self, sums, edges, to, source, weights, scaled=False) -> None:
         """Add up, at each node in ``to``, what ``edges`` bring; edges of a node are neighbours."""
         nodes = to[edges]
         heads = np.flatnonzero(np.diff(nodes, prepend=-1))
-        sums[nodes[heads]] = np.add.reduceat(sums[source[edges]] * weights[self.pieces[edges]], heads, axis=0)
+        brought = sums[source[edges]] * weights[self.pieces[edges]]
+        if scaled:
+            brought *= np.exp(self.levels[source[edges]] - self.levels[nodes])[:, None]
+        sums[nodes[heads]] = np.add.reduceat(brought, heads, axis=0)

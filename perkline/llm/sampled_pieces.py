@@ -13,7 +13,6 @@ empty one has no pieces. Rows that share a ``doc_id`` and a text get equal piece
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkline.llm.pieces import LONGEST, Lattice, model_path, vocabulary
+from perkline.llm.pieces import Lattice, Vocabulary, model_path, vocabulary
 from perkline.llm.tables import read_table
+from perkline.llm.word_chunks import distinct_chunks, gather
 from perkline.llm.word_hashes import BASE, blocks, mix
 
-#: No piece crosses these bounds: spaces lead a word, and a line feed stands alone.
-CHUNK = re.compile(r"\n| {0,8}[^ \n]{1,%d}| {1,8}" % (LONGEST - 8))
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
+#: Longer chunks are cut further, where no piece can cross.
+LONG = 32
 
 
 def piece_weights(size: int, alpha: float) -> np.ndarray:
@@ -36,22 +36,34 @@ def piece_weights(size: int, alpha: float) -> np.ndarray:
     return (1.0 / np.arange(10, size + 11) ** 1.0)[:, None] ** alpha
 
 
-def sample(texts: list[str], keys: np.ndarray, path: str, alpha: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts, and the bounds between texts."""
+def parted(chunk: str, known: Vocabulary) -> list[str]:
+    """A chunk, cut wherever no piece holds the two characters on both sides."""
+    if len(chunk) <= LONG:
+        return [chunk]
+    cuts = [0, *known.uncrossed(chunk), len(chunk)]
+    return [chunk[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def sample(
+    data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, path: str, alpha: float, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts (their bytes lie between ``offsets``), and the bounds between texts."""
     known = vocabulary(path)
-    numbers: dict[str, int] = {}
-    found, sizes = [], []
-    for text in texts:
-        chunks = CHUNK.findall(text)
-        sizes.append(len(chunks))
-        found += [numbers.setdefault(c, len(numbers)) for c in chunks]
-    if not found:
-        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+    distinct, chunk_numbers, texts = distinct_chunks(data, offsets)
+    if not len(chunk_numbers):
+        return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     # A literal space mark must not be taken for a space; no piece holds a zero character.
-    lattice = Lattice([c.replace("▁", "\0").replace(" ", "▁") for c in numbers], known)
+    parts = [parted(c.replace("▁", "\0").replace(" ", "▁"), known) for c in distinct.to_pylist()]
+    part_bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+    chunks = [part for some in parts for part in some]
+    word, ends_of_chunks = gather(np.arange(len(chunks)), part_bounds, chunk_numbers)
+    counts = np.diff(ends_of_chunks[texts])
+    lattice = Lattice(chunks, known)
     weights = piece_weights(known.size, alpha)
     sums = lattice.forward(weights)[:, 0]
     share = sums[lattice.starts] * weights[lattice.pieces, 0] / sums[lattice.ends]
+    if lattice.levels.any():
+        share *= np.exp(lattice.levels[lattice.starts] - lattice.levels[lattice.ends])
     # Edges are sorted by their end: running shares within a node, plus the node's number.
     running = np.cumsum(share)
     heads = np.flatnonzero(np.diff(lattice.ends, prepend=-1))
@@ -60,8 +72,6 @@ def sample(texts: list[str], keys: np.ndarray, path: str, alpha: float, seed: in
     tail = np.append(heads[1:], len(share)) - 1
     ladder[tail] = lattice.ends[tail] + 1 - 1e-9
 
-    word = np.array(found)
-    counts = np.array(sizes)
     place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
     state = mix(np.repeat(mix(keys.astype(np.uint64) + np.uint64(seed)), counts) + place.astype(np.uint64) * np.uint64(BASE))
     node, open_words, steps = lattice.last[word].astype(np.int64), np.arange(len(word), dtype=np.int32), []
@@ -85,10 +95,9 @@ def sample(texts: list[str], keys: np.ndarray, path: str, alpha: float, seed: in
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
     bare = np.flatnonzero(ids == known.size)
     if len(bare):
-        chunks = list(numbers)
         drawing = word[np.searchsorted(ends, bare, "right")]
         at = lattice.starts[edges[bare]] - lattice.first[drawing]
-        spelled = [chunks[w][i].encode() for w, i in zip(drawing, at)]
+        spelled = [chunks[w][i].replace("\0", "▁").encode() for w, i in zip(drawing, at)]
         lengths = np.ones(len(ids), np.int64)
         lengths[bare] = [len(s) for s in spelled]
         ids = np.repeat(ids, lengths)
@@ -103,13 +112,12 @@ def encode(documents: DataFrame, model: str | None = None, alpha: float = 1.0, s
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, offsets in blocks(batch.column(1), BLOCK_BYTES):
+            for first, data, offsets in blocks(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
-                texts = part.column(1).to_pylist()
                 keys = np.array(part.column(0).to_pylist(), np.int64)
-                ids, bounds = sample([t or "" for t in texts], keys, path, alpha, seed)
-                absent = pa.array([t is None for t in texts] + [False])
-                where = pa.array(bounds.astype(np.int32), mask=np.array(absent)) if None in texts else pa.array(bounds, pa.int32())
+                ids, bounds = sample(data, offsets, keys, path, alpha, seed)
+                absent = np.append(part.column(1).is_null().to_numpy(zero_copy_only=False), False)
+                where = pa.array(bounds.astype(np.int32), mask=absent if absent.any() else None)
                 pieces = pa.ListArray.from_arrays(where, pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), pieces], ["doc_id", "pieces"])
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,13 @@ def test_pipeline_keeps_one_of_two_texts_with_a_replaced_passage(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
 
 
+def test_a_column_named_like_the_count_is_replaced(spark):
+    df = documents(spark, ["one line", "one line"]).withColumnRenamed("n", "n_removed")
+    found = line_dedup.drop_repeated_lines(df)
+    assert found.columns == ["doc_id", "text", "source", "n_removed"]
+    assert sorted((r["doc_id"], r["n_removed"]) for r in found.collect()) == [(0, 0), (1, 1)]
+
+
 def test_later_lines_go(spark):
     line, near = prose(7, 60), prose(7, 60).replace(" ", " new ", 1)
     texts = [*ODD, f"first\n{line}", f"{near}\nfirst", f"{prose(8, 60)}\n{line}", line]
@@ -143,7 +151,7 @@ def test_languages_are_told_apart(spark):
     one, two = ["the", "thing", "with", "shore"], ["der", "schule", "nicht", "zug"]
     pick = random.Random(4)
     rows = [(i, " ".join(pick.choices(one if i % 2 else two, k=30)), "xx" if i % 2 else "yy") for i in range(40)]
-    df = spark.createDataFrame([*rows, (50, None, "xx"), (51, "12 !", "yy"), (52, "shore", None)], "doc_id long, text string, lang string")
+    df = spark.createDataFrame([*rows, (50, None, "xx"), (51, "12 ½ ² !", "yy"), (52, "shore", None)], "doc_id long, text string, lang string")
     got = by_id(language_id.learn_and_predict(df))
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
     assert (got[50]["lang_pred"], got[51]["lang_pred"], got[52]["lang_pred"]) == ("und", "und", "xx")
@@ -172,6 +180,24 @@ def test_left_out_elements_end_where_browsers_end_them():
     assert [main_text.main_text(page) for page in pages] == ["Article text."] * len(pages)
 
 
+def test_wrappers_named_after_a_sidebar_or_comments_keep_the_article():
+    article = "<p>" + "Article text goes on. " * 20 + "</p>"
+    for name in ("layout has-sidebar", "post comments-open", "menu-open", "page"):
+        page = f"<div class='{name}'>{article}<div class='site-sidebar'>More</div><p class='cookie-notice'>OK?<div id=comments>{'Me too. ' * 99}</div></div>"
+        assert main_text.main_text(page) == ("Article text goes on. " * 20).strip()
+
+
+def test_time_for_a_page_grows_with_its_length():
+    def seconds(n):
+        pages = ["<b>" * n + "<div></div>" * n, "<i><div>" * n + "</i>" * n, "<p><b>" * n, "<ul>" + "<li><a>" * n, "</div>" * n]
+        start = time.perf_counter()
+        for page in pages:
+            main_text.main_text(page + "x")
+        return time.perf_counter() - start
+
+    assert seconds(16_000) < 60 * max(seconds(1_000), 0.01)
+
+
 @pytest.mark.parametrize("split_bytes", [50, 700, 1 << 20])
 def test_archives_are_read_back_from_any_range(spark, tmp_path, split_bytes):
     long = "<p>" + prose(3, 200)

@@ -3,6 +3,7 @@
 import numpy as np
 
 from perkline.llm.pieces import Lattice, model_path, vocabulary
+from perkline.llm.sampled_pieces import parted
 
 
 def segmentations(word, pieces, other):
@@ -30,3 +31,26 @@ def test_sums_equal_those_over_all_segmentations():
 
 def test_no_words_have_no_edges():
     assert len(Lattice([], vocabulary(model_path(None))).starts) == 0
+
+
+def test_long_chunks_are_cut_only_where_no_piece_crosses():
+    known = vocabulary(model_path(None))
+    text = "abc日本語。xyz\n" * 9 + "x" * 50
+    parts = parted(text, known)
+    assert "".join(parts) == text and parts[-1].endswith("x" * 50)
+    ends = np.cumsum([len(p) for p in parts])[:-1]
+    spelled = [piece.decode("utf-8", "replace").replace(" ", "▁") for piece in known.bytes]
+    assert not any(text[k - 1 : k + 1] in piece for k in ends for piece in spelled)
+
+
+def test_sums_over_long_words_stay_in_range():
+    known = vocabulary(model_path(None))
+    weights = np.full((known.size + 1, 1), 1e-4)
+    word = "x" * 70
+    lattice = Lattice([word, "xy", word[:33]], known)
+    sums = np.log(lattice.forward(weights)[lattice.last][:, 0]) + lattice.levels[lattice.last]
+    pieces = {len(piece) for piece in known.bytes if piece and not piece.strip(b"x")}
+    ways = [0.0]
+    for end in range(1, 71):
+        ways.append(np.logaddexp.reduce([ways[end - n] + np.log(1e-4) for n in pieces if n <= end]))
+    np.testing.assert_allclose(sums[[0, 2]], [ways[70], ways[33]])

@@ -224,64 +224,3 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
         + F.when(F.col("hour_share") < 0.01, F.lit(1.0)).otherwise(F.lit(0.0))
     )
     return scored.withColumn("anomaly_score", score)
-
-
-# Equivalent SQL (DuckDB dialect), over the CTEs of ``MODEL_TABLES_SQL``. The
-# heavy-merchant shares are exact, so plain counting states the same result;
-# components are reachability closures computed with a recursive CTE.
-def _analytics_sql(body: str) -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + body
-
-
-APPROX_HEAVY_MERCHANTS_SQL = _analytics_sql(
-    """, merchant_counts as (
-  select merchant, count(*) as n from fact_transactions group by merchant
-)
-select merchant, n / (select sum(n) from merchant_counts) as est_share
-from merchant_counts where n / (select sum(n) from merchant_counts) >= 0.01"""
-)
-
-CROSS_USAGE_COMPONENTS_SQL = _analytics_sql(
-    """, edges as (
-  select employee_id as a, account_employee_id as b from int_transactions_enriched
-  where employee_id is not null and account_employee_id is not null and employee_id != account_employee_id
-),
-links as (select a, b from edges union select b, a from edges),
-reach(node, other) as (
-  select a, a from links
-  union
-  select r.node, l.b from reach r join links l on r.other = l.a
-),
-labels as (select node, min(other) as component_id from reach group by node),
-sizes as (select component_id, count(*) as component_size from labels group by component_id),
-edge_rows as (
-  select l.component_id, count(*) as edge_rows from edges e join labels l on e.a = l.node group by l.component_id
-)
-select l.node as employee_id, l.component_id, s.component_size, coalesce(e.edge_rows, 0) as edge_rows
-from labels l join sizes s using (component_id) left join edge_rows e using (component_id)"""
-).replace("with stg_employees as (", "with recursive stg_employees as (", 1)
-
-MERCHANT_CATEGORY_IMPUTATION_SQL = _analytics_sql(
-    """, valid as (select distinct valid_category as category from category_benefit_mappings),
-counts as (
-  select lower(merchant) as merchant_key, category, count(*) as n
-  from int_transactions_enriched
-  where merchant is not null and category in (select category from valid)
-  group by all
-),
-model as (
-  select merchant_key, category as proposed_category, n / support as confidence, support
-  from (
-    select *, sum(n) over (partition by merchant_key) as support,
-           row_number() over (partition by merchant_key order by n desc, category) as rn
-    from counts
-  ) where rn = 1
-)
-select e.transaction_id, e.merchant, e.benefit_type, e.category, m.proposed_category, m.confidence,
-       coalesce(m.support, 0) as support
-from int_transactions_enriched e
-left join model m on lower(e.merchant) = m.merchant_key
-where e.category is null or e.category not in (select category from valid)"""
-)

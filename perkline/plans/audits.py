@@ -17,6 +17,7 @@ from perkline.functions import clean_string, normalize_code, sorted_distinct
 from perkline.operators.relational import mark_keys
 from perkline.operators.rules import rule_hits
 from perkline.plans.models import rejection_rules
+from perkline.plans.staging import STAGED_TABLES_SQL
 from perkline.schemas import BENEFIT_TYPES, EMPLOYEE_STATUSES
 
 
@@ -184,11 +185,9 @@ def quarantine_rule_hits(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Equivalent SQL (DuckDB dialect) for the audits, over MODEL_TABLES_SQL.
+# Equivalent SQL (DuckDB dialect) for the audits of staged tables.
 def _audit_sql(body: str) -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + body
+    return STAGED_TABLES_SQL + body
 
 
 DUPLICATE_TRANSACTION_IDS_SQL = _audit_sql(
@@ -230,7 +229,8 @@ PROGRAM_ALLOWANCE_CONFLICTS_SQL = _audit_sql(
 from (select benefit_type, program_name,
              coalesce(list_sort(list(distinct monthly_allowance) filter (where monthly_allowance is not null)),
                       []::double[]) as allowances
-      from dim_benefit_programs group by benefit_type, program_name having count(*) >= 2) p
+      from stg_benefit_accounts group by benefit_type, program_name
+      having count(distinct coalesce(monthly_allowance, -1)) >= 2) p
 left join (select benefit_type, program_name, count(*) as n from stg_benefit_accounts group by all) a
   on p.benefit_type is not distinct from a.benefit_type and p.program_name is not distinct from a.program_name"""
 )
@@ -240,20 +240,6 @@ MERCHANT_NAME_VARIANTS_SQL = _audit_sql(
 from stg_transactions where merchant is not null
 group by lower(merchant) having count(distinct merchant) >= 2"""
 )
-QUARANTINE_RULE_HITS_SQL = _audit_sql(
-    """select transaction_id, employee_id, benefit_account_id, amount, rule, rule = rejection_reason as is_reason
-from (
-  select *, unnest([
-    case when amount < 0 then 'negative_amount' end,
-    case when is_employee_terminated then 'terminated_employee' end,
-    case when employee_status is null then 'invalid_employee_id' end,
-    case when benefit_type is null then 'invalid_benefit_account_id' end,
-    case when employee_id != account_employee_id then 'cross_employee_account_usage' end
-  ]) as rule
-  from labelled
-) where rule is not null"""
-)
-
 
 def _cleaning_sql() -> str:
     parts = []

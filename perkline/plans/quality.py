@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from perkline.functions import concat_fields, has_flags, rounded_ratio
 from perkline.operators.checks import DeclaredTest, check_schema, run_tests
 from perkline.operators.profile import profile_columns, profile_table
+from perkline.plans import staging
 from perkline.plans.models import Models
 from perkline.schemas import BENEFIT_TYPES, EMAIL_MASK, EMPLOYEE_STATUSES, RAW_CONTRACTS, REJECTION_REASONS
 
@@ -254,22 +255,8 @@ def data_quality_scorecard(raw: dict[str, DataFrame], staged_results: DataFrame,
     )
 
 
-# Equivalent SQL (DuckDB dialect) for the profiles, declared test suites and
-# warnings, generated from the same contracts and test declarations as the
-# Spark plans and run over the CTEs of ``MODEL_TABLES_SQL``.
-
-_SQL_TABLE = {
-    "stg_employees": "stg_employees",
-    "stg_benefit_accounts": "stg_benefit_accounts",
-    "stg_transactions": "stg_transactions",
-    "category_benefit_mappings": "category_benefit_mappings",
-    "enrich_transactions": "int_transactions_enriched",
-    "quarantine_transactions": "quarantine_transactions",
-    "fact_transactions": "fact_transactions",
-    "dim_employees": "dim_employees",
-    "dim_benefit_programs": "dim_benefit_programs",
-    "dim_merchants": "dim_merchants",
-}
+# Equivalent SQL (DuckDB dialect) for the profiles and the tests of staged tables,
+# generated from the same contracts and test declarations as the Spark plans.
 
 
 def _ratio_sql(num: str, den: str, places: int) -> str:
@@ -278,7 +265,7 @@ def _ratio_sql(num: str, den: str, places: int) -> str:
 
 
 def _test_sql(t: DeclaredTest) -> str:
-    table = _SQL_TABLE[t.table]
+    table = t.table
     head = f"'{t.table}' as table_name, '{t.kind}' as check_name, '{t.column.replace(chr(39), chr(39) * 2)}' as column_name, 'error' as severity"
     if t.kind == "not_null":
         failures = f"(select count(*) from {table} where {t.column} is null)"
@@ -294,19 +281,12 @@ def _test_sql(t: DeclaredTest) -> str:
         parent, pcol = t.parent
         failures = (
             f"(select count(*) from {table} c where c.{t.column} is not null and not exists "
-            f"(select 1 from {_SQL_TABLE[parent]} p where p.{pcol} = c.{t.column}))"
+            f"(select 1 from {parent} p where p.{pcol} = c.{t.column}))"
         )
     return f"select {head}, {failures} as failures, {failures} = 0 as passed"
 
 
-def _suite_sql(tests: list[DeclaredTest]) -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + "\nunion all\n".join(_test_sql(t) for t in tests)
-
-
-VALIDATE_STAGED_TABLES_SQL = _suite_sql(STAGED_TESTS)
-VALIDATE_MODEL_TABLES_SQL = _suite_sql(MODEL_TESTS)
+VALIDATE_STAGED_TABLES_SQL = staging.STAGED_TABLES_SQL + "\nunion all\n".join(_test_sql(t) for t in STAGED_TESTS)
 
 
 def _profile_parts() -> tuple[list[str], list[str]]:
@@ -333,87 +313,3 @@ def _profile_parts() -> tuple[list[str], list[str]]:
 
 RAW_COLUMN_PROFILE_SQL = "\nunion all\n".join(_profile_parts()[0])
 RAW_TABLE_PROFILE_SQL = "\nunion all\n".join(_profile_parts()[1])
-
-
-def _warnings_sql() -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + """
-select check_name, reason, record_count, 'warn' as severity, record_count = 0 as passed from (
-  select 'quarantine_records' as check_name, cast(null as varchar) as reason,
-         (select count(*) from quarantine_transactions) as record_count
-  union all
-  select 'quarantine_records', rejection_reason, count(*) from quarantine_transactions group by rejection_reason
-  union all
-  select 'dq_flags', null, (select count(*) from fact_transactions where len(dq_flags) > 0)
-)"""
-
-
-QUALITY_WARNINGS_SQL = _warnings_sql()
-
-
-def _invariants_sql() -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + """
-select invariant, cast(failures as bigint) as failures, failures = 0 as passed from (
-  select 1 as k, 'raw_to_staged_transactions' as invariant,
-         abs((select count(*) from benefit_transactions) - (select count(*) from stg_transactions)) as failures
-  union all select 2, 'staged_to_enriched',
-         abs((select count(*) from stg_transactions) - (select count(*) from int_transactions_enriched))
-  union all select 3, 'staged_to_dim_employees',
-         abs((select count(*) from stg_employees) - (select count(*) from dim_employees))
-  union all select 4, 'split_complete',
-         abs((select count(*) from int_transactions_enriched)
-             - ((select count(*) from fact_transactions) + (select count(*) from quarantine_transactions)))
-  union all select 5, 'split_disjoint',
-         (select count(*) from (select distinct transaction_id from fact_transactions where transaction_id is not null) f
-          where exists (select 1 from quarantine_transactions q where q.transaction_id = f.transaction_id))
-  union all select 6, 'fact_amount_positive', (select count(*) from fact_transactions where amount <= 0)
-  union all select 7, 'tenure_non_negative', (select count(*) from dim_employees where tenure_days < 0)
-  union all select 8, 'email_masked',
-         (select count(*) from dim_employees where email is not null and not starts_with(email, '****@'))
-  union all select 9, 'grain_fact', (select count(*) - count(distinct transaction_id) from fact_transactions)
-  union all select 10, 'grain_dim_employees', (select count(*) - count(distinct employee_id) from dim_employees)
-  union all select 11, 'grain_dim_programs',
-         (select count(*) - count(distinct benefit_type || '|' || program_name) from dim_benefit_programs)
-  union all select 12, 'grain_dim_merchants', (select count(*) - count(distinct merchant) from dim_merchants)
-  union all select 13, 'not_empty_fact', case when (select count(*) from fact_transactions) = 0 then 1 else 0 end
-  union all select 14, 'not_empty_dim_employees', case when (select count(*) from dim_employees) = 0 then 1 else 0 end
-)"""
-
-
-def _scorecard_sql() -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    staged = "\nunion all\n".join(_test_sql(t) for t in STAGED_TESTS)
-    profiles = "\nunion all\n".join(_profile_parts()[1])
-    return MODEL_TABLES_SQL + f""",
-staged_results as (
-{staged}
-),
-profiles as (
-{profiles}
-),
-failed as (
-  select case table_name when 'stg_employees' then 'employees'
-                         when 'stg_benefit_accounts' then 'benefit_accounts'
-                         when 'stg_transactions' then 'benefit_transactions' end as table_name,
-         count(*) as failed_tests
-  from staged_results where not passed group by 1
-),
-outcomes as (
-  select 'benefit_transactions' as table_name, q as quarantined, flagged,
-         case when c + q = 0 then null else cast((2000 * c + (c + q)) // (2 * (c + q)) as double) / 10 end as clean_rate
-  from (select (select count(*) from fact_transactions) as c,
-               (select count(*) from quarantine_transactions) as q,
-               (select count(*) from fact_transactions where len(dq_flags) > 0) as flagged)
-)
-select p.table_name, p.row_count, p.quality_score, coalesce(f.failed_tests, 0) as failed_tests,
-       o.quarantined, o.flagged, o.clean_rate
-from profiles p left join failed f on p.table_name = f.table_name
-left join outcomes o on p.table_name = o.table_name"""
-
-
-RUN_INVARIANTS_SQL = _invariants_sql()
-DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()

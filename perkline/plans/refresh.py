@@ -190,83 +190,3 @@ def run_refresh(
 def stored_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """A table written by a refresh."""
     return TableStore(spark, root).read(f"{layer}.{name}")
-
-
-# Equivalent SQL (DuckDB dialect) for the refresh's status table with block
-# true: the schema gate from the catalog's column types, declared-test
-# failures from the generated test SQL, and skips propagated along DEPENDENCIES.
-_DUCKDB_TYPES = {"string": "VARCHAR", "date": "DATE", "bigint": "BIGINT", "double": "DOUBLE", "timestamp": "TIMESTAMP WITH TIME ZONE"}
-
-_TARGETS = [
-    ("raw", "employees", "employees"),
-    ("raw", "benefit_accounts", "benefit_accounts"),
-    ("raw", "transactions", "benefit_transactions"),
-    ("bronze", "category_benefit_mappings", "category_benefit_mappings"),
-    ("bronze", "stg_employees", "stg_employees"),
-    ("bronze", "stg_benefit_accounts", "stg_benefit_accounts"),
-    ("bronze", "stg_transactions", "stg_transactions"),
-    ("silver", "int_transactions_enriched", "int_transactions_enriched"),
-    ("silver", "quarantine_transactions", "quarantine_transactions"),
-    ("gold", "fact_transactions", "fact_transactions"),
-    ("gold", "dim_employees", "dim_employees"),
-    ("gold", "dim_benefit_programs", "dim_benefit_programs"),
-    ("gold", "dim_merchants", "dim_merchants"),
-]
-
-
-def _refresh_sql() -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-    from perkline.plans.quality import MODEL_TESTS, STAGED_TESTS, _test_sql
-
-    contract = ", ".join(
-        f"('{table}', '{f.name}', '{_DUCKDB_TYPES[f.dataType.simpleString()]}')"
-        for table, c in RAW_CONTRACTS.items()
-        for f in c.fields
-    )
-    tests = "\nunion all\n".join(_test_sql(t) for t in [*STAGED_TESTS, *MODEL_TESTS])
-    raw_of = {v: k for k, v in RAW_TARGETS.items()}
-    test_table = {model: name for model, name in TEST_TABLE.items()}
-
-    ok: dict[str, str] = {}  # target -> SQL boolean: written and passing
-    written: dict[str, str] = {}  # target -> SQL boolean: written
-    for layer, name, _ in _TARGETS:
-        target = f"{layer}.{name}"
-        if layer == "raw":
-            written[target] = "true"
-            ok[target] = f"(select gate_ok from gate where table_name = '{raw_of[name]}')"
-            continue
-        deps = DEPENDENCIES.get(name, [])
-        written[target] = " and ".join(f"({ok[d]})" for d in deps) if deps else "true"
-        # a test against a parent table only runs when that parent was written
-        parents = {t.parent[0] for t in [*STAGED_TESTS, *MODEL_TESTS] if t.table == test_table[name] and t.parent}
-        parent_ok = " and ".join(
-            f"(check_name != 'relationships' or ({written[f'bronze.{p}']}))" for p in sorted(parents)
-        ) or "true"
-        passing = (
-            f"(select count(*) = 0 from test_results where table_name = '{test_table[name]}' "
-            f"and not passed and {parent_ok})"
-        )
-        ok[target] = f"({written[target]}) and {passing}"
-    rows = "\nunion all\n".join(
-        f"select {i} as k, '{layer}' as layer, '{name}' as table_name, "
-        f"case when {written[f'{layer}.{name}']} then 'written' else 'skipped' end as status, "
-        f"case when {written[f'{layer}.{name}']} then (select count(*) from {source}) end as row_count"
-        for i, (layer, name, source) in enumerate(_TARGETS)
-    )
-    return MODEL_TABLES_SQL + f""",
-contract(table_name, column_name, data_type) as (values {contract}),
-gate as (
-  select c.table_name, count(*) filter (where i.column_name is null or i.data_type != c.data_type) = 0 as gate_ok
-  from contract c left join information_schema.columns i
-    on i.table_name = c.table_name and i.column_name = c.column_name
-  group by c.table_name
-),
-test_results as (
-{tests}
-)
-select layer, table_name, status, row_count from (
-{rows}
-) order by k"""
-
-
-BENEFITS_REFRESH_SQL = _refresh_sql()

@@ -264,128 +264,3 @@ def category_mismatch_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         money_sum("amount").alias("total_spend"),
     )
-
-
-# Equivalent SQL (DuckDB dialect) for each report, over the model tables of
-# ``MODEL_TABLES_SQL``. Money is summed as whole cents, like ``money_sum``.
-
-
-def _money(expr: str) -> str:
-    return f"cast(sum(cast(round({expr} * 100) as bigint)) as double) / 100"
-
-
-def _report_sql(body: str) -> str:
-    from perkline.plans.models import MODEL_TABLES_SQL
-
-    return MODEL_TABLES_SQL + body
-
-
-OVERVIEW_KPIS_SQL = _report_sql(
-    f"""select (select count(*) from fact_transactions) as total_transactions,
-       (select {_money('amount')} from fact_transactions) as total_spend,
-       (select count(*) from dim_employees where status = 'active') as active_employees,
-       (select count(*) from dim_benefit_programs) as active_programs"""
-)
-SPENDING_BY_TYPE_SQL = _report_sql(
-    f"""select benefit_type, {_money('amount')} as total_spend, count(*) as transaction_count
-from fact_transactions group by benefit_type order by total_spend desc nulls last"""
-)
-SPENDING_BY_MERCHANT_SQL = _report_sql(
-    f"""select merchant, {_money('amount')} as total_spend, count(*) as transaction_count
-from fact_transactions group by merchant order by total_spend desc nulls last"""
-)
-PROGRAM_UTILIZATION_SQL = _report_sql(
-    f"""select p.program_name, p.benefit_type, p.monthly_allowance,
-       coalesce({_money('f.amount')}, 0.0) as total_spend
-from dim_benefit_programs p left join fact_transactions f on p.benefit_type = f.benefit_type
-group by p.program_name, p.benefit_type, p.monthly_allowance
-order by p.program_name asc nulls last"""
-)
-WORKFORCE_KPIS_SQL = _report_sql(
-    """select count(*) filter (where status = 'active') as active_count,
-       count(*) filter (where status = 'terminated') as terminated_count,
-       cast(round(avg(tenure_days)) as double) as avg_tenure
-from dim_employees"""
-)
-TENURE_REPORT_SQL = _report_sql(
-    """select employee_id, first_name || ' ' || last_name as employee_name, status, tenure_days
-from dim_employees order by tenure_days desc nulls last"""
-)
-EMPLOYEE_SPENDING_SQL = _report_sql(
-    f"""select e.employee_id, e.first_name || ' ' || e.last_name as employee_name, e.status, e.tenure_days,
-       coalesce({_money('f.amount')}, 0.0) as total_spend,
-       count(f.transaction_id) as transaction_count
-from dim_employees e left join fact_transactions f on e.employee_id = f.employee_id
-group by e.employee_id, e.first_name, e.last_name, e.status, e.tenure_days
-order by total_spend desc"""
-)
-QUALITY_KPIS_SQL = _report_sql(
-    """select c as clean_count, q as quarantine_count,
-       case when c + q = 0 then null else cast((2000 * c + (c + q)) // (2 * (c + q)) as double) / 10 end as clean_rate,
-       flagged as flagged_records
-from (select (select count(*) from fact_transactions) as c,
-             (select count(*) from quarantine_transactions) as q,
-             (select count(*) from fact_transactions where len(dq_flags) > 0) as flagged)"""
-)
-QUARANTINE_BY_REASON_SQL = _report_sql(
-    """select rejection_reason, count(*) as record_count from quarantine_transactions
-group by rejection_reason order by record_count desc"""
-)
-QUARANTINE_DETAIL_SQL = _report_sql(
-    """select transaction_id, employee_id, merchant, amount, rejection_reason
-from quarantine_transactions order by transaction_id asc nulls last"""
-)
-FLAGGED_RECORDS_SQL = _report_sql(
-    """select transaction_id, employee_id, merchant, amount, category, benefit_type, dq_flags
-from fact_transactions where len(dq_flags) > 0 order by transaction_id asc nulls last"""
-)
-MONTHLY_SPEND_BY_TYPE_SQL = _report_sql(
-    f"""select cast(date_trunc('month', transaction_timestamp) as date) as month, benefit_type,
-       {_money('amount')} as total_spend, count(*) as transaction_count
-from fact_transactions group by all"""
-)
-ACCOUNT_MONTHLY_SPEND_VS_ALLOWANCE_SQL = _report_sql(
-    f"""select s.benefit_account_id, s.month, s.spend, a.monthly_allowance,
-       s.spend > a.monthly_allowance as over_allowance
-from (select benefit_account_id, cast(date_trunc('month', transaction_timestamp) as date) as month,
-             coalesce({_money('amount')}, 0.0) as spend
-      from fact_transactions where transaction_timestamp is not null group by all) s
-left join (select benefit_account_id,
-                  case when count(distinct monthly_allowance) = 1 then max(monthly_allowance) end as monthly_allowance
-           from stg_benefit_accounts group by benefit_account_id) a
-  on s.benefit_account_id = a.benefit_account_id"""
-)
-QUARANTINE_REASON_BY_MONTH_SQL = _report_sql(
-    f"""select cast(date_trunc('month', transaction_timestamp) as date) as month, rejection_reason,
-       count(*) as record_count, {_money('amount')} as amount_total
-from quarantine_transactions group by all"""
-)
-DAILY_TRANSACTION_VOLUME_SQL = _report_sql(
-    f"""select cast(transaction_timestamp as date) as day, count(*) as transaction_count,
-       {_money('amount')} as total_spend, count(distinct employee_id) as distinct_employees
-from fact_transactions where transaction_timestamp is not null group by all"""
-)
-EMPLOYEE_MONTHLY_SPEND_SQL = _report_sql(
-    f"""select employee_id, cast(date_trunc('month', transaction_timestamp) as date) as month,
-       {_money('amount')} as total_spend, count(*) as transaction_count
-from fact_transactions where transaction_timestamp is not null group by all"""
-)
-ACCOUNT_SPENDING_SQL = _report_sql(
-    f"""select benefit_account_id,
-       case when count(distinct benefit_type) + max(case when benefit_type is null then 1 else 0 end) <= 1
-            then max(benefit_type) end as benefit_type,
-       case when count(distinct program_name) + max(case when program_name is null then 1 else 0 end) <= 1
-            then max(program_name) end as program_name,
-       {_money('amount')} as total_spend, count(*) as transaction_count,
-       min(transaction_timestamp) as first_purchase, max(transaction_timestamp) as last_purchase
-from fact_transactions group by benefit_account_id"""
-)
-TERMINATED_EMPLOYEE_SPEND_SQL = _report_sql(
-    f"""select employee_id, count(*) as rejected_count, {_money('amount')} as rejected_spend,
-       min(transaction_timestamp) as first_rejected, max(transaction_timestamp) as last_rejected
-from quarantine_transactions where rejection_reason = 'terminated_employee' group by employee_id"""
-)
-CATEGORY_MISMATCH_SUMMARY_SQL = _report_sql(
-    f"""select benefit_type, category, count(*) as row_count, {_money('amount')} as total_spend
-from fact_transactions where list_contains(dq_flags, 'category_mismatch') group by all"""
-)

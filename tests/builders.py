@@ -79,3 +79,30 @@ def golden(spark: SparkSession):
         ],
     )
     return emp, acc, tx, mappings(spark)
+
+
+def report_tables(spark: SparkSession, folder: str) -> str:
+    """The golden rows and the awkward ones below, stored as a folder of tables."""
+    emp, acc, tx, maps = golden(spark)
+    emp = emp.unionByName(employees(spark, [("E005", "Eli", "Roth", None, dt.date(2024, 1, 2), " On_Leave ")]))
+    acc = acc.unionByName(accounts(spark, [("BA1006", "E002", " Meals ", "Lunch Club", 20, None)]))
+    more = [
+        # A copy, a second month, a category that does not fit, and one without amount and category.
+        ("T90001", "E001", "BA1001", "Gym One", 35.00, ts("2024-01-05T10:00:00"), "gym"),
+        ("T90008", "E003", "BA1005", "Course Hub", 150.10, ts("2023-12-31T23:30:00"), " Education "),
+        ("T90009", "E002", "BA1006", "corner cafe", 20.10, ts("2024-01-07T23:59:00"), "travel"),
+        ("T90010", "E001", "BA1001", "Gym One", None, ts("2024-01-09T08:00:00"), None),
+        # An unknown spender, an unknown account, and a refund that takes an accepted purchase with it.
+        ("T90011", "E999", "BA1001", "Gym One", 5.00, ts("2024-01-12T08:00:00"), "gym"),
+        ("T90012", "E001", "BA9999", None, 6.00, ts("2024-01-12T09:00:00"), "gym"),
+        ("T90004", "E003", "BA1005", "Course Hub", -79.99, ts("2024-01-13T09:00:00"), "education"),
+    ]
+    tables = {
+        "employees": emp,
+        "benefit_accounts": acc,
+        "benefit_transactions": tx.unionByName(transactions(spark, more)),
+        "category_benefit_mappings": maps,
+    }
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder

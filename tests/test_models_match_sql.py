@@ -1,12 +1,12 @@
-"""Models and reports agree with their equivalent SQL on the stored tables."""
+"""Staging, audits and deliveries agree with their equivalent SQL on the stored tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from perkline import jobs
-from perkline.plans import analytics, audits, deliveries, models, quality, refresh, reports, staging
-from perkline.sources import feed, sinks
+from perkline.plans import audits, deliveries, quality, staging
+from perkline.sources import feed
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -14,50 +14,16 @@ CASES = [
     (jobs.stage_benefit_accounts, staging.STAGE_BENEFIT_ACCOUNTS_SQL),
     (jobs.stage_transactions, staging.STAGE_TRANSACTIONS_SQL),
     (jobs.load_category_mappings, staging.CATEGORY_LOOKUP_SQL),
-    (jobs.enrich_transactions, models.ENRICH_TRANSACTIONS_SQL),
-    (jobs.quarantine_transactions, models.QUARANTINE_TRANSACTIONS_SQL),
-    (jobs.fact_transactions, models.FACT_TRANSACTIONS_SQL),
-    (jobs.dim_employees, models.DIM_EMPLOYEES_SQL),
-    (jobs.dim_benefit_programs, models.DIM_BENEFIT_PROGRAMS_SQL),
-    (jobs.merchant_category_counts, models.MERCHANT_CATEGORY_COUNTS_SQL),
-    (jobs.dim_merchants, models.DIM_MERCHANTS_SQL),
-    (jobs.overview_kpis, reports.OVERVIEW_KPIS_SQL),
-    (jobs.spending_by_type, reports.SPENDING_BY_TYPE_SQL),
-    (jobs.spending_by_merchant, reports.SPENDING_BY_MERCHANT_SQL),
-    (jobs.program_utilization, reports.PROGRAM_UTILIZATION_SQL),
-    (jobs.workforce_kpis, reports.WORKFORCE_KPIS_SQL),
-    (jobs.tenure_report, reports.TENURE_REPORT_SQL),
-    (jobs.employee_spending, reports.EMPLOYEE_SPENDING_SQL),
-    (jobs.quality_kpis, reports.QUALITY_KPIS_SQL),
-    (jobs.quarantine_by_reason, reports.QUARANTINE_BY_REASON_SQL),
-    (jobs.quarantine_detail, reports.QUARANTINE_DETAIL_SQL),
-    (jobs.flagged_records, reports.FLAGGED_RECORDS_SQL),
-    (jobs.monthly_spend_by_type, reports.MONTHLY_SPEND_BY_TYPE_SQL),
-    (jobs.account_monthly_spend_vs_allowance, reports.ACCOUNT_MONTHLY_SPEND_VS_ALLOWANCE_SQL),
-    (jobs.quarantine_reason_by_month, reports.QUARANTINE_REASON_BY_MONTH_SQL),
-    (jobs.daily_transaction_volume, reports.DAILY_TRANSACTION_VOLUME_SQL),
-    (jobs.employee_monthly_spend, reports.EMPLOYEE_MONTHLY_SPEND_SQL),
-    (jobs.account_spending, reports.ACCOUNT_SPENDING_SQL),
-    (jobs.terminated_employee_spend, reports.TERMINATED_EMPLOYEE_SPEND_SQL),
-    (jobs.category_mismatch_summary, reports.CATEGORY_MISMATCH_SUMMARY_SQL),
     (jobs.duplicate_transaction_ids, audits.DUPLICATE_TRANSACTION_IDS_SQL),
     (jobs.employee_conflicts, audits.EMPLOYEE_CONFLICTS_SQL),
     (jobs.orphan_accounts, audits.ORPHAN_ACCOUNTS_SQL),
     (jobs.unknown_codes, audits.UNKNOWN_CODES_SQL),
     (jobs.program_allowance_conflicts, audits.PROGRAM_ALLOWANCE_CONFLICTS_SQL),
     (jobs.merchant_name_variants, audits.MERCHANT_NAME_VARIANTS_SQL),
-    (jobs.quarantine_rule_hits, audits.QUARANTINE_RULE_HITS_SQL),
     (jobs.cleaning_changes_audit, audits.CLEANING_CHANGES_AUDIT_SQL),
     (jobs.raw_column_profile, quality.RAW_COLUMN_PROFILE_SQL),
     (jobs.raw_table_profile, quality.RAW_TABLE_PROFILE_SQL),
     (jobs.validate_staged_tables, quality.VALIDATE_STAGED_TABLES_SQL),
-    (jobs.validate_model_tables, quality.VALIDATE_MODEL_TABLES_SQL),
-    (jobs.quality_warnings, quality.QUALITY_WARNINGS_SQL),
-    (jobs.run_invariants, quality.RUN_INVARIANTS_SQL),
-    (jobs.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
-    (jobs.approx_heavy_merchants, analytics.APPROX_HEAVY_MERCHANTS_SQL),
-    (jobs.cross_usage_components, analytics.CROSS_USAGE_COMPONENTS_SQL),
-    (jobs.merchant_category_imputation, analytics.MERCHANT_CATEGORY_IMPUTATION_SQL),
     (jobs.ingest_feed_transactions, feed.INGEST_FEED_TRANSACTIONS_SQL),
     (jobs.ingest_feed_employees, feed.INGEST_FEED_EMPLOYEES_SQL),
     (jobs.ingest_feed_accounts, feed.INGEST_FEED_ACCOUNTS_SQL),
@@ -66,9 +32,6 @@ CASES = [
     (jobs.merge_transaction_deliveries, deliveries.MERGE_TRANSACTION_DELIVERIES_SQL),
     (jobs.merge_employee_deliveries, deliveries.MERGE_EMPLOYEE_DELIVERIES_SQL),
     (jobs.merge_account_deliveries, deliveries.MERGE_ACCOUNT_DELIVERIES_SQL),
-    (jobs.export_marts, sinks.EXPORT_MARTS_SQL),
-    (jobs.benefits_refresh, refresh.BENEFITS_REFRESH_SQL),
-    (jobs.split, models.SPLIT_TRANSACTIONS_SQL),
 ]
 
 

@@ -29,6 +29,9 @@ from perkline.llm.word_hashes import blocks
 WORD = r"\p{L}+"
 #: Learning takes longer words in parts.
 LONGEST = 39
+#: How much less likely, in nats a letter, a text may be than the middle one of its language.
+#: Unseen words cost about 2; texts in related languages that were not learned lie 5 below.
+MARGIN = 3.5
 SAMPLE, ROUNDS, BLOCK_BYTES = 2_000, 2, 2_000_000
 
 
@@ -95,7 +98,11 @@ def train(labelled: DataFrame, path: str | None = None, sample: int = SAMPLE, ro
 
 
 def predict(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row, from its text alone."""
+    """``doc_id``, ``lang_pred``, ``score`` and ``fit`` of every row, from its text alone.
+
+    ``fit`` is the log-probability in the predicted language for each letter. Unlike the score,
+    it tells a text of that language from one of a language that the model doesn't know.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = regex.compile(WORD)
@@ -108,7 +115,7 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
                     words = letters.findall(text.lower()) if text and model.languages else []
                     found += [numbers.setdefault(w, len(numbers)) for w in words]
                     text_of.append(len(words))
-                names, scores = ["und"] * len(text_of), np.zeros(len(text_of))
+                names, scores, fits = ["und"] * len(text_of), np.zeros(len(text_of)), np.zeros(len(text_of))
                 if found:
                     lattice = lattice_of(list(numbers), model.path)
                     logs = np.log(np.maximum(lattice.forward(model.probabilities)[lattice.last], 1e-300))
@@ -116,18 +123,33 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
                     sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[found], axis=0)])
                     bounds = np.concatenate([[0], np.cumsum(text_of)])
                     total = sums[bounds[1:]] - sums[bounds[:-1]]
+                    letters_of = np.fromiter(map(len, numbers), np.int64, len(numbers))
+                    n_letters = np.diff(np.concatenate([[0], np.cumsum(letters_of[found])])[bounds])
+                    fits = total.max(axis=1) / np.maximum(n_letters, 1)
                     shares = np.exp(total - total.max(axis=1, keepdims=True))
                     shares /= shares.sum(axis=1, keepdims=True)
                     best = shares.argmax(axis=1)
                     names = [model.languages[b] if n else "und" for b, n in zip(best, text_of)]
                     scores = np.where(np.array(text_of) > 0, shares.max(axis=1), 0.0)
-                columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+                columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(fits)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "fit"])
 
-    schema = "doc_id long, lang_pred string, score double"
+    schema = "doc_id long, lang_pred string, score double, fit double"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
+def explained(found: DataFrame, labelled: DataFrame, margin: float = MARGIN) -> DataFrame:
+    """Rows of ``predict`` whose text the predicted language explains.
+
+    Each language's bar lies ``margin`` below the median fit of the ``labelled`` documents
+    (``doc_id``, ``lang``) in it.
+    """
+    known = found.join(labelled.select("doc_id", F.col("lang").alias("lang_pred")), ["doc_id", "lang_pred"])
+    bars = known.groupBy("lang_pred").agg((F.percentile_approx("fit", 0.5) - margin).alias("bar"))
+    # One row for each language.
+    return found.join(F.broadcast(bars), "lang_pred").where(F.col("fit") >= F.col("bar")).select(*found.columns)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A quarter of all ids that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

@@ -158,6 +158,18 @@ def test_languages_are_told_apart(spark):
     assert language_id.learn_and_predict(df.limit(0)).count() == 0
 
 
+def test_pipeline_rejects_languages_that_were_not_learned(spark):
+    # Made up for the test: learned words, the same with a few new ones, and Polish.
+    known = ["the house by the river", "die schule ist nicht weit"]
+    rows = [(i, " ".join([known[i % 2]] * 9), ["en", "de"][i % 2]) for i in range(40)]
+    polish = "Wczoraj wieczorem poszliśmy razem do kina, żeby zobaczyć nowy film o podróżach przez góry i lasy."
+    rows += [(50, "the house by the old river and its garden " * 3, None), (51, polish, None), (52, None, "en"), (53, "12", "en")]
+    df = spark.createDataFrame([(*r, None, 5) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, df, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(40), 50]
+    assert kept.columns == df.columns
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>T</title></head><body class="menu-open"><ul class="nav"><li><a href=x>Home</a></ul>
     <div class="cookie-notice"><p>We use cookies</p></div><div><article><h1>Head&amp;line</h1><p>First <b>bold

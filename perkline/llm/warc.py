@@ -12,11 +12,16 @@ name of its own; the table of written files lists only those of finished tasks,
 repeated task leaves no double records. Folders are opened through Arrow's file systems.
 
 A null page is an empty one. Rows that share a ``page_id`` are separate records.
+
+Archives of other writers can be read too: records that hold no page are passed over, a
+missing digest or length is taken from the content, and records not named after a page have
+a null ``page_id``.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -45,7 +50,7 @@ SCHEMA = pa.schema(
 )
 
 
-def record(page_id: int, url: str | None, page: str | None, original: int | None) -> bytes:
+def record(page_id: int, url: str | None, page: str | None, original: int | None, date: str) -> bytes:
     """One gzip member with the page's record; ``original`` is the page that a revisit names."""
     payload = (page or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -53,6 +58,7 @@ def record(page_id: int, url: str | None, page: str | None, original: int | None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if original is None else b"")
     header = ["WARC/1.1", f"WARC-Type: {RESPONSE if original is None else REVISIT}", f"WARC-Record-ID: <urn:page:{page_id}>"]
+    header.append(f"WARC-Date: {date}")
     if url is not None:
         header.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
     if original is not None:
@@ -73,8 +79,12 @@ def with_originals(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFram
     return joined.select("page_id", "url", "html", F.when(F.col("page_id") < F.col("last"), F.col("last")).alias("original"))
 
 
-def write(pages: DataFrame, folder: str) -> DataFrame:
-    """Write a record per page below ``folder``; returns ``path`` and ``length`` of each archive."""
+def write(pages: DataFrame, folder: str, crawled: dt.datetime | None = None) -> DataFrame:
+    """Write a record per page below ``folder``; returns ``path`` and ``length`` of each archive.
+
+    ``crawled`` dates all records; without it they have the time of writing.
+    """
+    date = (crawled or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -83,7 +93,7 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 for row in zip(*(c.to_pylist() for c in batch.columns)):
-                    length += out.write(record(*row))
+                    length += out.write(record(*row, date))
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([length])], ["path", "length"])
 
     return stored(with_originals(pages).mapInArrow(archive, "path string, length long"), "archives")
@@ -129,19 +139,36 @@ def members(source: pa.NativeFile, start: int, end: int, size: int) -> Iterator[
 
 
 def page_number(name: str | None) -> int | None:
-    return None if name is None else int(name.removeprefix("<urn:page:").removesuffix(">"))
+    """The page that a record's name stands for, if it does."""
+    number = (name or "").strip("<>").removeprefix("urn:page:")
+    return int(number) if number.removeprefix("-").isdecimal() else None
+
+
+def named_fields(lines: list[str]) -> dict[str, str]:
+    """Header fields by their names in lower case."""
+    pairs = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
-def fields(text: bytes) -> tuple:
-    """A record's values in the order of ``FIELDS``."""
+def fields(text: bytes) -> tuple | None:
+    """A record's values in the order of ``FIELDS``; None for a record that holds no page."""
     head, _, block = text.partition(b"\r\n\r\n")
-    named = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(named["Content-Length"])].partition(b"\r\n\r\n")
-    length = next(int(x[16:]) for x in http.split(b"\r\n") if x.startswith(b"Content-Length: "))
-    digest = base64.b32decode(named["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    named = named_fields(head.decode("utf-8", "replace").split("\r\n")[1:])
+    kind = named.get("warc-type")
+    if kind not in (RESPONSE, REVISIT):
+        return None
+    http, _, payload = block[: int(named.get("content-length", len(block)))].partition(b"\r\n\r\n")
+    whole = kind == RESPONSE
+    told = named_fields(http.decode("latin-1").split("\r\n")[1:]).get("content-length")
+    length = len(payload) if whole else int(told) if told else None
+    method, _, digest = named.get("warc-payload-digest", "").partition(":")
+    if method.lower() == "sha1" and len(digest) == 32:
+        digest = base64.b32decode(digest).hex()
+    else:
+        digest = hashlib.sha1(payload).hexdigest() if whole else None
     return (
-        page_number(named["WARC-Record-ID"]), named.get("WARC-Target-URI"), named["WARC-Type"], length, digest,
-        page_number(named.get("WARC-Refers-To")), payload if named["WARC-Type"] == RESPONSE else None,
+        page_number(named.get("warc-record-id")), named.get("warc-target-uri"), kind, length, digest,
+        page_number(named.get("warc-refers-to")), payload if whole else None,
     )
 
 
@@ -162,7 +189,10 @@ def read(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                 with store.open_input_file(name) as source:
                     rows, held = [], 0
                     for text in members(source, start, min(start + split_bytes, length), length):
-                        rows.append(fields(text))
+                        row = fields(text)
+                        if row is None:
+                            continue
+                        rows.append(row)
                         held += len(text)
                         if held > 8 * CHUNK:
                             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SCHEMA.types)], FIELDS)

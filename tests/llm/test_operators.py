@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -224,6 +225,31 @@ def test_archives_are_read_back_from_any_range(spark, tmp_path, split_bytes):
         assert got[i]["payload"] == (None if i == 1 else (page or "").encode())
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # Made up for the test: a crawler's records, with and without digest and length.
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hello"
+    told = [
+        ("warcinfo", "software: crawler\r\n", ""),
+        ("request", "GET / HTTP/1.1\r\n\r\n", ""),
+        ("response", http, ""),
+        ("revisit", "HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To: <urn:uuid:1>\r\n"),
+    ]
+    data = b"".join(
+        gzip.compress(
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nwarc-target-uri: http://a:80/\r\n"
+            f"{more}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+        )
+        for i, (kind, block, more) in enumerate(told)
+    )
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    files = spark.createDataFrame([(f"file://{tmp_path}/crawl.warc.gz", len(data))], "path string, length long")
+    digest = hashlib.sha1(b"<p>Hello").hexdigest()
+    assert sorted(map(tuple, warc.read(files, 100).collect()), key=lambda r: r[2]) == [
+        (None, "http://a:80/", "response", 8, digest, None, b"<p>Hello"),
+        (None, "http://a:80/", "revisit", None, None, None, None),
+    ]
+
+
 def test_licences_are_found_where_they_stand(spark):
     texts = [*ODD, f"{prose(1, 40)}\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.\nmore", prose(2, 50)]
     got = by_id(license_scan.scan(documents(spark, texts * 3).where("doc_id < 10")))

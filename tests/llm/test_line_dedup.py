@@ -1,9 +1,9 @@
 """Repeated lines against a comparison of every line with all lines before it."""
 
 import random
+from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from perkline.llm import line_dedup, similar_sets
 
@@ -50,10 +50,26 @@ def made_up_texts(seed: int) -> list[str | None]:
 def test_no_repeated_line_is_missed(spark, monkeypatch, crowded):
     monkeypatch.setattr(similar_sets, "CROWDED", crowded)
     texts = made_up_texts(crowded)
+    gone = compared_with_all(texts)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = line_dedup.repeated_lines(rows).select("doc_id", F.col("line").cast("int")).collect()
-    assert {tuple(r) for r in found} == compared_with_all(texts)
-    assert len(found) == len({tuple(r) for r in found})
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(rows).collect()}
+    for doc_id, text in enumerate(texts):
+        left = None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if (doc_id, at) not in gone)
+        assert got[doc_id] == (left, sum(d == doc_id for d, _ in gone))
+    assert len(got) == len(texts)
+
+
+def test_rows_without_or_with_the_same_id(spark):
+    # Made up for the test: repeated rows, rows without an id and columns with names that the operator uses.
+    line = "a line that stands in more than one of these rows"
+    rows = [(None, line, 7, 1), (None, None, 7, 1), (3, line + "\nown words here", 7, 1), (4, "twice\ntwice", 7, 1), (4, "twice\ntwice", 7, 1)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, line int")
+    got = Counter((r["doc_id"], r["text"], r["line"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(made).collect())
+    assert got == {(None, line, 1, 0): 1, (None, None, 1, 0): 1, (3, "own words here", 1, 1): 1, (4, "twice", 1, 1): 2}
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_lines_without_spaces_are_compared_by_characters(spark):

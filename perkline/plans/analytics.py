@@ -166,6 +166,13 @@ def _zscore(value: Column, mean: Column, std: Column) -> Column:
     return F.when(std > 0, (value - mean) / std).otherwise(F.lit(0.0))
 
 
+def _with_history(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """Join grouped statistics back to ``rows``; NULL keys match each other, as they do in a grouping."""
+    history = history.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(history, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
 def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
     """Score accepted transactions for unusual amount, merchant or hour.
 
@@ -176,7 +183,8 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
     * ``hour_share``: share of the benefit type's transactions in this UTC hour.
 
     ``anomaly_score`` is the largest absolute z-score plus penalties for a
-    merchant seen in under 5% and an hour seen in under 1% of the history.
+    merchant seen in under 5% and an hour seen in under 1% of the history. Rows
+    without a merchant count as one merchant.
     History statistics are grouped aggregates joined back on their keys, never
     windows over a whole employee or type, so a dominant key is not sorted in
     one task.
@@ -190,7 +198,9 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
         F.hour("transaction_timestamp").alias("hour"),
     )
     by_type = base.groupBy("benefit_type").agg(
-        F.avg("amount").alias("_type_mean"), F.stddev_pop("amount").alias("_type_std")
+        F.avg("amount").alias("_type_mean"),
+        F.stddev_pop("amount").alias("_type_std"),
+        F.count(F.lit(1)).alias("_type_n"),
     )
     by_emp = base.groupBy("employee_id").agg(
         F.avg("amount").alias("_emp_mean"),
@@ -199,14 +209,10 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
     )
     emp_merchant = base.groupBy("employee_id", "merchant").agg(F.count(F.lit(1)).alias("_em_n"))
     type_hour = base.groupBy("benefit_type", "hour").agg(F.count(F.lit(1)).alias("_th_n"))
-    type_n = base.groupBy("benefit_type").agg(F.count(F.lit(1)).alias("_type_n"))
-    j = (
-        base.join(by_type, on="benefit_type", how="left")
-        .join(type_n, on="benefit_type", how="left")
-        .join(by_emp, on="employee_id", how="left")
-        .join(emp_merchant, on=["employee_id", "merchant"], how="left")
-        .join(type_hour, on=["benefit_type", "hour"], how="left")
-    )
+    j = _with_history(base, by_type, ["benefit_type"])
+    j = _with_history(j, by_emp, ["employee_id"])
+    j = _with_history(j, emp_merchant, ["employee_id", "merchant"])
+    j = _with_history(j, type_hour, ["benefit_type", "hour"])
     scored = j.select(
         "transaction_id",
         "employee_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,18 @@ def test_anomaly_scores_cover_every_fact_row(spark, small_dir):
     scores = an.transaction_anomaly_scores(fact)
     assert scores.count() == fact.count()
     assert scores.where("anomaly_score is null or anomaly_score < 0").count() == 0
+
+
+def test_anomaly_scores_of_rows_worked_out_by_hand(spark):
+    noon = datetime(2024, 5, 1, 12)
+    rows = [(i, "E1", "MEALS", "Cafe", 10.0, noon) for i in range(24)] + [(24, "E1", "MEALS", None, 10.0, noon)]
+    rows += [(25, "E2", "TRAVEL", None, 1.0, noon), (26, "E2", "TRAVEL", None, 3.0, noon)]
+    fact = spark.createDataFrame(
+        rows, "transaction_id int, employee_id string, benefit_type string, merchant string, amount double, transaction_timestamp timestamp"
+    )
+    got = {r["transaction_id"]: r for r in an.transaction_anomaly_scores(fact).collect()}
+    assert len(got) == 27
+    assert [got[i]["anomaly_score"] for i in (0, 24, 25, 26)] == [0.0, 1.0, 1.0, 1.0]
+    assert [got[i]["merchant_share"] for i in (0, 24, 25)] == [24 / 25, 1 / 25, 1.0]
+    assert [got[i]["amount_z_type"] for i in (24, 25, 26)] == [0.0, -1.0, 1.0]
+    assert all(r["hour_share"] == 1.0 for r in got.values())

@@ -9,8 +9,8 @@ least ``percent`` per cent of the union.
 Similar sets share a token among their first few, so only those are listed
 (``prefixes``). Any common order gives right results; putting frequent tokens last keeps
 passages that thousands of texts share out of the prefixes. ``outstanding`` finds them
-from counts in 262,144 bins over all sets, ``rarest_first`` from the crowded lists of a
-first index. Distinct texts are taken as distinct hashes.
+from counts in 262,144 bins over all sets; the crowded lists of a first index tell them
+as well. Distinct texts are taken as distinct hashes.
 
 Arrays are opened with the ``outer`` functions and empty ones dropped afterwards. The
 plain functions make Spark test the array for emptiness below the projection that
@@ -72,37 +72,6 @@ def repeated_tokens(entries: DataFrame) -> DataFrame:
     return entries.groupBy("token").count().where("count > 1")
 
 
-def rarest_first(sets: DataFrame, sets_of, percent: int) -> DataFrame:
-    """Index entries of ``sets`` (index prefixes in ascending order) after moving frequent tokens to the end.
-
-    Only sets that meet in lists of more than ``CROWDED`` have anything to move. Their
-    tokens are counted in full (``sets_of`` returns whole sets for a table of keys), the
-    ``MOST_FREQUENT`` commonest go last in the common order, and every set that lists one
-    of them gets a new prefix. All others keep theirs, which the new order leaves as it is.
-    Entries of tokens that nothing else lists are left out.
-    """
-    entries = listed(sets)
-    counted = stored(repeated_tokens(entries), "counted")
-    shared = stored(entries.join(side(counted.select("token"), 2_000_000), "token"), "repeated")
-    crowded = stored(counted.where(F.col("count") > CROWDED).select("token"), "crowded")
-    if crowded.isEmpty():
-        return shared
-    met = stored(shared.join(side(crowded), "token", "left_semi").select(*KEYS).distinct(), "met")
-    whole = stored(sets_of(met), "whole")
-    counts = repeated_tokens(whole.select(F.explode_outer("tokens").alias("token")))
-    top = counts.where(F.col("count") > CROWDED).orderBy(F.desc("count"), "token").limit(MOST_FREQUENT)
-    frequent = [r["token"] for r in top.collect()]
-    late = sets.sparkSession.createDataFrame([(t,) for t in frequent], "token long")
-    others = entries.join(F.broadcast(late), "token", "left_semi").select(*KEYS).distinct()
-    others = stored(others.join(side(met), KEYS, "left_anti"), "others")
-    whole = whole.unionByName(sets_of(others))
-    moved = stored(listed(prefixes(ordered_sets(whole.withColumnRenamed("tokens", "hashes"), frequent), percent)), "moved")
-    keys = stored(met.unionByName(others), "moved_keys")
-    stay = entries.join(side(keys), KEYS, "left_anti")
-    tokens = stored(moved.select("token").unionByName(counted.select("token")).distinct(), "tokens")
-    return stay.join(side(tokens, 2_000_000), "token").unionByName(moved.select("token", *[c for c in stay.columns if c != "token"]))
-
-
 def listed(sets: DataFrame) -> DataFrame:
     """Index entries ``token``, ``at`` (its place in the set), keys, ``n`` and ``same``."""
     entries = F.posexplode_outer("tokens").alias("at", "token")

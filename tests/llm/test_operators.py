@@ -273,6 +273,15 @@ def test_licences_are_found_in_their_usual_wording_and_line_breaks(spark):
     assert [got[i]["licenses"] for i in range(len(texts))] == [*told.values(), *[[]] * 60]
 
 
+def test_every_phrase_of_a_line_is_looked_at(spark):
+    # Made up for the test: a mention before the statement on one line, and a notice with a word or two on each line.
+    mention, grant = "An essay on the history of the MIT License and its critics.", "This project is licensed under the MIT License - see the LICENSE file for details"
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    texts = [f"{mention} {prose(1, 30)} {grant}", f"{mention} {prose(2, 30)} {mention}", notice.replace(" ", "\n")] + [prose(100 + i, 60) for i in range(60)]
+    got = by_id(license_scan.scan(documents(spark, texts)))
+    assert [(got[i]["licenses"], got[i]["n_license_lines"]) for i in range(3)] == [(["mit"], 1), ([], 0), (["bsd"], 1)]
+
+
 def test_stored_conversations_and_documents_have_a_row_each(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     stored = spark.read.parquet(f"{odd}/documents.parquet")

@@ -34,6 +34,8 @@ from perkline.operators.graph import connected_components
 
 WIDTH, PERCENT = 4, 85
 BLOCK = 8
+#: Frequent shingles stand in so many of the documents counted, one in ``SHARE`` of all.
+SEEN, SHARE, MOST_FREQUENT = 3, 16, 200_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -48,16 +50,15 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(own >> np.uint64(2)).astype(np.int64)
 
 
-def document_sets(documents: DataFrame, width: int, bins: list[int], percent: int | None = None) -> DataFrame:
-    """Ordered shingle sets of all texts; with ``percent``, ``tokens`` holds only each set's index prefix."""
-    frequent = np.zeros(ss.BINS, bool)
-    frequent[bins] = True
+def document_sets(documents: DataFrame, width: int, frequent: np.ndarray, percent: int | None = None) -> DataFrame:
+    """Shingle sets of all texts, ``frequent`` ones last; with ``percent``, ``tokens`` holds only each set's index prefix."""
+    known = np.append(frequent, ss.FREQUENT)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, same = [], [], []
             for tokens in shingle_sets(batch.column(1), width):
-                late = frequent[tokens & (ss.BINS - 1)]
+                late = known[np.searchsorted(known, tokens)] == tokens
                 tokens = np.concatenate([tokens[~late], tokens[late] + ss.FREQUENT])
                 n = len(tokens)
                 sizes.append(n)
@@ -74,19 +75,21 @@ def document_sets(documents: DataFrame, width: int, bins: list[int], percent: in
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
-def frequent_bins(documents: DataFrame, width: int) -> list[int]:
-    """Bins of outstandingly frequent shingles over all texts."""
+def frequent_shingles(documents: DataFrame, width: int) -> np.ndarray:
+    """Shingles that a hundred documents or more are likely to share, found in every ``SHARE``-th document.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(ss.BINS, np.int64)
+    They only decide the common order, so one that is missed costs time but no link.
+    """
+
+    def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens in shingle_sets(batch.column(0), width):
-                np.add.at(counts, tokens & (ss.BINS - 1), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "n"])
+            tokens = np.concatenate([np.zeros(0, np.int64), *shingle_sets(batch.column(0), width)])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens)], ["token"])
 
-    counted = documents.select("text").mapInArrow(count, "bin long, n long")
-    return ss.outstanding(counted.groupBy("bin").agg(F.sum("n").alias("n")), ss.BINS)
+    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARE)) == 0).select("text")
+    counts = some.mapInArrow(all_of, "token long").groupBy("token").count().where(F.col("count") >= SEEN)
+    top = counts.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).select("token").toArrow()
+    return np.sort(top.column(0).to_numpy())
 
 
 def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -127,25 +130,25 @@ def remaining_pairs(entries: DataFrame, answers: DataFrame, parts: DataFrame, pe
     answered = F.coalesce(a["head"] == b["doc_id"], F.lit(False)) | F.coalesce(b["head"] == a["doc_id"], F.lit(False))
     pairs = pairs.where(ss.may_match(a, b, percent) & ~answered & (room >= ss.needed(a["n"], b["n"], percent)))
     short = lambda s: F.struct(*[s[k] for k in ("doc_id", "line", "n", "same")])
-    return stored(pairs.select(short(a).alias("a"), short(b).alias("b")).distinct(), "pairs")
+    return ss.meeting_enough(pairs.select(short(a).alias("a"), short(b).alias("b")), percent)
 
 
 def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest linked ``doc_id``) of every document."""
-    bins = frequent_bins(documents, width)
-    entries = ss.shared_entries(ss.listed(document_sets(documents, width, bins, percent)))
+    frequent = frequent_shingles(documents, width)
+    entries = ss.shared_entries(ss.listed(document_sets(documents, width, frequent, percent)))
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = documents.join(side(keys.select("doc_id")), "doc_id", "left_semi")
-        return document_sets(wanted, width, bins)
+        return document_sets(wanted, width, frequent)
 
     edge = lambda found: found.where(ss.similar(percent)).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
     # One pass for what all documents need: their sizes, and which are copies.
-    sizes = stored(document_sets(documents, width, bins, 100).drop("tokens"), "sizes")
+    sizes = stored(document_sets(documents, width, frequent, 100).drop("tokens"), "sizes")
     copies = stored(ss.exact_copies(sizes).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")), "copies")
     answers = ss.overlaps(ss.best_heads(entries, percent), sets_of)
     parts = stored(connected_components(edge(answers).unionByName(copies)), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-    rest = ss.sharing_enough(remaining_pairs(entries, answers, parts, percent), entries, percent)
+    rest = remaining_pairs(entries, answers, parts, percent)
     if not rest.isEmpty():
         links = edge(ss.overlaps(rest, sets_of)).unionByName(parts.select(F.col("doc_id").alias("src"), F.col("part").alias("dst")))
         parts = stored(connected_components(links), "parts").select(F.col("node").alias("doc_id"), F.col("component").alias("part"))

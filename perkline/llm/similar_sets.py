@@ -8,9 +8,8 @@ least ``percent`` per cent of the union.
 
 Similar sets share a token among their first few, so only those are listed
 (``prefixes``). Any common order gives right results; putting frequent tokens last keeps
-passages that thousands of texts share out of the prefixes. ``outstanding`` finds them
-from counts in 262,144 bins over all sets; the crowded lists of a first index tell them
-as well. Distinct texts are taken as distinct hashes.
+passages that many texts share out of the prefixes. Counts over a part of the texts tell
+them, or the crowded lists of a first index. Distinct texts are taken as distinct hashes.
 
 Arrays are opened with the ``outer`` functions and empty ones dropped afterwards. The
 plain functions make Spark test the array for emptiness below the projection that
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 
 from perkline.llm.tables import side, stored
 
-BINS = 1 << 18
 FREQUENT = 1 << 62
 #: Lists of more entries are shortened by moving frequent tokens to the end of the common order.
 CROWDED, MOST_FREQUENT = 100, 5_000
@@ -45,14 +43,6 @@ def shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("hashes", runs).withColumn("hashes", F.sort_array(F.array_distinct("hashes"))).drop("words")
 
 
-def outstanding(counts: DataFrame, most: int = 5_000) -> list[int]:
-    """Of at most ``BINS`` counted bins (``bin``, ``n``), those far above the mean, ``most`` at most."""
-    counted = counts.collect()
-    mean = sum(r["n"] for r in counted) / BINS
-    over = sorted((r["n"], r["bin"]) for r in counted if r["n"] > mean + 8 * mean**0.5 + 8)
-    return sorted(b for _, b in over[-most:])
-
-
 def ordered_sets(hashes: DataFrame, frequent: list[int] = ()) -> DataFrame:
     """Sets with their tokens in the common order (ascending, ``frequent`` ones last), from ``doc_id``, ``line``, ``same`` and ``hashes``."""
     tokens = F.col("hashes")
@@ -160,18 +150,32 @@ def best_heads(entries: DataFrame, percent: int) -> DataFrame:
     return sharing_enough(pairs.select("best.a", "b"), entries, percent)
 
 
-def sharing_enough(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose indexed tokens have enough in common.
+def rest(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How much two sets may share beyond what is indexed of both.
 
     Of two sets, take the one whose indexed part ends first in the common order. What it
-    shares with the other is found in both indexed parts, or lies in its unindexed rest.
+    shares with the other is found in both indexed parts, or lies in its unindexed rest,
+    which is as long as the smallest intersection with any partner, less one.
+    """
+    return F.greatest(*[F.ceil(n * percent / 100) - 1 for n in (n_a, n_b)])
+
+
+def meeting_enough(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs from ``met``, a row for each list in which sets ``a`` and ``b`` meet, that meet often enough.
+
+    Similar sets pass the filters in every list they share, so the rows of a pair are its common indexed tokens.
     """
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    pairs = met.groupBy("a", "b").agg(F.count("*").alias("lists"))
+    return stored(pairs.where(F.col("lists") + rest(n_a, n_b, percent) >= needed(n_a, n_b, percent)).select("a", "b"), "pairs")
+
+
+def sharing_enough(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose indexed tokens have enough in common."""
     own = entries.groupBy(F.struct(*KEYS).alias("id"), "n").agg(F.collect_set("token").alias("tokens"))
     own = stored(own, "indexed")
     for x in "ab":
         tokens = own.select(F.col("id").alias(f"id_{x}"), F.col("tokens").alias(f"tokens_{x}"))
         pairs = pairs.withColumn(f"id_{x}", F.struct(*[F.col(f"{x}.{k}") for k in KEYS])).join(tokens, f"id_{x}")
-    # The rest is as long as the smallest intersection with any partner, less one.
-    rest = F.greatest(*[F.ceil(F.col(f"{x}.n") * percent / 100) - 1 for x in "ab"])
-    room = F.size(F.array_intersect("tokens_a", "tokens_b")) + rest
+    room = F.size(F.array_intersect("tokens_a", "tokens_b")) + rest(F.col("a.n"), F.col("b.n"), percent)
     return stored(pairs.where(room >= needed(F.col("a.n"), F.col("b.n"), percent)).select("a", "b"), "close")

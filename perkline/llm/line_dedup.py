@@ -127,8 +127,7 @@ def kept_lines(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     earlier = F.struct(a["doc_id"], a["line"]) < F.struct(b["doc_id"], b["line"])
     pairs = open_rows.join(entries.select("token", entry.alias("a")), "token").where(earlier & ss.may_match(a, b, percent))
     short = lambda s: F.struct(*[s[k] for k in (*ss.KEYS, "n", "same")])
-    pairs = stored(pairs.select(short(a).alias("a"), short(b).alias("b")).distinct(), "pairs")
-    pairs = ss.sharing_enough(pairs, entries, percent)
+    pairs = ss.meeting_enough(pairs.select(short(a).alias("a"), short(b).alias("b")), percent)
     if not pairs.isEmpty():
         gone = stored(gone.unionByName(later(ss.overlaps(pairs, sets_of))), "gone")
     return sets.select(*ss.KEYS, "same").join(side(gone), ss.KEYS, "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from perkline.functions import month_start
 from perkline.operators.graph import connected_components
+from perkline.session import stored
 
 #: Relative standard deviation of the distinct-count sketches; 1% keeps the
 #: estimate well inside a 5% error bound.
@@ -187,9 +188,10 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
     without a merchant count as one merchant.
     History statistics are grouped aggregates joined back on their keys, never
     windows over a whole employee or type, so a dominant key is not sorted in
-    one task.
+    one task. The accepted rows are stored first, as every statistic reads them, and
+    statistics are joined with each other before they meet the rows.
     """
-    base = fact.select(
+    rows = fact.select(
         "transaction_id",
         "employee_id",
         "benefit_type",
@@ -197,6 +199,7 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
         "amount",
         F.hour("transaction_timestamp").alias("hour"),
     )
+    base = stored(rows, "accepted")
     by_type = base.groupBy("benefit_type").agg(
         F.avg("amount").alias("_type_mean"),
         F.stddev_pop("amount").alias("_type_std"),
@@ -209,10 +212,8 @@ def transaction_anomaly_scores(fact: DataFrame) -> DataFrame:
     )
     emp_merchant = base.groupBy("employee_id", "merchant").agg(F.count(F.lit(1)).alias("_em_n"))
     type_hour = base.groupBy("benefit_type", "hour").agg(F.count(F.lit(1)).alias("_th_n"))
-    j = _with_history(base, by_type, ["benefit_type"])
-    j = _with_history(j, by_emp, ["employee_id"])
-    j = _with_history(j, emp_merchant, ["employee_id", "merchant"])
-    j = _with_history(j, type_hour, ["benefit_type", "hour"])
+    j = _with_history(base, _with_history(type_hour, by_type, ["benefit_type"]), ["benefit_type", "hour"])
+    j = _with_history(j, _with_history(emp_merchant, by_emp, ["employee_id"]), ["employee_id", "merchant"])
     scored = j.select(
         "transaction_id",
         "employee_id",

@@ -134,3 +134,13 @@ def test_anomaly_scores_of_rows_worked_out_by_hand(spark):
     assert [got[i]["merchant_share"] for i in (0, 24, 25)] == [24 / 25, 1 / 25, 1.0]
     assert [got[i]["amount_z_type"] for i in (24, 25, 26)] == [0.0, -1.0, 1.0]
     assert all(r["hour_share"] == 1.0 for r in got.values())
+
+
+def test_anomaly_scores_work_out_the_accepted_rows_once(spark, tmp_path):
+    rows = [("T1", "E1", "meals", "A", 10.0), ("T2", "E1", "meals", None, 30.0), ("T3", None, None, "B", None)]
+    fact = spark.createDataFrame(rows, "transaction_id string, employee_id string, benefit_type string, merchant string, amount double")
+    fact.withColumn("transaction_timestamp", F.expr("timestamp_ntz'2024-01-31 10:00:00'")).write.parquet(str(tmp_path / "fact"))
+    scores = an.transaction_anomaly_scores(spark.read.parquet(str(tmp_path / "fact")))
+    assert not [f for f in scores.inputFiles() if str(tmp_path) in f]
+    got = {r["transaction_id"]: (r["amount_z_employee"], r["merchant_share"], r["hour_share"]) for r in scores.collect()}
+    assert got == {"T1": (-1.0, 0.5, 1.0), "T2": (1.0, 0.5, 1.0), "T3": (0.0, 1.0, 1.0)}

@@ -33,6 +33,8 @@ LONGEST = 39
 #: Unseen words cost about 2; texts in related languages that were not learned lie 5 below.
 MARGIN = 3.5
 SAMPLE, ROUNDS, BLOCK_BYTES = 2_000, 2, 2_000_000
+#: Characters of words whose lattices are in memory together; they take about 200 bytes for each.
+LATTICE_CHARACTERS = 50_000
 
 
 @dataclass
@@ -47,6 +49,18 @@ def lattice_of(words: list[str], path: str) -> Lattice:
     return Lattice(["▁" + w for w in words], vocabulary(path))
 
 
+def word_logs(words: list[str], model: Model) -> np.ndarray:
+    """The log-probability of each word in each language, worked out for some words at a time."""
+    part = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // LATTICE_CHARACTERS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+    logs = np.empty((len(words), len(model.languages)))
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        lattice = lattice_of(words[low:high], model.path)
+        logs[low:high] = np.log(np.maximum(lattice.forward(model.probabilities)[lattice.last], 1e-300))
+        logs[low:high] += lattice.levels[lattice.last][:, None]
+    return logs
+
+
 def expected_pieces(words: DataFrame, model: Model) -> np.ndarray:
     """Expected uses of each piece in each language's words (``word``, ``counts`` by language)."""
 
@@ -117,9 +131,7 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
                     text_of.append(len(words))
                 names, scores, fits = ["und"] * len(text_of), np.zeros(len(text_of)), np.zeros(len(text_of))
                 if found:
-                    lattice = lattice_of(list(numbers), model.path)
-                    logs = np.log(np.maximum(lattice.forward(model.probabilities)[lattice.last], 1e-300))
-                    logs += lattice.levels[lattice.last][:, None]
+                    logs = word_logs(list(numbers), model)
                     sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[found], axis=0)])
                     bounds = np.concatenate([[0], np.cumsum(text_of)])
                     total = sums[bounds[1:]] - sums[bounds[:-1]]

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from perkline.llm import language_id
 from perkline.llm.pieces import Lattice, model_path, vocabulary
 from perkline.llm.sampled_pieces import parted
 
@@ -54,3 +55,17 @@ def test_sums_over_long_words_stay_in_range():
     for end in range(1, 71):
         ways.append(np.logaddexp.reduce([ways[end - n] + np.log(1e-4) for n in pieces if n <= end]))
     np.testing.assert_allclose(sums[[0, 2]], [ways[70], ways[33]])
+
+
+def test_language_scores_of_many_words_hold_few_lattices_at_once(monkeypatch):
+    path = model_path(None)
+    chances = np.random.default_rng(1).random((vocabulary(path).size + 1, 3))
+    model = language_id.Model(["a", "b", "c"], chances / chances.sum(axis=0), path)
+    # Made-up words, one of them longer than a part.
+    words = [f"w{'abcdefghij'[i % 10] * (i % 7)}ord" for i in range(3_000)] + ["x" * 2_500, "end"]
+    whole = language_id.word_logs(words, model)
+    sizes, build = [], language_id.lattice_of
+    monkeypatch.setattr(language_id, "LATTICE_CHARACTERS", 1_000)
+    monkeypatch.setattr(language_id, "lattice_of", lambda ws, p: sizes.append(sum(map(len, ws))) or build(ws, p))
+    assert np.array_equal(language_id.word_logs(words, model), whole)
+    assert len(sizes) > 15 and sorted(sizes)[-2] <= 1_010

@@ -14,6 +14,7 @@ from perkline.plans import staging
 from perkline.plans import quality as q
 from perkline.schemas import TRANSACTIONS
 from perkline.streaming import feed as sfeed
+from perkline.streaming import state
 from perkline.streaming import transactions as stx
 from perkline.sources import feed
 from tests import builders
@@ -76,6 +77,33 @@ def test_transaction_stream_survives_restart_and_retracts(spark):
     assert daily[dt.date(2024, 1, 5)].closed
 
 
+def test_split_joins_rows_only_with_ids_of_both_outcomes(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    emp, acc, _, maps = builders.golden(spark)
+    day = ts("2024-01-05T10:00:00")
+    # made-up arrivals: T1 is rejected after it was accepted, T2 before, T3 and the row without an id only once
+    first = builders.transactions(spark, [
+        ("T1", "E001", "BA1001", "Gym One", 35.0, day, "gym"),
+        ("T2", "E001", "BA1001", "Gym One", -5.0, day, "gym"),
+        ("T3", "E001", "BA1001", "Gym One", -7.0, day, "gym"),
+    ])
+    second = builders.transactions(spark, [
+        ("T1", "E001", "BA1001", "Gym One", -35.0, day, "gym"),
+        ("T2", "E001", "BA1001", "Gym One", 5.0, day, "gym"),
+        (None, "E001", "BA1001", "Gym One", 4.0, day, "gym"),
+    ])
+    root = tempfile.mkdtemp(prefix="stream-")
+    static = stx.StaticInputs(staging.stage_benefit_accounts(acc), staging.stage_employees(emp), staging.category_lookup(maps))
+    stream = stx.TransactionStream(static, root)
+    stream.process(first, 0)
+    stream.process(second, 1)
+    ids = {name: rows_of(state.read_log(spark, root, name, stx.IDS_SCHEMA)) for name in ("withheld", "retracted")}
+    assert ids == {"withheld": [("T2",)], "retracted": [("T1",)]}
+    mo = m.build_models(emp, acc, first.unionByName(second), maps)
+    expected = m.split_transactions(mo.enriched, mo.lookup).select(*m.SPLIT_COLUMNS)
+    assert rows_of(stx.read_split(spark, root)) == rows_of(expected)
+
+
 def test_feed_stream_reads_each_file_once(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     name = "landing/transactions/transactions_20240125T0600Z_src000.csv"

@@ -107,7 +107,8 @@ def load_deliveries(
 def loaded_outcomes(store: TableStore) -> DataFrame:
     """Every enriched row of a load with what became of it."""
     lookup = staging.category_lookup(store.read("bronze.category_benefit_mappings"))
-    return m.split_transactions(store.read("silver.int_transactions_enriched"), lookup).select(*OUTCOME_COLUMNS)
+    enriched, excluded = store.read("silver.int_transactions_enriched"), store.read("silver.excluded_ids")
+    return m.split_transactions(enriched, lookup, excluded).select(*OUTCOME_COLUMNS)
 
 
 def ingest_files(spark: SparkSession, lines: DataFrame, root: str, kind: str) -> DataFrame:

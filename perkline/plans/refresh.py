@@ -148,7 +148,12 @@ class RefreshRun:
             "silver", "int_transactions_enriched", lambda: m.enrich_transactions(stg_tx, stg_acc, stg_emp)
         )
         quarantine = self.model("silver", "quarantine_transactions", lambda: m.quarantine_transactions(enriched))
-        self.model("gold", "fact_transactions", lambda: m.fact_transactions(enriched, quarantine, lookup))
+
+        def fact() -> DataFrame:
+            excluded = self.change.replace("silver.excluded_ids", m.excluded_ids(enriched, quarantine))
+            return m.fact_transactions(enriched, quarantine, lookup, excluded)
+
+        self.model("gold", "fact_transactions", fact)
         self.model("gold", "dim_employees", lambda: m.dim_employees(stg_emp, as_of))
         self.model("gold", "dim_benefit_programs", lambda: m.dim_benefit_programs(stg_acc))
         self.model("gold", "dim_merchants", lambda: m.dim_merchants(enriched))

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from perkline.plans import models as m
 from perkline.plans.refresh import run_refresh, stored_table
 from perkline.sources.tables import RawTables
 from tests import builders
@@ -91,3 +92,18 @@ def test_refresh_skips_what_a_retyped_load_feeds(spark, small_dir):
     assert got[("bronze", "stg_benefit_accounts")] == "skipped"
     assert got[("gold", "dim_benefit_programs")] == "skipped"
     assert got[("silver", "int_transactions_enriched")] == "skipped"
+
+
+def test_stored_list_of_ids_with_both_outcomes_gives_the_same_fact(spark):
+    emp, acc, _, maps = builders.golden(spark)
+    day = builders.ts("2024-01-05T10:00:00")
+    accepted = ("T1", "E001", "BA1001", "Gym One", 35.0, day, "gym")
+    both = [("T2", *accepted[1:]), ("T2", "E001", "BA1001", "Gym One", -5.0, day, "gym")]
+    no_id = (None, *accepted[1:])
+    rejected_without_id = (None, "E001", "BA1001", "Gym One", -5.0, day, "gym")
+    for rows, kept in (([accepted, *both, no_id], 1), ([accepted, no_id], 2), ([accepted, *both, rejected_without_id], 0)):
+        mo = m.build_models(emp, acc, builders.transactions(spark, rows), maps)
+        excluded = m.excluded_ids(mo.enriched, mo.quarantine)
+        assert [r.transaction_id for r in excluded.collect()] == (["T2"] if both[0] in rows else [])
+        fact = m.fact_transactions(mo.enriched, mo.quarantine, mo.lookup, excluded)
+        assert fact.count() == kept and sorted(map(str, fact.collect())) == sorted(map(str, mo.fact.collect()))

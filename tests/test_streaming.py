@@ -104,6 +104,31 @@ def test_split_joins_rows_only_with_ids_of_both_outcomes(spark):
     assert rows_of(stx.read_split(spark, root)) == rows_of(expected)
 
 
+def test_a_batch_totals_ids_and_spend_once(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    emp, acc, _, maps = builders.golden(spark)
+    day = ts("2024-01-05T10:00:00")
+    # made-up arrivals: T1 leaves the fact in the second batch; rejected rows without an id match nothing
+    batches = [
+        [("T1", "E001", "BA1001", "Gym One", 35.0, day, "gym"), (None, "E001", "BA1001", "Gym One", -1.0, day, "gym")],
+        [("T1", "E001", "BA1001", "Gym One", -35.0, day, "gym"), (None, "E001", "BA1001", "Gym One", -2.0, day, "gym"),
+         ("T2", "E001", "BA1001", "Gym One", 5.0, day, "gym"), (None, "E001", "BA1001", "Gym One", 4.0, day, "gym")],
+    ]
+    root = tempfile.mkdtemp(prefix="stream-")
+    static = stx.StaticInputs(staging.stage_benefit_accounts(acc), staging.stage_employees(emp), staging.category_lookup(maps))
+    stream = stx.TransactionStream(static, root)
+    for epoch, rows in enumerate(batches):
+        stream.process(builders.transactions(spark, rows), epoch)
+    changed = spark.read.parquet(state.epoch_path(root, "changed_ids", 1))
+    assert rows_of(changed) == [("T1", True, False, True), (None, True, False, False)]
+    totals = spark.read.parquet(state.epoch_path(root, "day_totals", 1))
+    assert rows_of(totals.select("retracted", "benefit_type", "day", "cents", "transaction_count")) == [
+        (False, "wellness", dt.date(2024, 1, 5), 900, 2),
+        (True, "wellness", dt.date(2024, 1, 5), 3500, 1),
+    ]
+    assert rows_of(stx.read_spend_by_type(spark, root)) == [("wellness", 9.0, 2)]
+
+
 def test_feed_stream_reads_each_file_once(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     name = "landing/transactions/transactions_20240125T0600Z_src000.csv"

@@ -58,6 +58,11 @@ def test_merchant_dimension_aggregates_before_the_shuffle(spark, small_dir):
     assert "Window" not in text
 
 
+def test_invariants_count_stored_rows(spark, small_dir):
+    # The left joins that enrich and flag transactions are done by then.
+    assert "LeftOuter" not in plan_text(jobs.run_invariants(spark, small_dir))
+
+
 def test_sampling_limits_each_task_before_the_shuffle(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
